@@ -10,4 +10,12 @@ Every operator takes and returns Spark DataFrames. The package is split into
 * ``streaming`` -- incremental versions of the purchase aggregates.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 DEFAULT_AS_OF = "2025-01-01"
+
+# Python kernels (Arrow-batched scoring functions) are shipped to executors by value, so a
+# cluster runs them without the package being installed on every node.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

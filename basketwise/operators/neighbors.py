@@ -6,6 +6,12 @@ places, then by ascending neighbour id. Each is a blocked top-k search (see ``bl
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +61,6 @@ def approx_vector_neighbors(vectors: DataFrame, id_col: str, k: int = NEIGHBORS,
     kernel, against the rows of its ``probes`` nearest cells only. Work drops by about
     ``lists / probes``; similarities are exact cosines of the rows found.
     """
-    import math
-
-    import numpy as np
-    import pandas as pd
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
     n = vectors.count()
     lists = lists or max(1, int(round(math.sqrt(n))))
     probes = min(lists, probes or max(4, int(math.ceil(0.2 * lists))))
