@@ -4,12 +4,14 @@ Spark's ``percentile`` keeps every distinct value of a column in one buffer. Her
 needed order statistic is bracketed with ``percentile_approx``; one pass counts the rows
 below and inside each bracket, and the statistic is picked by position inside the
 bracket, which holds about ``2 n / accuracy`` rows. A bracket that is still large is
-narrowed again on its own rows, so no task ever sorts more than ``max_bracket`` values.
+narrowed again on its own rows, so no task ever sorts more than ``MAX_BRACKET`` values.
+All statistics of one column share these passes.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,36 +21,57 @@ MAX_BRACKET = 200_000
 
 
 def _order_statistics(values: DataFrame, ks: list[int], n: int) -> dict[int, float]:
-    """The k-th smallest (0-based) of column ``v`` for each k; ``values`` has no nulls."""
+    """The k-th smallest (0-based) of column ``v`` for each k; ``values`` has no nulls.
+
+    All statistics share each pass: one ``percentile_approx`` call brackets every k, one
+    aggregation counts the rows below and up to each bracket, and one windowed pass,
+    partitioned by bracket, picks each statistic by its position inside its bracket.
+    """
     result: dict[int, float] = {}
-    pending = {k: (values, k, n) for k in sorted(set(ks))}
+    pending = [(values, sorted(set(ks)), 0, n)]
     for _ in range(8):
         if not pending:
             break
-        nxt = {}
-        for k, (sub, j, m) in pending.items():
+        nxt = []
+        for sub, wanted, offset, m in pending:
+            local = [k - offset for k in wanted]
             margin = 2 * math.ceil(m / ACCURACY) + 1
-            probs = [max(0.0, (j - margin) / m), min(1.0, (j + margin) / m)]
-            lo, hi = sub.agg(F.percentile_approx("v", probs, ACCURACY).alias("q")).first()["q"]
-            row = sub.agg(
-                F.count_if(F.col("v") < lo).alias("below"),
-                F.count_if(F.col("v") <= hi).alias("upto"),
-            ).first()
-            below, upto = row["below"], row["upto"]
-            if not (below <= j < upto):
-                # the sketch missed; fall back to the whole remaining range
-                lo, hi, below, upto = None, None, 0, m
-                inside = sub
-            else:
-                inside = sub.where(F.col("v").between(lo, hi))
-            size = upto - below
-            if size <= MAX_BRACKET or size == m:
-                w = Window.orderBy("v")
-                pick = (inside.withColumn("_rn", F.row_number().over(w))
-                        .where(F.col("_rn") == j - below + 1).select("v").first())
-                result[k] = pick["v"]
-            else:
-                nxt[k] = (inside, j - below, size)
+            probs = []
+            for j in local:
+                probs += [max(0.0, (j - margin) / m), min(1.0, (j + margin) / m)]
+            edges = sub.agg(F.percentile_approx("v", probs, ACCURACY).alias("q")).first()["q"]
+            brackets = [(edges[2 * i], edges[2 * i + 1]) for i in range(len(local))]
+            counts = sub.agg(*[
+                c for i, (lo, hi) in enumerate(brackets)
+                for c in (F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}"),
+                          F.count_if(F.col("v") <= F.lit(hi)).alias(f"u{i}"))
+            ]).first()
+            picks, retry = [], []
+            for i, (j, (lo, hi)) in enumerate(zip(local, brackets)):
+                below, upto = counts[f"b{i}"], counts[f"u{i}"]
+                if not (below <= j < upto):
+                    lo, hi, below, upto = None, None, 0, m  # the sketch missed: use the whole range
+                if upto - below <= MAX_BRACKET or upto - below == m:
+                    picks.append((i, lo, hi, j - below + 1))
+                else:
+                    retry.append((j, lo, hi, below, upto))
+            if picks:
+                inside = [F.lit(True) if lo is None else F.col("v").between(F.lit(lo), F.lit(hi))
+                          for _, lo, hi, _ in picks]
+                tagged = (
+                    sub.where(reduce(lambda a, b: a | b, inside))
+                    .select("v", F.explode(F.array(*[F.when(c, F.lit(i)) for (i, _, _, _), c in zip(picks, inside)]))
+                            .alias("bracket"))
+                    .where(F.col("bracket").isNotNull())
+                )
+                ranked = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("bracket").orderBy("v")))
+                want = F.create_map(*[x for i, _, _, pos in picks for x in (F.lit(i), F.lit(pos))])
+                found = {r["bracket"]: r["v"] for r in ranked.where(F.col("_rn") == want[F.col("bracket")]).collect()}
+                for i, _, _, _ in picks:
+                    result[wanted[i]] = found[i]
+            for j, lo, hi, below, upto in retry:
+                nxt.append((sub.where(F.col("v").between(F.lit(lo), F.lit(hi))), [j + offset], offset + below,
+                            upto - below))
         pending = nxt
     return result
 

@@ -2,9 +2,10 @@
 
 Both factorisations of the recommender are uncentred truncated SVDs of a sparse matrix
 given as long rows: the ratings (customers by articles, rank 2) and the TF-IDF weights
-(articles by terms, 30 components). The rows are packed once into sparse vectors and
-checkpointed, ``computeSVD`` runs its Gramian-vector products as Spark jobs, and only the
-singular values and the right singular vectors (columns by k) reach the driver.
+(articles by terms, 30 components). The rows are packed once into sparse vectors,
+checkpointed and cached for the iterations; ``computeSVD`` runs its Gramian-vector
+products as Spark jobs, and only the singular values and the right singular vectors
+(columns by k) reach the driver.
 
 Singular vectors are ordered by descending singular value and signed so that the entry of
 largest magnitude is positive. Projections ``x(i) = W(i, .) V`` and reconstructions
@@ -14,6 +15,7 @@ largest magnitude is positive. Projections ``x(i) = W(i, .) V`` and reconstructi
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import SparseVector, VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +58,12 @@ def truncated_svd(entries: DataFrame, n_cols: int, k: int) -> tuple[np.ndarray,
         entries.groupBy("row").agg(F.collect_list(F.struct("col", "value")).alias("cells"))
         .select(pack("cells").alias("features"))
         .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    svd = RowMatrix(rows, n_rows, n_cols).computeSVD(k, computeU=False)
+    try:
+        svd = RowMatrix(rows, n_rows, n_cols).computeSVD(k, computeU=False)
+    finally:
+        rows.unpersist()
     s = np.asarray(svd.s.toArray())
     v = np.asarray(svd.V.toArray()).reshape(n_cols, -1)
     order = np.argsort(-s, kind="stable")

@@ -108,15 +108,21 @@ def grouped_age_histogram(purchases: DataFrame, shoppers_filled: DataFrame, bins
 
 
 def summarize(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, exact interpolated quartiles and max per column."""
+    """Count, mean, sample deviation, min, exact interpolated quartiles and max per column.
+
+    The moments of all columns come from one aggregation; quartiles need their own passes.
+    """
     spark = df.sparkSession
-    rows = []
-    for c in columns:
+    aggs = []
+    for i, c in enumerate(columns):
         v = F.col(f"`{c}`").cast("double")
-        s = df.agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
-                   F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    s = df.agg(*aggs).first()
+    rows = []
+    for i, c in enumerate(columns):
         _, (q1, q2, q3) = exact_quantiles(df, c, [0.25, 0.5, 0.75])
-        sd = s["sd"] if s["n"] >= 2 else None
-        rows.append((table_name, c, s["n"], s["mean"], sd, s["lo"], q1, q2, q3, s["hi"]))
+        sd = s[f"sd{i}"] if s[f"n{i}"] >= 2 else None
+        rows.append((table_name, c, s[f"n{i}"], s[f"mean{i}"], sd, s[f"lo{i}"], q1, q2, q3, s[f"hi{i}"]))
     return spark.createDataFrame(rows, "table_name string, column_name string, n bigint, mean double, stddev double, "
                                        "min double, q1 double, median double, q3 double, max double")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.ranking import top_n
 from basketwise.operators.blocks import dense_top_k
+from basketwise.operators.indexing import article_index
 
 DEFAULT_N = 10
 POOL = 31
@@ -151,21 +152,32 @@ def recommend_cbu(ratings: DataFrame, cust_neighbors: DataFrame, cust_vectors: D
         .join(base, "customer_id")
         .select("customer_id", "article_id", (F.col("base") + F.col("x") / F.col("S")).alias("score"))
     )
-    # padding: the n lowest article ids that are neither rated by u nor scored above
-    from basketwise.operators.indexing import article_index
+    order = [F.round("score", 9).desc(), F.col("article_id").asc()]
+    best = top_n(scored, ["customer_id"], order, n).checkpoint(eager=True)
+    # Unscored articles all score base(u), so they can only enter a list that is short or
+    # whose last score ties base(u) at 9 places; only those customers need padding, with
+    # the n lowest ids that are neither rated nor scored.
+    tail = best.groupBy("customer_id").agg(F.count(F.lit(1)).alias("k"), F.min(F.round("score", 9)).alias("low"))
+    needy = (
+        base.join(tail, "customer_id", "left")
+        .where(F.col("k").isNull() | (F.col("k") < n) | (F.col("low") <= F.round("base", 9)))
+        .select("customer_id", "base")
+    )
     idx = article_index(ratings)
-    taken = own.unionByName(scored.select("customer_id", "article_id")).join(idx, "article_id")
+    needy_ids = needy.select("customer_id")
+    taken = (
+        own.join(needy_ids, "customer_id", "left_semi")
+        .unionByName(scored.join(needy_ids, "customer_id", "left_semi").select("customer_id", "article_id"))
+        .join(idx, "article_id")
+    )
     counts = taken.groupBy("customer_id").agg(F.count(F.lit(1)).alias("e"))
+    last = F.least(F.col("e") + F.lit(n - 1), F.lit(n_articles - 1)).cast("bigint")
     slots = (
-        base.join(counts, "customer_id", "left").fillna(0, ["e"])
-        .select("customer_id", "base", F.explode(F.sequence(F.lit(0), F.least(F.col("e") + F.lit(n - 1), F.lit(n_articles - 1)).cast("bigint"))).alias("idx"))
-    )
-    pads = (
-        slots.join(taken.select("customer_id", "idx"), ["customer_id", "idx"], "left_anti")
-        .join(idx, "idx")
+        needy.join(counts, "customer_id", "left").fillna(0, ["e"])
+        .select("customer_id", "base", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("idx"))
     )
+    pads = slots.join(taken.select("customer_id", "idx"), ["customer_id", "idx"], "left_anti").join(idx, "idx")
     pads = top_n(pads, ["customer_id"], [F.col("idx").asc()], n).select(
         "customer_id", "article_id", F.col("base").alias("score"))
-    ranked = top_n(scored.unionByName(pads), ["customer_id"],
-                   [F.round("score", 9).desc(), F.col("article_id").asc()], n)
+    ranked = top_n(best.select("customer_id", "article_id", "score").unionByName(pads), ["customer_id"], order, n)
     return ranked.select("customer_id", F.col("rank").cast("int"), "article_id", "score")

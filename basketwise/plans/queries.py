@@ -284,7 +284,9 @@ def model_store_round_trip(spark: SparkSession, root: str) -> DataFrame:
         written = builder.table(name)
         n_written = store.write_table(run, name, written)
         back = store.read_table(name, run)
-        same_schema = [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in written.schema]
+        # Parquet reads every field back as nullable, so types are compared without nullability.
+        same_schema = ([(f.name, f.dataType.simpleString()) for f in back.schema]
+                       == [(f.name, f.dataType.simpleString()) for f in written.schema])
         same_rows = same_schema and written.exceptAll(back).limit(1).count() == 0 and back.exceptAll(written).limit(1).count() == 0
         rows.append((name, n_written, back.count(), bool(same_rows)))
     store.commit(run)
