@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from basketwise import DEFAULT_AS_OF
 from basketwise.functions.columns import not_after
 from basketwise.functions.quantiles import ACCURACY, exact_quantiles
+from basketwise.session import materialize
 from basketwise.operators.purchases import DAY_KEYS, valid_purchases
 
 
@@ -88,10 +89,10 @@ def rate(scores: DataFrame, fence: ScoreFence) -> DataFrame:
 def interaction_ratings(purchases: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, ScoreFence]:
     """Ratings per customer and article, and the statistics row behind them.
 
-    The raw scores are checkpointed once: they feed their own quartiles, range and the
+    The raw scores are materialised once: they feed their own quartiles, range and the
     final rescaling.
     """
-    scores = decayed_scores(purchases, as_of).checkpoint(eager=True)
+    scores = materialize(decayed_scores(purchases, as_of), "decayed_scores")
     fence = score_fence(scores)
     return rate(scores, fence), fence
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.ranking import top_n
 from basketwise.operators.blocks import dense_top_k
 from basketwise.operators.indexing import article_index
+from basketwise.session import materialize
 
 DEFAULT_N = 10
 POOL = 31
@@ -153,7 +154,7 @@ def recommend_cbu(ratings: DataFrame, cust_neighbors: DataFrame, cust_vectors: D
         .select("customer_id", "article_id", (F.col("base") + F.col("x") / F.col("S")).alias("score"))
     )
     order = [F.round("score", 9).desc(), F.col("article_id").asc()]
-    best = top_n(scored, ["customer_id"], order, n).checkpoint(eager=True)
+    best = materialize(top_n(scored, ["customer_id"], order, n), "cbu_best")
     # Unscored articles all score base(u), so they can only enter a list that is short or
     # whose last score ties base(u) at 9 places; only those customers need padding, with
     # the n lowest ids that are neither rated nor scored.

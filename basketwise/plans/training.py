@@ -1,8 +1,8 @@
 """Training: from the three raw tables to the ten model tables.
 
-``ModelBuilder`` derives each model table lazily, at most once, and checkpoints it, so a
-query that needs only the ratings never builds text vectors, and a table that feeds several
-others is computed once. ``train_models`` builds all ten and stores them in a
+``ModelBuilder`` derives each model table lazily, at most once, and writes it as a Parquet
+table in the shared scratch folder (``materialize``), so a query that needs only the
+ratings never builds text vectors, and a table that feeds several others is computed once. ``train_models`` builds all ten and stores them in a
 ``ModelStore``; if anything fails (a purchase after ``as_of`` included) nothing is
 committed and the previous models stay current.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketwise import DEFAULT_AS_OF
 from basketwise.operators import factorize, features, neighbors, purchases, ratings, text
+from basketwise.session import materialize
 from basketwise.sources.model_store import ModelStore
 from basketwise.sources.tables import RawTables, fill_shopper_defaults
 
@@ -28,7 +29,7 @@ MODEL_TABLES = (
 
 
 class ModelBuilder:
-    """Model tables of one training input, each built on first use and checkpointed."""
+    """Model tables of one training input, each built on first use and materialised."""
 
     def __init__(self, raw: RawTables, as_of: str = DEFAULT_AS_OF):
         self.raw = raw
@@ -48,12 +49,12 @@ class ModelBuilder:
 
     @cached_property
     def clean_customers(self) -> DataFrame:
-        return purchases.customer_features(self.clean_transactions, self.shoppers).checkpoint(eager=True)
+        return materialize(purchases.customer_features(self.clean_transactions, self.shoppers), "clean_customers")
 
     @cached_property
     def _rated(self):
         r, fence = ratings.interaction_ratings(self.raw.purchases, self.as_of)
-        return r.checkpoint(eager=True), fence
+        return materialize(r, "interaction_ratings"), fence
 
     @property
     def interaction_ratings(self) -> DataFrame:
@@ -65,20 +66,20 @@ class ModelBuilder:
 
     @cached_property
     def tfidf(self) -> DataFrame:
-        return text.tfidf(self.clean_articles).checkpoint(eager=True)
+        return materialize(text.tfidf(self.clean_articles), "tfidf")
 
     @cached_property
     def article_embeddings(self) -> DataFrame:
-        return factorize.article_embeddings(self.tfidf, self.raw.articles).checkpoint(eager=True)
+        return materialize(factorize.article_embeddings(self.tfidf, self.raw.articles), "article_embeddings")
 
     @cached_property
     def customer_vectors(self) -> DataFrame:
-        return features.customer_vectors(self.clean_customers).checkpoint(eager=True)
+        return materialize(features.customer_vectors(self.clean_customers), "customer_vectors")
 
     @cached_property
     def _svd(self):
         f, loadings = factorize.svd_of_ratings(self.interaction_ratings)
-        return f.checkpoint(eager=True), loadings.checkpoint(eager=True)
+        return materialize(f, "svd_factors"), materialize(loadings, "loadings")
 
     @property
     def svd_factors(self) -> DataFrame:
@@ -90,15 +91,15 @@ class ModelBuilder:
 
     @cached_property
     def item_neighbors_cf(self) -> DataFrame:
-        return neighbors.item_neighbors_cf(self.interaction_ratings).checkpoint(eager=True)
+        return materialize(neighbors.item_neighbors_cf(self.interaction_ratings), "item_neighbors_cf")
 
     @cached_property
     def item_neighbors_content(self) -> DataFrame:
-        return neighbors.item_neighbors_content(self.article_embeddings).checkpoint(eager=True)
+        return materialize(neighbors.item_neighbors_content(self.article_embeddings), "item_neighbors_content")
 
     @cached_property
     def customer_neighbors(self) -> DataFrame:
-        return neighbors.customer_neighbors(self.customer_vectors).checkpoint(eager=True)
+        return materialize(neighbors.customer_neighbors(self.customer_vectors), "customer_neighbors")
 
     @cached_property
     def recent_articles(self) -> DataFrame:
@@ -106,7 +107,8 @@ class ModelBuilder:
 
     @cached_property
     def customer_profiles(self) -> DataFrame:
-        return features.customer_profiles(self.interaction_ratings, self.article_embeddings).checkpoint(eager=True)
+        return materialize(features.customer_profiles(self.interaction_ratings, self.article_embeddings),
+                           "customer_profiles")
 
     def table(self, name: str) -> DataFrame:
         if name not in MODEL_TABLES:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "basketwise") -> SparkSession:
@@ -73,3 +73,15 @@ def is_local_path(path: str) -> bool:
 def makedirs(path: str) -> None:
     if is_local_path(path):
         os.makedirs(to_local(path), exist_ok=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared scratch area and read it back.
+
+    Like a checkpoint this cuts the lineage, so a table that feeds several consumers is
+    computed once and a lost executor does not recompute it from the raw files; unlike a
+    checkpoint, later scans of it prune columns and push filters into the files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
