@@ -103,21 +103,21 @@ _SCORE_OUT = "customer_id string, article_id bigint, raw_score double"
 
 
 def _pair_scores(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    days: dict[int, list[int]] = {}
+    ages, rows, priced = [], [], []
     if state.exists:
         d, r, p = state.get
-        days = {int(a): [int(b), int(c)] for a, b, c in zip(d, r, p)}
+        ages.append(np.asarray(d, dtype=np.int64))
+        rows.append(np.asarray(r, dtype=np.int64))
+        priced.append(np.asarray(p, dtype=np.int64))
     for pdf in batches:
-        counts = pdf.groupby("age")["priced"].agg(["size", "sum"])
-        for age, (n, priced) in zip(counts.index, counts.to_numpy()):
-            cur = days.setdefault(int(age), [0, 0])
-            cur[0] += int(n)
-            cur[1] += int(priced)
-    ages = np.array(sorted(days), dtype=np.int64)
-    rows = np.array([days[a][0] for a in ages], dtype=np.int64)
-    priced = np.array([days[a][1] for a in ages], dtype=np.int64)
-    state.update((ages.tolist(), rows.tolist(), priced.tolist()))
-    raw = float(np.sum(rows * priced / (ages + 1.0)))
+        ages.append(pdf["age"].to_numpy(dtype=np.int64))
+        rows.append(np.ones(len(pdf), dtype=np.int64))
+        priced.append(pdf["priced"].to_numpy(dtype=np.int64))
+    days, inv = np.unique(np.concatenate(ages), return_inverse=True)
+    n_rows = np.bincount(inv, weights=np.concatenate(rows)).astype(np.int64)
+    n_priced = np.bincount(inv, weights=np.concatenate(priced)).astype(np.int64)
+    state.update((days.tolist(), n_rows.tolist(), n_priced.tolist()))
+    raw = float(np.sum(n_rows * n_priced / (days + 1.0)))
     yield pd.DataFrame({"customer_id": [key[0]], "article_id": [key[1]], "raw_score": [raw]})
 
 
