@@ -81,7 +81,9 @@ def customer_features(enriched: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def active_customers(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Registered shoppers with at least one valid purchase, with their age."""
-    buyers = valid_purchases(purchases).select("customer_id")
+    # distinct first: each map task reduces its purchase rows to distinct buyers before the
+    # shuffle, so the join side is bounded by the customer count and free of hot buyers
+    buyers = valid_purchases(purchases).select("customer_id").distinct()
     return shoppers.select("customer_id", "age").join(buyers, "customer_id", "left_semi")
 
 
@@ -90,7 +92,8 @@ def unpurchased_articles(purchases: DataFrame, articles: DataFrame, since: str |
     bought = valid_purchases(purchases)
     if since is not None:
         bought = bought.where(F.col("t_dat") >= F.lit(since).cast("date"))
-    return articles.select("article_id", "detail_desc").join(bought.select("article_id"), "article_id", "left_anti")
+    sold = bought.select("article_id").distinct()  # bounded by the catalog, whatever the sales skew
+    return articles.select("article_id", "detail_desc").join(sold, "article_id", "left_anti")
 
 
 def recent_articles(purchases: DataFrame, n_recent: int = 10) -> DataFrame:
