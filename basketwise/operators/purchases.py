@@ -46,13 +46,23 @@ def enriched_transactions(purchases: DataFrame, as_of: str = DEFAULT_AS_OF) -> D
     )
 
 
+def active_month_count():
+    """Distinct calendar months of ``t_dat``, counted from a per-buyer set of months.
+
+    A set of months per buyer stays small (bounded by the months in the data), so it
+    aggregates partially on the map side in one shuffle, where a distinct count would add
+    a second shuffle of row-level data.
+    """
+    return F.size(F.collect_set(month_start("t_dat"))).cast("bigint")
+
+
 def monthly_spend(enriched: DataFrame) -> DataFrame:
     """Total (inflated) spend, distinct active months and spend per active month."""
     return (
         enriched.groupBy("customer_id")
         .agg(
             F.sum("day_spend").alias("total_spend"),
-            F.count_distinct(month_start("t_dat")).alias("active_months"),
+            active_month_count().alias("active_months"),
         )
         .withColumn("avg_per_month", F.col("total_spend") / F.col("active_months"))
     )
@@ -69,7 +79,7 @@ def customer_features(enriched: DataFrame, shoppers: DataFrame) -> DataFrame:
         enriched.groupBy("customer_id")
         .agg(
             F.sum("day_spend").alias("total_spend"),
-            F.count_distinct(month_start("t_dat")).alias("active_months"),
+            active_month_count().alias("active_months"),
             F.mode("sales_channel_id", deterministic=True).alias("top_channel"),
         )
         .withColumn("avg_per_month", F.col("total_spend") / F.col("active_months"))
