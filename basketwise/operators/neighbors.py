@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.functions.ranking import dense_index
 from basketwise.operators.blocks import dense_top_k, sparse_cosine_top_k
 
 NEIGHBORS = 30
@@ -26,8 +27,11 @@ def item_neighbors_cf(ratings: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     similarity(i, j) = sum_u r(u,i) r(u,j) / (|r(., i)| |r(., j)|), norms over all
     customers; articles sharing no customer score 0 and fill short lists by id.
     """
-    entries = ratings.select(F.col("article_id").alias("item"), F.col("customer_id").alias("owner"),
-                             F.col("score").alias("weight"))
+    # Each entry is copied once per article block, so the customer id travels as a dense
+    # bigint index rather than its text.
+    owners = dense_index(ratings, "customer_id", "owner")
+    entries = ratings.join(owners, "customer_id").select(
+        F.col("article_id").alias("item"), "owner", F.col("score").alias("weight"))
     found = sparse_cosine_top_k(entries, k)
     return found.select(F.col("qid").alias("article_id"), "rank", F.col("cid").alias("neighbor_id"),
                         F.col("score").alias("similarity"))
