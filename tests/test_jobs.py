@@ -69,14 +69,20 @@ def test_request_answers_follow_n_recs(spark, small_root):
         serving.answer_requests(model, bad, model.clean_articles)
 
 
+def _recall(exact, approx, key: str) -> float:
+    found = exact.join(approx.select(key, "neighbor_id"), [key, "neighbor_id"], "left_semi")
+    per_row = (exact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+               .join(found.groupBy(key).agg(F.count(F.lit(1)).alias("hit")), key, "left")
+               .fillna(0, ["hit"]))
+    return per_row.agg(F.avg(F.col("hit") / F.col("n"))).first()[0]
+
+
 def test_approximate_neighbours_keep_recall(spark, mid_root):
     model = ModelBuilder(load_raw_tables(spark, mid_root))
-    exact = model.item_neighbors_content.select("article_id", "neighbor_id")
-    approx = neighbors.approx_vector_neighbors(model.article_embeddings, "article_id")
-    assert approx.where(F.col("article_id") == F.col("neighbor_id")).count() == 0
-    found = exact.join(approx.select("article_id", "neighbor_id"), ["article_id", "neighbor_id"], "left_semi")
-    per_article = (exact.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
-                   .join(found.groupBy("article_id").agg(F.count(F.lit(1)).alias("hit")), "article_id", "left")
-                   .fillna(0, ["hit"]))
-    recall = per_article.agg(F.avg(F.col("hit") / F.col("n"))).first()[0]
-    assert recall >= 0.9, recall
+    for vectors, exact, key in ((model.article_embeddings, model.item_neighbors_content, "article_id"),
+                                (model.customer_vectors, model.customer_neighbors, "customer_id")):
+        approx = neighbors.approx_vector_neighbors(vectors, key)
+        assert approx.where(F.col(key) == F.col("neighbor_id")).count() == 0
+        assert approx.groupBy(key, "neighbor_id").count().where(F.col("count") > 1).count() == 0
+        recall = _recall(exact.select(key, "neighbor_id"), approx, key)
+        assert recall >= 0.9, (key, recall)
