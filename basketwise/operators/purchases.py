@@ -141,3 +141,19 @@ def late_arrivals_by_day(purchases: DataFrame) -> DataFrame:
         F.count_if(delay > 1).alias("late_rows"),
         F.max(delay).cast("int").alias("max_delay_days"),
     )
+
+
+def load_quality_by_day(purchases: DataFrame) -> DataFrame:
+    """Per load day, rows landed and how many lack a day, customer, article or price, or cost 0.
+
+    One pass with partial aggregation; a feed problem in one nightly load shows up as a
+    spike on its load day.
+    """
+    return purchases.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("t_dat").isNull()).alias("null_day"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
+        F.count_if(F.col("article_id").isNull()).alias("null_article"),
+        F.count_if(F.col("price").isNull()).alias("null_price"),
+        F.count_if(F.col("price") == 0).alias("zero_price"),
+    )

@@ -84,6 +84,10 @@ def late_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
     return P.late_arrivals_by_day(ingest_purchases(spark, root))
 
 
+def load_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return P.load_quality_by_day(ingest_purchases(spark, root))
+
+
 def article_descriptions(spark: SparkSession, root: str) -> DataFrame:
     return text.article_descriptions(load_raw_tables(spark, root).articles)
 
