@@ -23,28 +23,26 @@ def article_codes(articles: DataFrame) -> DataFrame:
     return articles.select(*[F.col(f"`{c}`").alias(re.sub(r"_no$", "_code", c)) for c in cols])
 
 
-def _unpivot(row, table: str, names: list[str], prefix: str) -> list[tuple]:
-    return [(table, c, row[f"{prefix}{i}"]) for i, c in enumerate(names)]
-
-
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column_name, n_rows, n_null, n_distinct) for every column, in one pass."""
+    """(table_name, column_name, n_rows, n_null, n_distinct) for every column, in one pass.
+
+    One aggregation computes every count; its single row is turned into one row per column
+    with an ``explode``, so the aggregation appears once in the plan.
+    """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null{i}"))
         aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"_dist{i}"))
-    stacked = df.agg(*aggs)
-    parts = [stacked.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                            F.col("_rows").alias("n_rows"), F.col(f"_null{i}").alias("n_null"),
-                            F.col(f"_dist{i}").alias("n_distinct")) for i, c in enumerate(cols)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_null{i}").alias("n_null"),
+                                    F.col(f"_dist{i}").alias("n_distinct")) for i, c in enumerate(cols)])
+    return df.agg(*aggs).select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("n_rows"),
+                                F.explode(per_column).alias("p")).select(
+        "table_name", "p.column_name", "n_rows", "p.n_null", "p.n_distinct")
 
 
 def profile_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row, null and exact distinct counts of every column of each named table."""
     out = None
     for name, df in tables.items():
         p = profile_table(df, name)
@@ -52,15 +50,32 @@ def profile_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def approx_distinct_counts(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column (nulls never count), one pass per table."""
+SMALL_DISTINCT = 10_000
+
+
+def approx_distinct_counts(tables: dict[str, DataFrame], rsd: float = 0.01,
+                           small: int = SMALL_DISTINCT) -> DataFrame:
+    """Distinct non-null values of every column: HyperLogLog++ estimates, exact where few.
+
+    One HyperLogLog++ pass per table estimates every column. A sketch can merge two of a
+    handful of values into one register (three distinct values estimated as two), which is
+    a large relative error, so columns estimated below ``small`` values are then counted
+    exactly in a second pass; their map-side partial aggregates hold at most that many
+    values each, so the exact pass stays cheap.
+    """
     out = None
     for name, df in tables.items():
-        stacked = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)])
-        for i, c in enumerate(df.columns):
-            p = stacked.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                               F.col(f"_d{i}").cast("bigint").alias("n_distinct"))
-            out = p if out is None else out.unionByName(p)
+        cols = df.columns
+        estimates = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_d{i}")
+                             for i, c in enumerate(cols)]).first()
+        counts = {c: int(estimates[f"_d{i}"]) for i, c in enumerate(cols)}
+        few = [c for c in cols if counts[c] < small]
+        if few:
+            exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"_e{i}") for i, c in enumerate(few)]).first()
+            counts.update({c: int(exact[f"_e{i}"]) for i, c in enumerate(few)})
+        p = df.sparkSession.createDataFrame([(name, c, counts[c]) for c in cols],
+                                            "table_name string, column_name string, n_distinct bigint")
+        out = p if out is None else out.unionByName(p)
     return out
 
 

@@ -86,3 +86,14 @@ def test_approximate_neighbours_keep_recall(spark, mid_root):
         assert approx.groupBy(key, "neighbor_id").count().where(F.col("count") > 1).count() == 0
         recall = _recall(exact.select(key, "neighbor_id"), approx, key)
         assert recall >= 0.9, (key, recall)
+
+
+def test_approximate_distinct_counts_stay_within_five_percent(spark, mid_root):
+    # at this scale three club statuses hash into two sketch registers; the exact
+    # second pass for few-valued columns must still report three
+    exact = {(r["table_name"], r["column_name"]): r["n_distinct"] for r in queries.profile_raw_tables(spark, mid_root).collect()}
+    approx = {(r["table_name"], r["column_name"]): r["n_distinct"] for r in queries.approx_distinct_counts(spark, mid_root).collect()}
+    assert exact.keys() == approx.keys()
+    for key, n in exact.items():
+        assert (approx[key] == 0) == (n == 0), key
+        assert abs(approx[key] - n) <= 0.05 * n, (key, approx[key], n)
