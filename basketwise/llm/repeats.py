@@ -184,7 +184,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, judge: Judge,
     row = row_of(docs, [text_col, *result])
     docs = docs.select(row.alias("row"), col(id_col).cast("bigint").alias("doc"), col(text_col).alias("text"))
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards, buckets = 4 * parallel, 4 * parallel
+    shards, buckets = 2 * parallel, parallel
     key = F.xxhash64("doc", "text")
     docs = docs.withColumn("key", key).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
     # All three readers below share this one exchange of the texts.
@@ -260,7 +260,8 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, judge: Judge,
 
 
 RUN = np.dtype([("key", "<i8"), ("first", "<i4"), ("count", "<i4")])
-HEAD = np.dtype([("key", "<i8"), ("doc", "<i8"), ("first", "<i4"), ("count", "<i4"), ("size", "<i4")])
+HEAD = np.dtype([("key", "<i8"), ("doc", "<i8"), ("first", "<i4"), ("count", "<i4"), ("size", "<i4"), ("part", "<i4")])
+PARTS = 16
 
 
 def _stretches(shard: Shard, chosen: np.ndarray, bucket: np.ndarray, name: int) -> pa.Table:
@@ -287,6 +288,7 @@ def _stretches(shard: Shard, chosen: np.ndarray, bucket: np.ndarray, name: int)
     heads["key"], heads["doc"] = key[keep], doc[keep]
     heads["first"], heads["count"] = shard.firsts[chosen][keep], shard.counts[chosen][keep]
     heads["size"] = ends[keep] - begins[keep]
+    heads["part"] = shard.anchors[chosen][keep] % np.uint64(PARTS)
     where = group_firsts(bucket[keep])
     edges = np.append(where, len(keep))
     settled_edges = np.searchsorted(settled_bucket, np.append(bucket[keep][where], NO_ID))
@@ -325,7 +327,10 @@ def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def _compare(table: pa.Table, judge: Judge, width: int) -> pa.Table:
-    """Judge the stretches of one bucket, and return the repeated runs to their shards."""
+    """Judge the stretches of one bucket, and return the repeated runs to their shards.
+
+    Stretches with different anchors share no window, so the bucket is worked off in parts.
+    """
     heads, texts, owner = [], [], []
     for i, blob in enumerate(table["packed"].to_pylist()):
         n = int(np.frombuffer(blob, np.int64, 1)[0])
@@ -333,21 +338,35 @@ def _compare(table: pa.Table, judge: Judge, width: int) -> pa.Table:
         texts.append(np.frombuffer(blob, np.uint8, offset=8 + n * HEAD.itemsize))
         owner.append(np.full(n, i))
     head, data, owner = np.concatenate(heads), np.concatenate(texts), np.concatenate(owner)
-    offsets = np.concatenate([[0], np.cumsum(head["size"], dtype=np.int64)])
-    flags = judge(Stretches(data, offsets, head["doc"], head["count"].astype(np.int64)), width)
-    # Runs of repeated windows within each stretch.
-    ids = np.repeat(np.arange(len(head)), head["count"])
-    window = ranges(head["first"].astype(np.int64), head["count"])
-    ids, window = ids[flags], window[flags]
-    gap = np.ones(len(ids), np.int64)
-    gap[1:] = (ids[1:] != ids[:-1]) | (window[1:] != window[:-1] + 1)
-    firsts = np.flatnonzero(gap)
+    begins = np.cumsum(head["size"], dtype=np.int64) - head["size"]
+    runs, owners = [], []
+    for part in range(PARTS):
+        own = np.flatnonzero(head["part"] == part)
+        some = head[own]
+        offsets = np.concatenate([[0], np.cumsum(some["size"], dtype=np.int64)])
+        stretches = Stretches(data[ranges(begins[own], some["size"])], offsets, some["doc"], some["count"].astype(np.int64))
+        stretch, run = _runs(some, judge(stretches, width))
+        runs.append(run)
+        owners.append(owner[own[stretch]])
+    runs, owner = np.concatenate(runs), np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    runs, owner = runs[order], owner[order]
+    edges = np.searchsorted(owner, np.arange(table.num_rows + 1))
+    out = [a + b for a, b in zip(_blobs(runs, edges), table["settled"].to_pylist(), strict=True)]
+    return pa.table({"shard": table["shard"], "runs": pa.array(out, pa.binary())})
+
+
+def _runs(head: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of repeated windows within each stretch, and the stretch of each run."""
+    ids = np.repeat(np.arange(len(head)), head["count"])[flags]
+    window = ranges(head["first"].astype(np.int64), head["count"])[flags]
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (window[1:] != window[:-1] + 1)
+    firsts = np.flatnonzero(new)
     runs = np.zeros(len(firsts), RUN)
     runs["key"], runs["first"] = head["key"][ids[firsts]], window[firsts]
     runs["count"] = np.diff(np.append(firsts, len(ids)))
-    edges = np.searchsorted(owner[ids[firsts]], np.arange(table.num_rows + 1))
-    out = [a + b for a, b in zip(_blobs(runs, edges), table["settled"].to_pylist(), strict=True)]
-    return pa.table({"shard": table["shard"], "runs": pa.array(out, pa.binary())})
+    return ids[firsts], runs
 
 
 def merged(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
