@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.llm.language import identify_language
+from basketwise.llm.mixing import mix_sources
+from basketwise.llm.near_dedup import near_duplicates
 from basketwise.llm.substring_dedup import substring_dedup
 from basketwise.llm.suffix_dedup import suffix_dedup
 
@@ -14,6 +17,30 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def fold(of: int) -> Column:
+    """The held-out fold of a document: a checksum of its id, modulo ``of``."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labels."""
+    docs = documents(spark, folder)
+    out = identify_language(docs.select("doc_id", "text"), docs.where(fold(4) != 2))
+    return out.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix with source weights 5, 2, 1 takes from every document."""
+    out = mix_sources(documents(spark, folder).select("doc_id", "text", "source"), [5, 2, 1])
+    return out.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-equal texts that each document belongs to, named by its smallest id."""
+    out = near_duplicates(documents(spark, folder).select("doc_id", "text"))
+    return out.select(F.col("id").alias("doc_id"), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
+
+
 def _removed() -> Column:
     return F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["begin"])
 
