@@ -35,7 +35,10 @@ def letter_codes() -> np.ndarray:
 
 
 def suffix_automaton(codes: np.ndarray, letters: int) -> np.ndarray:
-    """Transitions (state x letter, -1 where none) of the automaton of all substrings; 0 is the start."""
+    """Transitions (state x letter, -1 where none) of the automaton of all substrings.
+
+    State 0 is the start; the last state has no transitions.
+    """
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in codes.tolist():
@@ -61,7 +64,7 @@ def suffix_automaton(codes: np.ndarray, letters: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = clone
         last = new
-    out = np.full((len(step), letters), -1, np.int32)
+    out = np.full((len(step) + 1, letters), -1, np.int32)
     for state, arrows in enumerate(step):
         out[state, list(arrows)] = list(arrows.values())
     return out
@@ -71,8 +74,9 @@ def count_phrases(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray,
     """Phrases of the greedy parse of each segment; segments are ordered from long to short."""
     letters = automaton.shape[1]
     flat = automaton.ravel()
-    state = np.zeros(len(starts), np.int64)
-    phrases = np.ones(len(starts), np.int64)
+    end = len(automaton) - 1
+    state = np.full(len(starts), end)
+    phrases = np.zeros(len(starts), np.int64)
     sizes = ends - starts
     live = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
     for at, n in enumerate(live.tolist()):
@@ -80,7 +84,8 @@ def count_phrases(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray,
         following = flat[state[:n] * letters + code]
         broken = np.flatnonzero(following < 0)
         phrases[broken] += 1
-        following[broken] = np.maximum(flat[code[broken]], 0)
+        first = flat[code[broken]]
+        following[broken] = np.where(first < 0, end, first)
         state[:n] = following
     return phrases
 

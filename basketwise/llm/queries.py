@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.llm.decontaminate import benchmark_leaks
 from basketwise.llm.language import identify_language
 from basketwise.llm.mixing import mix_sources
 from basketwise.llm.near_dedup import near_duplicates
@@ -41,6 +42,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("id").alias("doc_id"), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
 
 
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, verbatim or reworded, with the items they contain."""
+    out = benchmark_leaks(documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return out.select(F.col("id").alias("doc_id"), "item_id", "coverage")
+
+
 def _removed() -> Column:
     return F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["begin"])
 

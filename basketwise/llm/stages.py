@@ -1 +1,49 @@
-"""Stages of the corpus pipeline."""
+"""Stages of the corpus pipeline: each takes (session, documents, folder) and returns documents.
+
+Every stage keeps the columns of its input.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketwise.llm.decontaminate import benchmark_leaks
+from basketwise.llm.language import UNKNOWN, identify_language
+from basketwise.llm.mixing import mix_sources
+from basketwise.llm.near_dedup import keep_one
+from basketwise.llm.suffix_dedup import suffix_dedup
+
+
+def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without any text in a known language, and set ``lang`` where it is null."""
+    found = identify_language(docs, docs).where(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return keep_one(docs)
+
+
+def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut strings of 50 bytes and more that an earlier document has; drop documents left without text.
+
+    A cut inside a multi-byte character removes what is left of that character.
+    """
+    cut = suffix_dedup(docs)
+    text = F.regexp_replace(F.expr("decode(kept, 'UTF-8')"), "\ufffd", "")
+    whole = F.when(F.size("removed") == 0, F.expr("cast(kept as string)")).otherwise(text)
+    return cut.withColumn("text", whole).where((F.size("removed") == 0) | (F.trim("text") != "")).select(*docs.columns)
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that contain a benchmark item."""
+    leaks = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("id").alias("doc_id")).distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+
+
+def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat and drop documents so that sources come near their weights; repeats are repeated rows."""
+    out = mix_sources(docs, [5, 2, 1])
+    return out.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*docs.columns)
