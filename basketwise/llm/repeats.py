@@ -215,7 +215,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, judge: Judge,
         anchors, bucket, number = shard.distinct_anchors(buckets)
         shared = np.zeros(len(anchors), bool)
         firsts = group_firsts(bucket)
-        edges = dict(zip(bucket[firsts].tolist(), zip(firsts, np.append(firsts[1:], len(bucket)), strict=True), strict=True))
+        edges = dict(zip(bucket[firsts].tolist(), zip(firsts, np.append(firsts, len(bucket))[1:], strict=True), strict=True))
         for b, bits in zip(answers["bucket"].to_pylist(), answers["shared"].to_pylist(), strict=True):
             lo, hi = edges[b]
             shared[lo:hi] = np.unpackbits(np.frombuffer(bits, np.uint8), count=hi - lo).astype(bool)

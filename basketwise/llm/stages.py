@@ -29,10 +29,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut strings of 50 bytes and more that an earlier document has; drop documents left without text.
 
-    A cut inside a multi-byte character removes what is left of that character.
+    What a cut leaves of a multi-byte character is removed as well, as are replacement characters in
+    texts that were cut.
     """
     cut = suffix_dedup(docs)
-    text = F.regexp_replace(F.expr("decode(kept, 'UTF-8')"), "\ufffd", "")
+    text = F.replace(F.make_valid_utf8(F.expr("cast(kept as string)")), F.lit("\ufffd"), F.lit(""))
     whole = F.when(F.size("removed") == 0, F.expr("cast(kept as string)")).otherwise(text)
     return cut.withColumn("text", whole).where((F.size("removed") == 0) | (F.trim("text") != "")).select(*docs.columns)
 

@@ -157,3 +157,11 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_root):
     out = corpus_pipeline.run(spark, small_root)
     assert out.columns == docs.columns
     assert 0.3 * docs.count() < out.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_cuts_inside_characters_leave_valid_text(spark):
+    from basketwise.llm.stages import without_repeated_strings
+
+    rows = [(1, "Ã" + "x" * 60, "s"), (2, "ă" + "ã" + "x" * 60 + "é end", "s"), (3, "x" * 60, "s"), (4, None, "s")]
+    out = without_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "ăãé end", 4: ""}
