@@ -180,9 +180,9 @@ def _matches(data: np.ndarray, offsets: np.ndarray, items: Items, vocabulary: Vo
     near = np.flatnonzero(last - first >= SHARED)
     if not len(near):
         return []
-    sums = np.zeros((len(known) + 1, weighted.shape[1]), np.float32)
-    np.cumsum(weighted[number[known]], axis=0, out=sums[1:])
-    latent = sums[last[near]] - sums[first[near]]
+    sums = np.zeros((len(weighted), len(known) + 1), np.float32)
+    np.cumsum(weighted[:, number[known]], axis=1, out=sums[:, 1:])
+    latent = (sums[:, last[near]] - sums[:, first[near]]).T
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     window, passage = np.nonzero(latent @ items.latent.T >= CANDIDATE)
     window = near[window]
@@ -229,7 +229,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).orderBy("item_id", "text").collect()
         ready = prepare([r.item_id for r in rows], [r.text for r in rows], vocabulary, space)
-        shared = spark.sparkContext.broadcast((ready, vocabulary, (space * vocabulary.idf[:, None]).astype(np.float32)))
+        shared = spark.sparkContext.broadcast((ready, vocabulary, np.ascontiguousarray((space * vocabulary.idf[:, None]).T, np.float32)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items, vocabulary, weighted = shared.value

@@ -7,9 +7,9 @@ Two texts agree in a register with the probability Jaccard similarity of their s
 A shingle stops firing once its next event is later than everything in the signature.
 
 Texts that agree in a whole band of registers are candidates. Equal texts are joined
-first and never compared. Candidates of one band are compared with its smallest id, and
+first and never compared. Candidates of one band are compared with a few of them in turn, and
 with each other only where that leaves them in different groups, so a large group of
-near copies costs one comparison a member. Every link rests on the exact Jaccard
+near copies costs a few comparisons a member. Every link rests on the exact Jaccard
 similarity of the two sets of shingles.
 """
 
@@ -30,6 +30,7 @@ from basketwise.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
+LEADERS = 3
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +106,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.binary())], ["id", "shingles"])
 
 
-def similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose sets of shingles have a Jaccard similarity of at least ``least``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,13 +118,38 @@ def similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                 keep.append(common >= least * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = materialize(docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_sets, "id bigint, shingles binary"), "shingles")
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
             .select("a", "b", "sa", "sb").mapInArrow(verify, "a bigint, b bigint"))
 
 
+def similar_groups(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """(id, component) of the ids that similar pairs within bands (band, id) connect.
+
+    In each of ``LEADERS`` rounds, the members of a band are compared with one of them, chosen
+    anew, unless they are in its group already. What then is still split is compared in full.
+    """
+    spark = members.sparkSession
+    links = spark.createDataFrame([], "a bigint, b bigint")
+    groups = spark.createDataFrame([], "id bigint, component bigint")
+    for turn in range(LEADERS + 1):
+        named = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+        leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")).alias("leader")
+        split = named.groupBy("band").agg(leader, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        if turn < LEADERS:
+            pairs = named.join(split.select("band", "leader"), "band").where("component <> leader.component") \
+                .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
+        else:
+            rest = materialize(named.join(split.select("band"), "band"), "split-bands")
+            pairs = rest.join(rest.select("band", F.col("id").alias("other"), F.col("component").alias("group")), "band") \
+                .where("component < group").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        found = materialize(similar(materialize(pairs.distinct(), "pairs"), sets, least), "similar")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
+    return groups
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """(id, class_id) for each distinct id of ``docs``: groups of equal and near-equal texts.
 
@@ -140,25 +166,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alone = signed.where("empty").select("id", F.col("id").alias("class_id"))
     equal = signed.where("not empty").groupBy("same").agg(F.min("id").alias("first"), F.min("bands").alias("bands"))
     equal = materialize(equal, "distinct-texts")
-    banded = materialize(equal.select("first", F.posexplode("bands").alias("band", "value")), "bands")
-
-    leaders = banded.groupBy("band", "value").agg(F.min("first").alias("leader"), F.max("first").alias("last")).where("leader < last")
-    pairs = materialize(banded.join(leaders, ["band", "value"]).where("first <> leader")
-                        .select(F.col("leader").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
-    links = materialize(similar(pairs, texts, similarity), "similar")
-    # Members of a band that its leader did not join are compared across groups.
-    groups = components(links)
-    named = banded.join(leaders.select("band", "value"), ["band", "value"]).join(
-        groups.withColumnRenamed("id", "first"), "first", "left").select("band", "value", "first", F.coalesce("component", "first").alias("component"))
-    split = named.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = materialize(named.join(split.select("band", "value"), ["band", "value"]), "split-bands")
-    left, right = rest.alias("l"), rest.alias("r")
-    across = (left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.value") == F.col("r.value"))
-                        & (F.col("l.component") < F.col("r.component")))
-              .select(F.least("l.first", "r.first").alias("a"), F.greatest("l.first", "r.first").alias("b")).distinct()
-              .join(pairs, ["a", "b"], "left_anti"))
-    links = links.union(similar(materialize(across, "pairs"), texts, similarity))
-    groups = components(links)
+    banded = equal.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    members = materialize(banded.join(shared.select("band"), "band"), "members")
+    sets = materialize(texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id bigint, shingles binary"), "shingles")
+    # Rows that repeat an id would repeat its sets.
+    sets = sets.groupBy("id").agg(F.min("shingles").alias("shingles"))
+    groups = similar_groups(members, materialize(sets, "shingles"), similarity)
     classes = (signed.where("not empty").join(equal.select("same", "first"), "same")
                .join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("class_id")))
     return classes.union(alone).groupBy("id").agg(F.min("class_id").alias("class_id"))
