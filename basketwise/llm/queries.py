@@ -9,8 +9,10 @@ from basketwise.llm.decontaminate import benchmark_leaks
 from basketwise.llm.language import identify_language
 from basketwise.llm.mixing import mix_sources
 from basketwise.llm.near_dedup import near_duplicates
+from basketwise.llm.quality import score_quality
 from basketwise.llm.substring_dedup import substring_dedup
 from basketwise.llm.suffix_dedup import suffix_dedup
+from basketwise.llm.toxicity import score_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +50,21 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("id").alias("doc_id"), "item_id", "coverage")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text and from the record of its source and language there."""
+    docs = documents(spark, folder).select("doc_id", "text", "source", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    out = score_quality(docs, docs.where(fold(5) != 1), labels, F.col("source"), F.col("lang"))
+    return out.select("doc_id", (fold(5) == 1).alias("held_out"), "evidence", "host_quality", "path_quality", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels, with the offending spans."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    out = score_toxicity(docs, docs.where(fold(5) != 0), spark.read.parquet(f"{folder}/labels.parquet"))
+    return out.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
 def _removed() -> Column:
     return F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["begin"])
 
