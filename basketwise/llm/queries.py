@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.llm.context_tree import score_texts
 from basketwise.llm.decontaminate import benchmark_leaks
 from basketwise.llm.language import identify_language
 from basketwise.llm.mixing import mix_sources
@@ -13,6 +14,7 @@ from basketwise.llm.quality import score_quality
 from basketwise.llm.substring_dedup import substring_dedup
 from basketwise.llm.suffix_dedup import suffix_dedup
 from basketwise.llm.toxicity import score_toxicity
+from basketwise.llm.vectors import near_vectors
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +67,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a byte model and under word frequencies, learned from six sevenths."""
+    out = score_texts(documents(spark, folder).select("doc_id", "text"), fold(7) != 2)
+    return out.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding, how many others have a cosine of 0.95 or more, and the group they link."""
+    out = near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return out.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
 def _removed() -> Column:
     return F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["begin"])
 
