@@ -3,8 +3,8 @@
 Every byte is eight binary decisions, each with the path of decisions so far as its node.
 At each node, contexts of zero to ``DEPTH`` preceding bytes have a Krichevsky-Trofimov
 estimate; context-tree weighting mixes all depths by how well they explain the
-training text. The tree is a table of counts: it is built from the leaves up and read from
-the root down with grouped sums and joins, and grows with the corpus.
+training text. The tree is a table of counts that grows with the corpus. It is built from the
+leaves up and read from the root down.
 
 Documents are dealt into shards. Each sends its distinct strings of ``DEPTH`` + 1 bytes and
 distinct words once to buckets, which add up the training counts and return
@@ -24,6 +24,7 @@ from basketwise.llm.columns import col, row_of
 from basketwise.session import materialize
 
 DEPTH = 5
+TOP = 2
 RESULTS = {"n_bytes": "bigint", "n_tokens": "bigint", "n_known": "bigint", "train_tokens": "bigint", "base_score": "double", "score": "double"}
 
 
@@ -70,42 +71,98 @@ class Content:
         return distinct[order], bucket[order], np.bincount(number, learn, len(distinct)).astype(np.int64), number
 
 
-def log_gamma(x: Column) -> Column:
-    """Natural logarithm of the gamma function for x > 0, by Stirling's series after a shift."""
-    y = x + 6
-    series = (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2)) - F.log((x + 3) * (x + 4) * (x + 5))
+def log_estimate(a, b, log=np.log):
+    """Natural logarithm of the Krichevsky-Trofimov probability of a zeros and b ones.
+
+    Works on arrays and, given ``log``, on columns; the gamma function is Stirling's series after a shift.
+    """
+    def log_gamma(x):
+        y = x + 6
+        series = (y - 0.5) * log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
+        return series - log(x * (x + 1) * (x + 2)) - log((x + 3) * (x + 4) * (x + 5))
+
+    return log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1.0) - float(np.log(np.pi))
+
+
+class Subtree:
+    """The tree below the contexts of ``top`` bytes that some strings share.
+
+    A level has a row for each context and node: the key (context, then node in the lowest
+    byte), zeros, ones, the weighted probability and the share of the node's own estimate.
+    """
+
+    def __init__(self, strings: np.ndarray, n: np.ndarray, depth: int, top: int):
+        byte, context = strings & 255, strings >> 8
+        bits = np.arange(8)
+        self.one = (byte[:, None] >> (7 - bits)) & 1
+        keys = (context[:, None] << 8) | (1 << bits) | (byte[:, None] >> (8 - bits))
+        key, self.place = np.unique(keys.ravel(), return_inverse=True)
+        count = np.repeat(n, 8)
+        ones = np.bincount(self.place, count * self.one.ravel(), len(key))
+        zeros = np.bincount(self.place, count, len(key)) - ones
+        self.levels = [(key, zeros, ones, log_estimate(zeros, ones), np.ones(len(key)))]
+        self.parents = []
+        for d in range(depth - 1, top - 1, -1):
+            key, zeros, ones, weighted, _ = self.levels[-1]
+            key, parent = np.unique(key & ((1 << (8 * d + 8)) - 1), return_inverse=True)
+            zeros, ones, deeper = (np.bincount(parent, x, len(key)) for x in (zeros, ones, weighted))
+            own = log_estimate(zeros, ones)
+            weighted = np.logaddexp(own, deeper) - np.log(2)
+            self.levels.append((key, zeros, ones, weighted, np.exp(own - np.log(2) - weighted)))
+            self.parents.append(parent)
+
+    def log10_probabilities(self, p: np.ndarray, rest: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Of every string, given the mix at the top level as ``tree`` carries it."""
+        for (_, zeros, ones, _, here), parent in zip(self.levels[-2::-1], self.parents[::-1], strict=True):
+            p, rest, last = p[parent], rest[parent], last[parent]
+            known = zeros + ones > 0
+            own = (ones + 0.5) / (zeros + ones + 1)
+            p = np.where(known, p + rest * here * own, p)
+            rest, last = np.where(known, rest * (1 - here), rest), np.where(known, own, last)
+        one = (p + rest * last)[self.place].reshape(-1, 8)
+        return np.log10(np.where(self.one == 1, one, 1 - one)).sum(axis=1)
 
 
 def tree(strings: DataFrame, depth: int) -> DataFrame:
-    """(string, logp): log10 probability of the last byte of each (string, n) after the bytes before it."""
-    bit = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")
-    byte = F.col("string").bitwiseAND(255)
-    decisions = strings.select("string", "n", F.shiftright("string", 8).alias("context"), byte.alias("byte"), bit).select(
-        "string", "n", "context", F.expr("shiftleft(1L, bit) | shiftright(byte, 8 - bit)").alias("node"), F.expr("shiftright(byte, 7 - bit) & 1").alias("one"))
-    zeros, ones = F.sum(F.col("n") * (1 - F.col("one"))), F.sum(F.col("n") * F.col("one"))
-    estimate = log_gamma(F.col("a") + 0.5) + log_gamma(F.col("b") + 0.5) - log_gamma(F.col("a") + F.col("b") + 1.0) - float(np.log(np.pi))
-    level = decisions.groupBy("context", "node").agg(zeros.alias("a"), ones.alias("b")).withColumn("weighted", estimate).withColumn("here", F.lit(1.0))
-    levels = [materialize(level, "tree")]
-    for d in range(depth - 1, -1, -1):
+    """(string, logp): log10 probability of the last byte of each distinct (string, n) after the bytes before it.
+
+    Strings meet by the ``TOP`` bytes before their last, where all longer contexts can be
+    worked out together; the few shorter contexts above are grouped sums.
+    """
+    parallel, top = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(TOP, depth)
+    strings = strings.withColumn("context", F.shiftright("string", 8).bitwiseAND((1 << (8 * top)) - 1))
+    together = strings.repartition(parallel, "context").groupBy("context")
+
+    def build(table: pa.Table) -> pa.Table:
+        key, zeros, ones, weighted, here = Subtree(table["string"].to_numpy(), table["n"].to_numpy(), depth, top).levels[-1]
+        return pa.table({"context": key >> 8, "node": key & 255, "a": zeros, "b": ones, "weighted": weighted, "here": here})
+
+    levels = [materialize(together.applyInArrow(build, "context bigint, node bigint, a double, b double, weighted double, here double"), "tree")]
+    for d in range(top - 1, -1, -1):
         shorter = F.col("context").bitwiseAND((1 << (8 * d)) - 1)
         level = levels[-1].groupBy(shorter.alias("context"), "node").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("weighted").alias("deeper"))
         high = F.greatest("own", "deeper")
-        level = level.withColumn("own", estimate).withColumn("weighted", high + F.log(F.exp(F.col("own") - high) + F.exp(F.col("deeper") - high)) - float(np.log(2)))
+        level = level.withColumn("own", log_estimate(F.col("a"), F.col("b"), F.log))
+        level = level.withColumn("weighted", high + F.log(F.exp(F.col("own") - high) + F.exp(F.col("deeper") - high)) - float(np.log(2)))
         level = level.withColumn("here", F.exp(F.col("own") - float(np.log(2)) - F.col("weighted"))).drop("own", "deeper")
         levels.append(materialize(level, "tree"))
     # From the root down: p is the mix so far, rest the weight left for longer contexts, last the longest known estimate.
     own = (F.col("b") + 0.5) / (F.col("a") + F.col("b") + 1)
     found = levels.pop().select("context", "node", (F.col("here") * own).alias("p"), (1 - F.col("here")).alias("rest"), own.alias("last"))
-    for d in range(1, depth + 1):
+    for d in range(1, top + 1):
         above = found.select(F.col("context").alias("shorter"), "node", "p", "rest", "last")
         known = F.col("a") + F.col("b") > 0
         found = levels.pop().withColumn("shorter", F.col("context").bitwiseAND((1 << (8 * (d - 1))) - 1)).join(above, ["shorter", "node"]).select(
             "context", "node", F.when(known, F.col("p") + F.col("rest") * F.col("here") * own).otherwise(F.col("p")).alias("p"),
             F.when(known, F.col("rest") * (1 - F.col("here"))).otherwise(F.col("rest")).alias("rest"), F.when(known, own).otherwise(F.col("last")).alias("last"))
-    one = found.select("context", "node", (F.col("p") + F.col("rest") * F.col("last")).alias("p"))
-    chosen = F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return decisions.join(one, ["context", "node"]).groupBy("string").agg(F.sum(F.log10(chosen)).alias("logp"))
+
+    def read(table: pa.Table, above: pa.Table) -> pa.Table:
+        subtree = Subtree(table["string"].to_numpy(), table["n"].to_numpy(), depth, top)
+        order = np.argsort(above["node"].to_numpy())
+        mix = (above[c].to_numpy()[order] for c in ("p", "rest", "last"))
+        return pa.table({"string": table["string"], "logp": subtree.log10_probabilities(*mix)})
+
+    return together.cogroup(found.repartition(parallel, "context").groupBy("context")).applyInArrow(read, "string bigint, logp double")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from basketwise.llm import queries
@@ -43,19 +44,20 @@ def krichevsky_trofimov(a, b):
     return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
 
-def test_context_tree_equals_recursion(spark):
+@pytest.mark.parametrize("depth", [1, 4])
+def test_context_tree_equals_recursion(spark, depth):
     """The mixture at every node, worked out by recursion over made-up texts."""
     r = random.Random(8)
     texts = ["".join(r.choice("aab c") for _ in range(r.randrange(1, 40))) for _ in range(30)] + ["", None, "é"]
-    depth, counts = 2, Counter()
+    counts = Counter()
     learn = [i % 4 != 0 for i in range(len(texts))]
     nodes = lambda byte: [((1 << k) | byte >> (8 - k), byte >> (7 - k) & 1) for k in range(8)]
-    split = lambda t: [(bytes(2) + (t or "").encode())[i:i + 3] for i in range(len((t or "").encode()))]
+    split = lambda t: [(bytes(depth) + (t or "").encode())[i:i + depth + 1] for i in range(len((t or "").encode()))]
     for t, known in zip(texts, learn, strict=True):
         for s in split(t) if known else []:
-            for node, bit in nodes(s[2]):
+            for node, bit in nodes(s[depth]):
                 for d in range(depth + 1):
-                    counts[s[2 - d:2], node, bit] += 1
+                    counts[s[depth - d:depth], node, bit] += 1
 
     def weighted(context, node):
         own = krichevsky_trofimov(counts[context, node, 0], counts[context, node, 1])
@@ -76,7 +78,7 @@ def test_context_tree_equals_recursion(spark):
         return here * estimate + (1 - here) * one(context, node, d + 1)
 
     def logp(t):
-        return sum(math.log10(one(s[:2], node) if bit else 1 - one(s[:2], node)) for s in split(t) for node, bit in nodes(s[2]))
+        return sum(math.log10(one(s[:depth], node) if bit else 1 - one(s[:depth], node)) for s in split(t) for node, bit in nodes(s[depth]))
 
     frame = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(zip(texts, learn, strict=True))], "doc_id long, text string, known boolean")
     got = {g.doc_id: g.score for g in score_texts(frame, F.col("known"), depth=depth).collect()}
