@@ -25,6 +25,7 @@ from basketwise.session import materialize
 
 DEPTH = 5
 TOP = 2
+ANSWERS = (np.float32, np.int64)  # log probabilities of strings, counts of words
 RESULTS = {"n_bytes": "bigint", "n_tokens": "bigint", "n_known": "bigint", "train_tokens": "bigint", "base_score": "double", "score": "double"}
 
 
@@ -209,7 +210,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         answers = counts[number]
         n = table.num_rows
         return pa.table({"kind": table["kind"], "bucket": table["bucket"], "shard": table["shard"],
-                         "values": pa.array([answers[a:b].astype(np.float64).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
+                         "values": pa.array([answers[a:b].astype(ANSWERS[1]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
                          "tokens": np.full(n, counts.sum()), "distinct": np.full(n, (counts > 0).sum())})
 
     def look_up(group: tuple, table: pa.Table, model: pa.Table) -> pa.Table:
@@ -219,7 +220,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         answers = logp[order[np.searchsorted(string[order], np.frombuffer(keys.tobytes(), np.int64))]]
         edges = edges // 8
         return pa.table({"kind": table["kind"], "bucket": table["bucket"], "shard": table["shard"],
-                         "values": pa.array([answers[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
+                         "values": pa.array([answers[a:b].astype(ANSWERS[0]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
     strings = asked.where("kind = 0").repartition(parallel, "bucket").groupBy("bucket")
     words = materialize(asked.where("kind = 1").repartition(parallel, "bucket").groupBy("bucket").applyInArrow(
@@ -245,7 +246,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             own = answers.filter(pa.array(answers["kind"].to_numpy() == kind, pa.bool_()))
             for b, blob in zip(own["bucket"].to_pylist(), own["values"].to_pylist(), strict=True):
                 at = np.searchsorted(bucket, b)
-                value[at:at + len(blob) // 8] = np.frombuffer(blob)
+                found = np.frombuffer(blob, ANSWERS[kind])
+                value[at:at + len(found)] = found
             values.append(value[number])
         by_text = lambda x, bounds: np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), x, len(bounds) - 1).astype(np.float64)
         count = values[1]
