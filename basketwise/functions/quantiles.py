@@ -4,7 +4,8 @@ Spark's ``percentile`` keeps every distinct value of a column in one buffer. Her
 needed order statistic is bracketed with ``percentile_approx``; one pass counts the rows
 below and inside each bracket, and the statistic is picked by position inside the
 bracket, which holds about ``2 n / accuracy`` rows. A bracket that is still large is
-narrowed again on its own rows, so no task ever sorts more than ``MAX_BRACKET`` values.
+narrowed again on its own rows. Repeated values are counted first, so a value that fills a
+large share of the column is one row.
 All statistics of one column share these passes.
 """
 
@@ -51,7 +52,9 @@ def _order_statistics(values: DataFrame, ks: list[int], n: int) -> dict[int, flo
                 below, upto = counts[f"b{i}"], counts[f"u{i}"]
                 if not (below <= j < upto):
                     lo, hi, below, upto = None, None, 0, m  # the sketch missed: use the whole range
-                if upto - below <= MAX_BRACKET or upto - below == m:
+                if lo is not None and lo == hi:
+                    result[wanted[i]] = lo  # one repeated value
+                elif upto - below <= MAX_BRACKET or upto - below == m:
                     picks.append((i, lo, hi, j - below + 1))
                 else:
                     retry.append((j, lo, hi, below, upto))
@@ -64,9 +67,12 @@ def _order_statistics(values: DataFrame, ks: list[int], n: int) -> dict[int, flo
                             .alias("bracket"))
                     .where(F.col("bracket").isNotNull())
                 )
-                ranked = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("bracket").orderBy("v")))
+                # Repeated values are counted before they meet, so a task sorts distinct values only.
+                upto = F.sum("n").over(Window.partitionBy("bracket").orderBy("v"))
+                ranked = tagged.groupBy("bracket", "v").agg(F.count("*").alias("n")).withColumn("upto", upto)
                 want = F.create_map(*[x for i, _, _, pos in picks for x in (F.lit(i), F.lit(pos))])
-                found = {r["bracket"]: r["v"] for r in ranked.where(F.col("_rn") == want[F.col("bracket")]).collect()}
+                found = {r["bracket"]: r["v"] for r in ranked.where(
+                    (F.col("upto") >= want[F.col("bracket")]) & (F.col("upto") - F.col("n") < want[F.col("bracket")])).collect()}
                 for i, _, _, _ in picks:
                     result[wanted[i]] = found[i]
             for j, lo, hi, below, upto in retry:

@@ -67,7 +67,21 @@ def truncated_svd(entries: DataFrame, n_cols: int, k: int) -> tuple[np.ndarray,
     s = np.asarray(svd.s.toArray())
     v = np.asarray(svd.V.toArray()).reshape(n_cols, -1)
     order = np.argsort(-s, kind="stable")
-    return s[order], _sign_fix(v[:, order])
+    return complete_factors(s[order], _sign_fix(v[:, order]), min(k, n_rows, n_cols))
+
+
+def complete_factors(s: np.ndarray, v: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add the components of singular value zero, which the solver leaves out, up to ``k``."""
+    for i in range(len(v)):
+        if v.shape[1] >= k:
+            break
+        rest = -v @ v[i]
+        rest[i] += 1.0
+        rest -= v @ (v.T @ rest)
+        if np.linalg.norm(rest) > 1e-6:
+            v = np.column_stack([v, _sign_fix((rest / np.linalg.norm(rest))[:, None])])
+            s = np.append(s, 0.0)
+    return s, v
 
 
 def _factor_table(spark: SparkSession, v: np.ndarray, s: np.ndarray) -> DataFrame:
@@ -108,7 +122,7 @@ def loadings_from_factors(factors: DataFrame) -> DataFrame:
 def article_embeddings(weights: DataFrame, articles: DataFrame, k: int = TEXT_COMPONENTS) -> DataFrame:
     """Latent semantic vectors: each article's TF-IDF row times the top-k right singular vectors.
 
-    Articles without terms get a zero vector.
+    Vectors have ``k`` numbers whatever the rank of the weights; articles without terms get zeros.
     """
     spark = weights.sparkSession
     terms = dense_index(weights, "term").checkpoint(eager=True)
@@ -116,14 +130,13 @@ def article_embeddings(weights: DataFrame, articles: DataFrame, k: int = TEXT_CO
     entries = weights.join(terms, "term").select(F.col("article_id").alias("row"), F.col("idx").alias("col"),
                                                  F.col("weight").alias("value"))
     s, v = truncated_svd(entries, n_terms, k)
-    kk = v.shape[1]
     basis = _factor_table(spark, v, s)
     parts = entries.join(basis, basis["idx"] == entries["col"]).select(
         "row", F.posexplode("vector").alias("c", "b"), "value")
     sums = parts.groupBy("row", "c").agg(F.sum(F.col("value") * F.col("b")).alias("x"))
     packed = sums.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("c", "x"))).alias("m"))
-    zeros = F.array_repeat(F.lit(0.0), kk) if kk else F.array().cast("array<double>")
-    vec = F.transform(zeros, lambda z, i: F.coalesce(F.col("m")[i], z)) if kk else zeros
+    zeros = F.array_repeat(F.lit(0.0), k)
+    vec = F.transform(zeros, lambda z, i: F.coalesce(F.col("m")[i], z))
     return (
         articles.select("article_id")
         .join(packed.withColumnRenamed("row", "article_id"), "article_id", "left")

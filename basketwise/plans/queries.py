@@ -322,6 +322,14 @@ def clean_tables(spark: SparkSession, root: str) -> DataFrame:
     return exports.clean_tables(spark, load_raw_tables(spark, root), scratch_path(spark, "clean_tables"))
 
 
+def clean_tables_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the clean tables as loaded back from their CSV exports, checked against the rows written."""
+    out = exports.clean_tables_round_trip(spark, load_raw_tables(spark, root), scratch_path(spark, "clean_tables"))
+    columns = ["table_name", "article_id", "description", "customer_id", "t_dat", "day_count", "day_spend", "price", "sales_channel_id",
+               "date_diff", "total_spend", "active_months", "avg_per_month", "top_channel", "age"]
+    return out.select(*columns)
+
+
 def eda_export(spark: SparkSession, root: str) -> DataFrame:
     """Buyers, descriptions, article codes and enriched rows exported as four CSV tables."""
     return exports.eda_export(spark, load_raw_tables(spark, root), scratch_path(spark, "eda_export"))
