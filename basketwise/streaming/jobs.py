@@ -1,10 +1,10 @@
 """The incremental jobs: each reads purchase loads as a stream and keeps a table current.
 
 * ``daily_stats_stream``   -- priced units and spend per customer, article and day. A
-  native streaming aggregation whose state is bounded by an event-time watermark on the
-  purchase day (``max_lateness_days``, longer than the latest a load may bring a row), so
-  state holds only the days that can still change; the output table is partitioned by
-  purchase month, so a late row rewrites only its own month.
+  native streaming aggregation without a watermark, so a row counts however late it comes
+  and a purchase dated ahead cannot push others out; the price is one small state entry per
+  group. The output table is partitioned by purchase month, so a late row rewrites only
+  its own month.
 * ``decayed_scores_stream`` -- recency-weighted raw score per customer and article. The
   square of same-day repeats makes the score non-additive across batches, so each pair
   keeps its per-day (rows, priced rows) in ``applyInPandasWithState`` state and re-emits
@@ -18,13 +18,10 @@
 
 Each streaming job checkpoints its progress and state, so a stopped query resumes where
 it stopped, and upserts full current rows, so replaying an uncommitted batch is harmless.
-Rows older than the watermark would be dropped by Spark; ``await_caught_up`` fails the run
-if any were.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +37,6 @@ from basketwise.operators.purchases import DAY_KEYS, valid_purchases
 from basketwise.operators.ratings import ScoreFence, rate, score_fence
 from basketwise.streaming.sink import customer_bucket, table_exists, upsert
 
-MAX_LATENESS_DAYS = 60
 PAIR_KEYS = ["customer_id", "article_id"]
 WEEK_KEYS = ["week_start", "sales_channel_id", "customer_id"]
 
@@ -55,32 +51,20 @@ def _start(stream: DataFrame, write, checkpoint: str, output_mode: str = "update
 
 
 def await_caught_up(query: StreamingQuery) -> None:
-    """Wait for an available-now query to finish; fail if the watermark dropped any row."""
+    """Wait for an available-now query to finish, and raise what stopped it, if anything did."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    dropped = 0
-    for progress in query.recentProgress:
-        info = json.loads(progress.json) if hasattr(progress, "json") else progress
-        dropped += sum(op.get("numRowsDroppedByWatermark", 0) for op in info.get("stateOperators", []))
-    if dropped:
-        raise RuntimeError(f"{dropped} rows arrived later than the watermark allows; raise max_lateness_days")
-
-
-def _event_time(day_col: str) -> F.Column:
-    return F.col(day_col).cast("timestamp")
 
 
 # ---- day groups ---------------------------------------------------------------------------
 
 def daily_stats_stream(arrivals: DataFrame, table_path: str, checkpoint: str,
-                       max_lateness_days: int = MAX_LATENESS_DAYS, available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Keep (customer_id, article_id, t_dat, day_count, day_spend) current in ``table_path``."""
     groups = (
         valid_purchases(arrivals)
-        .withColumn("event_time", _event_time("t_dat"))
-        .withWatermark("event_time", f"{max_lateness_days} days")
-        .groupBy(*DAY_KEYS, "event_time")
+        .groupBy(*DAY_KEYS)
         .agg(F.count("price").alias("day_count"), F.sum("price").alias("day_spend"))
     )
 
@@ -191,14 +175,12 @@ def read_recent_articles(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- weekly channel sales -----------------------------------------------------------------
 
 def weekly_sales_stream(arrivals: DataFrame, table_path: str, checkpoint: str,
-                        max_lateness_days: int = MAX_LATENESS_DAYS, available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Keep units, priced units and revenue per (week_start, channel, customer) in ``table_path``."""
     groups = (
         arrivals.where(F.col("t_dat").isNotNull())
         .withColumn("week_start", F.to_date(F.date_trunc("week", F.col("t_dat"))))
-        .withColumn("event_time", _event_time("week_start"))
-        .withWatermark("event_time", f"{max_lateness_days + 7} days")
-        .groupBy("event_time", *WEEK_KEYS)
+        .groupBy(*WEEK_KEYS)
         .agg(F.count(F.lit(1)).alias("units"), F.count("price").alias("priced_units"),
              F.sum("price").alias("revenue"))
     )
