@@ -7,10 +7,11 @@ Two texts agree in a register with the probability Jaccard similarity of their s
 A shingle stops firing once its next event is later than everything in the signature.
 
 Texts that agree in a whole band of registers are candidates. Equal texts are joined
-first and never compared. Candidates of one band are compared with a few of them in turn, and
-with each other only where that leaves them in different groups, so a large group of
-near copies costs a few comparisons a member. Every link rests on the exact Jaccard
-similarity of the two sets of shingles.
+first and never compared. Candidates of one band are compared with a few of them in turn, so a
+large group of near copies costs a few comparisons a member. Where that leaves a band in
+different groups, its texts are compared with those that share one of their rarest shingles:
+similar sets always do, while texts that only share a common passage do not. Every link rests on
+the exact Jaccard similarity of the two sets of shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.llm.arrays import ODD, Words, mix, slices, text_bytes
@@ -30,7 +31,10 @@ from basketwise.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
-LEADERS = 3
+LEADERS = 2
+FILTER_BITS = 1 << 24
+COUNTERS = 1 << 18
+CENTRAL = 6
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,17 +97,86 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "same", "bands", "empty"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each text as sorted hashes."""
-    for batch in batches:
-        data, offsets = text_bytes(batch["text"])
-        out: list[bytes] = []
-        for _, part, bounds in slices(data, offsets):
-            words = Words(part, bounds)
-            rows, items, _ = shingle_sets(words.hashes, words.bounds)
-            edges = np.searchsorted(rows, np.arange(len(bounds)))
-            out += [items[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.binary())], ["id", "shingles"])
+def _filter_bit(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size (2 MB) with the hashes of all ``id`` set, so that most other rows can be passed over."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = np.unique(_filter_bit(batch["id"].to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(bit >> 6), pa.array(np.int64(1) << (bit & 63))], ["place", "bits"])
+
+    found = ids.mapInArrow(mark, "place bigint, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS >> 6, np.int64)
+    out[found["place"]] = found["bits"]
+    return out
+
+
+def shingles_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, shingles): the shingles as sorted hashes of the texts of ``ids`` and perhaps a few others.
+
+    The texts are read in place; only the shingles are shuffled.
+    """
+    wanted = texts.sparkSession.sparkContext.broadcast(id_filter(ids))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = _filter_bit(batch["id"].to_numpy())
+            batch = batch.filter(pa.array((wanted.value[bit >> 6] >> (bit & 63)) & 1 == 1, pa.bool_()))
+            out: list[bytes] = []
+            for _, part, bounds in slices(*text_bytes(batch["text"])):
+                words = Words(part, bounds)
+                rows, items, _ = shingle_sets(words.hashes, words.bounds)
+                edges = np.searchsorted(rows, np.arange(len(bounds)))
+                out += [items[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.binary())], ["id", "shingles"])
+
+    # Rows that repeat an id would repeat its shingles.
+    return texts.mapInArrow(build, "id bigint, shingles binary").groupBy("id").agg(F.min("shingles").alias("shingles"))
+
+
+def rarest_shingles(sets: DataFrame, least: float) -> DataFrame:
+    """So many of the rarest shingles (band) of each set (id) that sets of similarity ``least`` share one.
+
+    ``size`` is the size of the set and ``left`` how many of its shingles are at least as frequent as this one.
+    ``rarity`` is lowest for the least altered of many near copies: its shingles are the most frequent.
+    Any common order of shingles finds all such sets. Frequencies only make for few
+    candidates, so shingles are counted in a table of fixed size, where some share a counter.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            items = np.frombuffer(text_bytes(batch["shingles"])[0].tobytes(), np.uint64)
+            total += np.bincount((items % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(COUNTERS, np.int64)
+    table[found["counter"]] = found["n"]
+    counts = sets.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, rarity = [np.zeros(0, np.uint64)], []
+            for blob in batch["shingles"]:
+                items = np.frombuffer(blob.as_buffer(), np.uint64)
+                frequency = counts.value[(items % np.uint64(COUNTERS)).astype(np.int64)]
+                rarity.append(-float(np.log(frequency).mean()))
+                order = np.lexsort((items, frequency))
+                chosen.append(items[order[:len(items) - int(np.ceil(least * len(items) - 1e-9)) + 1]])
+            sizes = np.array([len(c) for c in chosen[1:]], np.int64)
+            total = np.array([len(blob.as_buffer()) // 8 for blob in batch["shingles"]], np.int64)
+            passed = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            columns = [np.repeat(c, sizes) for c in (batch["id"].to_numpy(), np.array(rarity, np.float64), total)]
+            columns = [np.concatenate(chosen).view(np.int64), *columns, columns[2] - passed]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "id", "rarity", "size", "left"])
+
+    return sets.mapInArrow(choose, "band bigint, id bigint, rarity double, size bigint, left bigint")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -123,30 +196,61 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "sa", "sb").mapInArrow(verify, "a bigint, b bigint"))
 
 
+def led_pairs(members: DataFrame, groups: DataFrame, leaders: list[Column]) -> DataFrame:
+    """Pairs of each member (band, id) with the ``leaders`` of its band, where their groups differ.
+
+    A leader is an order of members, as a column; the first in this order leads the band.
+    """
+    named = in_groups(members, groups)
+    first = F.array(*(F.min(F.struct(order.alias("order"), "id", "component")) for order in leaders))
+    split = named.groupBy("band").agg(first.alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return named.join(split.select("band", "leaders"), "band").withColumn("leader", F.explode("leaders")) \
+        .where("component <> leader.component").select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
+
+
+def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def still_split(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``members``, with their component, of the bands whose members are in different groups."""
+    named = in_groups(members, groups)
+    split = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return named.join(split.select("band"), "band")
+
+
 def similar_groups(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """(id, component) of the ids that similar pairs within bands (band, id) connect.
 
     In each of ``LEADERS`` rounds, the members of a band are compared with one of them, chosen
-    anew, unless they are in its group already. What then is still split is compared in full.
+    anew, unless they are in its group already. Members of bands that are still split then
+    meet by their rarest shingles: first with the least altered of ``CENTRAL`` random parts of those
+    that have a shingle, then all that are still in different groups. The first shingle that two
+    sets share, in order of frequency, bounds what they can have in common; pairs that cannot reach
+    ``least`` are no candidates.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a bigint, b bigint")
     groups = spark.createDataFrame([], "id bigint, component bigint")
-    for turn in range(LEADERS + 1):
-        named = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-        leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")).alias("leader")
-        split = named.groupBy("band").agg(leader, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        if turn < LEADERS:
-            pairs = named.join(split.select("band", "leader"), "band").where("component <> leader.component") \
-                .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
-        else:
-            rest = materialize(named.join(split.select("band"), "band"), "split-bands")
-            pairs = rest.join(rest.select("band", F.col("id").alias("other"), F.col("component").alias("group")), "band") \
-                .where("component < group").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal links, groups
         found = materialize(similar(materialize(pairs.distinct(), "pairs"), sets, least), "similar")
         if not found.isEmpty():
             links = links.union(found)
             groups = components(links)
+
+    for turn in range(LEADERS):
+        compare(led_pairs(members, groups, [F.xxhash64("id", F.lit(turn))]))
+    rest = sets.join(still_split(members, groups).select("id").distinct(), "id", "left_semi")
+    rare = materialize(rarest_shingles(materialize(rest, "split-bands"), least), "rare-shingles")
+    part = F.pmod(F.xxhash64("id"), F.lit(CENTRAL))
+    compare(led_pairs(rare, groups, [F.when(part == i, F.col("rarity")).otherwise(F.lit(1.0)) for i in range(CENTRAL)]))
+    rest = materialize(still_split(rare, groups), "split-shingles")
+    other = rest.select("band", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "left")))
+    common = F.least("left", "other_left") >= (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-6
+    compare(rest.join(other, (rest["band"] == other["band"]) & (F.col("component") < F.col("other_component")) & common)
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")))
     return groups
 
 
@@ -169,10 +273,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = equal.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = materialize(banded.join(shared.select("band"), "band"), "members")
-    sets = materialize(texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id bigint, shingles binary"), "shingles")
-    # Rows that repeat an id would repeat its sets.
-    sets = sets.groupBy("id").agg(F.min("shingles").alias("shingles"))
-    groups = similar_groups(members, materialize(sets, "shingles"), similarity)
+    sets = materialize(shingles_of(texts, members.select("id")), "shingles")
+    groups = similar_groups(members, sets, similarity)
     classes = (signed.where("not empty").join(equal.select("same", "first"), "same")
                .join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("class_id")))
     return classes.union(alone).groupBy("id").agg(F.min("class_id").alias("class_id"))
