@@ -142,6 +142,7 @@ class Items:
 
     ids: np.ndarray
     content: list[list[int]]
+    known: list[np.ndarray]
     answers: list[set[int]]
     sizes: np.ndarray
     latent: np.ndarray
@@ -163,7 +164,8 @@ def prepare(ids: list[int], texts: list[str], vocabulary: Vocabulary, space: np.
         raw, ends = text_bytes(pa.array(last, pa.string()))
         answer = Words(plain(raw), ends).hashes
         answers.append(set(answer[~common[features(answer)]].tolist()))
-    return Items(np.array(ids), content, answers, np.diff(words.bounds), latent.astype(np.float32), owner)
+    known = [np.unique(np.array(c, np.uint64)) for c in content]
+    return Items(np.array(ids), content, known, answers, np.diff(words.bounds), latent.astype(np.float32), owner)
 
 
 def _matches(data: np.ndarray, offsets: np.ndarray, items: Items, vocabulary: Vocabulary, weighted: np.ndarray) -> list[tuple[int, int, float]]:
@@ -186,17 +188,26 @@ def _matches(data: np.ndarray, offsets: np.ndarray, items: Items, vocabulary: Vo
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     window, passage = np.nonzero(latent @ items.latent.T >= CANDIDATE)
     window = near[window]
+    pair = np.unique(window * len(items.sizes) + items.owner[passage])
+    window, item = pair // len(items.sizes), pair % len(items.sizes)
+    size = items.sizes[item]
+    window, item, size = window[size >= 8], item[size >= 8], size[size >= 8]
+    lo = np.maximum(begin[window] - size, words.bounds[text[window]])
+    hi = np.minimum(begin[window] + 2 * BLOCK + size, words.bounds[text[window] + 1])
+    meaning = np.flatnonzero(~common[features(words.hashes)])
+    said = words.hashes[meaning]
     best: dict[tuple[int, int], float] = {}
-    for w, i in sorted(set(zip(window.tolist(), items.owner[passage].tolist(), strict=True))):
-        t, size = int(text[w]), int(items.sizes[i])
-        if best.get((t, i), 0) >= SURE or size < 8:
+    for t, i, lo, hi, a, b in zip(text[window].tolist(), item.tolist(), lo.tolist(), hi.tolist(),
+                                  np.searchsorted(meaning, lo).tolist(), np.searchsorted(meaning, hi).tolist(), strict=True):
+        if best.get((t, i), 0) >= SURE:
             continue
-        lo, hi = max(int(begin[w]) - size, int(words.bounds[t])), min(int(begin[w]) + 2 * BLOCK + size, int(words.bounds[t + 1]))
-        near_by = words.hashes[lo:hi]
-        near_by = near_by[~common[features(near_by)]].tolist() or near_by.tolist()
-        covered = common_subsequence(items.content[i], near_by) / max(len(items.content[i]), 1)
-        answered = len(items.answers[i].intersection(near_by)) >= ANSWER * len(items.answers[i])
-        if covered >= SURE or covered >= LIKELY and answered:
+        near_by, content, known = said[a:b] if b > a else words.hashes[lo:hi], items.content[i], items.known[i]
+        # Only words of the item count; too few of them cannot cover it in any order.
+        shared = near_by[known[np.minimum(np.searchsorted(known, near_by), len(known) - 1)] == near_by]
+        if len(shared) < LIKELY * len(content):
+            continue
+        covered = common_subsequence(content, shared.tolist()) / len(content)
+        if covered >= SURE or covered >= LIKELY and len(items.answers[i].intersection(near_by.tolist())) >= ANSWER * len(items.answers[i]):
             best[t, i] = max(best.get((t, i), 0), covered)
     return [(t, i, c) for (t, i), c in best.items()]
 
