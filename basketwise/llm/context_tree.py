@@ -72,6 +72,23 @@ class Content:
         return distinct[order], bucket[order], np.bincount(number, learn, len(distinct)).astype(np.int64), number
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The steps between sorted or repetitive numbers, first bytes first, which compress far better than the numbers."""
+    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``packed`` rows end to end, and the n + 1 offsets of the rows in them."""
+    data, edges = text_bytes(column)
+    size = np.dtype(dtype).itemsize
+    out = np.empty(len(data) // size, dtype)
+    edges = edges // size
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        steps = np.ascontiguousarray(data[a * size:b * size].reshape(size, -1).T).view(dtype).ravel()
+        out[a:b] = np.cumsum(steps, dtype=dtype)
+    return out, edges
+
+
 def log_estimate(a, b, log=np.log):
     """Natural logarithm of the Krichevsky-Trofimov probability of a zeros and b ones.
 
@@ -188,7 +205,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         for kind, (values, bucket, counts, _) in enumerate(Content(table, depth, buckets).kinds):
             firsts = group_firsts(bucket)
             for a, b in zip(firsts, np.append(firsts, len(bucket))[1:], strict=True):
-                out.append((kind, int(bucket[a]), group[0].as_py(), values[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes()))
+                out.append((kind, int(bucket[a]), group[0].as_py(), packed(values[a:b]), packed(counts[a:b].astype(np.int32))))
         names = ["kind", "bucket", "shard", "keys", "counts"]
         types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
         return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names)
@@ -196,10 +213,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     asked = materialize(by_shard.applyInArrow(ask, "kind int, bucket int, shard int, keys binary, counts binary"), "strings")
 
     def totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        keys, edges = text_bytes(table["keys"])
-        distinct, number = np.unique(np.frombuffer(keys.tobytes(), np.int64), return_inverse=True)
-        counts = np.frombuffer(text_bytes(table["counts"])[0].tobytes(), np.int32)
-        return distinct, np.bincount(number, counts, len(distinct)).astype(np.int64), number, edges // 8
+        keys, edges = unpacked(table["keys"], np.int64)
+        distinct, number = np.unique(keys, return_inverse=True)
+        counts, _ = unpacked(table["counts"], np.int32)
+        return distinct, np.bincount(number, counts, len(distinct)).astype(np.int64), number, edges
 
     def add_up(table: pa.Table) -> pa.Table:
         distinct, counts, _, _ = totals(table)
@@ -216,9 +233,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def look_up(group: tuple, table: pa.Table, model: pa.Table) -> pa.Table:
         string, logp = model["string"].to_numpy(), model["logp"].to_numpy()
         order = np.argsort(string)
-        keys, edges = text_bytes(table["keys"])
-        answers = logp[order[np.searchsorted(string[order], np.frombuffer(keys.tobytes(), np.int64))]]
-        edges = edges // 8
+        keys, edges = unpacked(table["keys"], np.int64)
+        answers = logp[order[np.searchsorted(string[order], keys)]]
         return pa.table({"kind": table["kind"], "bucket": table["bucket"], "shard": table["shard"],
                          "values": pa.array([answers[a:b].astype(ANSWERS[0]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
