@@ -43,33 +43,47 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarra
 
 
 class Content:
-    """Distinct byte strings and words of a shard, and where each occurs."""
+    """Distinct byte strings and words of a shard, and where each occurs.
+
+    ``kinds`` has, for strings and for words, the distinct values by bucket, their buckets and
+    training counts. Texts are worked off in slices, so only distinct values and the numbers
+    of their occurrences are held for the whole shard.
+    """
 
     def __init__(self, table: pa.Table, depth: int, buckets: int):
         data, self.offsets = text_bytes(table["text"])
-        grams, tokens, self.bounds = [], [], [np.zeros(1, np.int64)]
-        for _, part, bounds in slices(lower_ascii(data), self.offsets):
-            words = Words(part, bounds)
-            tokens.append(words.hashes)
-            self.bounds.append(np.diff(words.bounds))
-        for _, part, bounds in slices(data, self.offsets):
-            grams.append(byte_strings(part, bounds, depth))
-        self.bounds = np.cumsum(np.concatenate(self.bounds))
-        grams = np.concatenate([np.zeros(0, np.int64), *grams])
-        tokens = np.concatenate([np.zeros(0, np.uint64), *tokens]).view(np.int64)
         learn = table["learn"].to_numpy()
-        self.kinds = [self._distinct(v, np.repeat(learn, np.diff(b)), buckets) for v, b in ((grams, self.offsets), (tokens, self.bounds))]
-
-    @staticmethod
-    def _distinct(values: np.ndarray, learn: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
-        """Distinct values by bucket, their buckets and training counts, and the number of each occurrence."""
-        distinct, number = np.unique(values, return_inverse=True)
+        found = [], []
+        for first, part, bounds in slices(data, self.offsets):
+            words = Words(lower_ascii(part), bounds)
+            for kind, values, ends in (0, byte_strings(part, bounds, depth), bounds), (1, words.hashes.view(np.int64), words.bounds):
+                sizes = np.diff(ends)
+                distinct, number = np.unique(values, return_inverse=True)
+                counts = np.bincount(number, np.repeat(learn[first:first + len(sizes)], sizes), len(distinct))
+                found[kind].append((distinct, counts, number.astype(np.int32), sizes))
+        self.kinds, self.places = [], []
+        for parts in found:
+            self._merge(parts, buckets)
+
+    def _merge(self, parts: list[tuple[np.ndarray, ...]], buckets: int) -> None:
+        distinct, number = np.unique(np.concatenate([np.zeros(0, np.int64), *(p[0] for p in parts)]), return_inverse=True)
+        counts = np.bincount(number, np.concatenate([np.zeros(0), *(p[1] for p in parts)]), len(distinct)).astype(np.int64)
         bucket = (mix(distinct.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(order), np.int64)
+        place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        number = place[number]
-        return distinct[order], bucket[order], np.bincount(number, learn, len(distinct)).astype(np.int64), number
+        self.kinds.append((distinct[order], bucket[order], counts[order]))
+        ends = np.cumsum([len(p[0]) for p in parts])
+        self.places.append([(place[number[end - len(p[0]):end]][p[2]], p[3]) for p, end in zip(parts, ends, strict=True)])
+
+    def sizes(self, kind: int) -> np.ndarray:
+        """How many strings or words each text has."""
+        return np.concatenate([np.zeros(0, np.int64), *(sizes for _, sizes in self.places[kind])])
+
+    def sums(self, kind: int, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of ``values``, one per distinct string or word, over all that it has."""
+        return np.concatenate([np.zeros(0), *(np.bincount(np.repeat(np.arange(len(sizes)), sizes), values[number], len(sizes))
+                                              for number, sizes in self.places[kind])])
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -202,7 +216,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def ask(group: tuple, table: pa.Table) -> pa.Table:
         out = []
-        for kind, (values, bucket, counts, _) in enumerate(Content(table, depth, buckets).kinds):
+        for kind, (values, bucket, counts) in enumerate(Content(table, depth, buckets).kinds):
             firsts = group_firsts(bucket)
             for a, b in zip(firsts, np.append(firsts, len(bucket))[1:], strict=True):
                 out.append((kind, int(bucket[a]), group[0].as_py(), packed(values[a:b]), packed(counts[a:b].astype(np.int32))))
@@ -257,21 +271,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def score(group: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         content = Content(table, depth, buckets)
         values = []
-        for kind, (distinct, bucket, _, number) in enumerate(content.kinds):
+        for kind, (distinct, bucket, _) in enumerate(content.kinds):
             value = np.zeros(len(distinct))
             own = answers.filter(pa.array(answers["kind"].to_numpy() == kind, pa.bool_()))
             for b, blob in zip(own["bucket"].to_pylist(), own["values"].to_pylist(), strict=True):
                 at = np.searchsorted(bucket, b)
                 found = np.frombuffer(blob, ANSWERS[kind])
                 value[at:at + len(found)] = found
-            values.append(value[number])
-        by_text = lambda x, bounds: np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), x, len(bounds) - 1).astype(np.float64)
-        count = values[1]
-        base = by_text(np.log10((count + 1) / (n + v + 1)), content.bounds) + np.log10((ends + 1) / (n + v + 1))
-        tokens = np.diff(content.bounds) + 1
+            values.append(value)
+        strings, count = values
+        base = content.sums(1, np.log10((count + 1) / (n + v + 1))) + np.log10((ends + 1) / (n + v + 1))
+        tokens = content.sizes(1) + 1
         return pa.table({"row": table["row"], "n_bytes": np.diff(content.offsets), "n_tokens": tokens,
-                         "n_known": by_text(count > 0, content.bounds).astype(np.int64) + bool(ends), "train_tokens": np.full(len(tokens), n),
-                         "base_score": base, "score": by_text(values[0], content.offsets)})
+                         "n_known": content.sums(1, count > 0).astype(np.int64) + bool(ends), "train_tokens": np.full(len(tokens), n),
+                         "base_score": base, "score": content.sums(0, strings)})
 
     answers = found.union(words.select("kind", "bucket", "shard", "values")).repartition(parallel, "shard").groupBy("shard")
     schema = StructType([rows.schema["row"], *StructType.fromDDL(", ".join(f"{k} {t}" for k, t in RESULTS.items()))])
