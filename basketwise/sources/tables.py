@@ -32,8 +32,8 @@ def parse_day(col: Column | str) -> Column:
     return F.when(bad, F.raise_error(F.concat(F.lit("unparsable purchase day: "), c))).otherwise(parsed)
 
 
-def typed_purchases(raw: DataFrame) -> DataFrame:
-    """Apply the purchase typing rules to a frame with the raw purchase columns."""
+def typed_purchases(raw: DataFrame, *more: Column) -> DataFrame:
+    """Apply the purchase typing rules to a frame with the raw purchase columns; ``more`` columns follow."""
     return raw.select(
         parse_day("t_dat").alias("t_dat"),
         F.col("customer_id"),
@@ -41,6 +41,7 @@ def typed_purchases(raw: DataFrame) -> DataFrame:
         F.when(F.isnan("price"), F.lit(None).cast("double")).otherwise(F.col("price")).alias("price"),
         F.col("sales_channel_id"),
         F.col("loaded_at"),
+        *more,
     )
 
 

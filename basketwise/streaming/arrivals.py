@@ -10,6 +10,7 @@ checkpoint which files were taken, so a restarted query neither skips nor repeat
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketwise.sources import schemas
 from basketwise.sources.tables import typed_purchases
@@ -18,7 +19,7 @@ FILES_PER_BATCH = 1000
 
 
 def purchase_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Typed purchase rows of a landing folder, as a streaming DataFrame."""
+    """Typed purchase rows of a landing folder with their ``source_file``, as a streaming DataFrame."""
     raw = (
         spark.readStream.schema(schemas.PURCHASES)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -26,4 +27,4 @@ def purchase_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: in
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
-    return typed_purchases(raw)
+    return typed_purchases(raw, F.col("_metadata.file_path").alias("source_file"))

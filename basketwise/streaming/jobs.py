@@ -35,7 +35,7 @@ from basketwise import DEFAULT_AS_OF
 from basketwise.functions.columns import month_start, not_after
 from basketwise.operators.purchases import DAY_KEYS, valid_purchases
 from basketwise.operators.ratings import ScoreFence, rate, score_fence
-from basketwise.streaming.sink import customer_bucket, table_exists, upsert
+from basketwise.streaming.sink import customer_bucket, upsert
 
 PAIR_KEYS = ["customer_id", "article_id"]
 WEEK_KEYS = ["week_start", "sales_channel_id", "customer_id"]
@@ -204,52 +204,37 @@ def read_weekly_sales(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- ratings merged load by load ----------------------------------------------------------
 
 def merge_rating_loads(batch: DataFrame, store: str, as_of: str = DEFAULT_AS_OF) -> None:
-    """Merge purchase loads into the stored ratings of ``store``.
-
-    The store holds three tables, all partitioned by customer bucket except the fence:
-    ``day_groups`` (customer, article, day, rows, priced rows, last applied load),
-    ``raw_scores`` (customer, article, raw score) and a one-row ``fence``. A load's rows
-    count for a day group only if the load is newer than the group's last applied load, so
-    loads must be merged in ``loaded_at`` order and merging one twice changes nothing. Raw
-    scores of the touched buckets are recomputed from their day groups (every day of a
-    pair lies in the pair's bucket), so a merge interrupted between the two writes is
+    """Merge purchase rows, with the ``source_file`` that each came from, into the ratings of ``store``.
+
+    The store holds ``day_groups`` (customer, article, day, source file, rows, priced rows) and
+    ``raw_scores`` (customer, article, raw score), both partitioned by customer bucket, and a
+    one-row ``fence``. Day groups are only ever added. Groups of the same source file are one
+    group, so merging a file again changes nothing, while a load may arrive in any number
+    of files, in any order and over several merges. A file must be merged as a whole, as file
+    streams do. Raw scores of the touched buckets are recomputed from their day groups (every
+    day of a pair lies in the pair's bucket), so a merge that was interrupted anywhere is
     repaired by running it again. The fence is recomputed from all raw scores, and ratings
     are rated on read with it, so a moved cap or range is reflected in every pair without
     rewriting the table.
     """
     spark = batch.sparkSession
     days_path, raw_path, fence_path = f"{store}/day_groups", f"{store}/raw_scores", f"{store}/fence"
-    loads = (
+    added = (
         valid_purchases(batch).where(not_after("t_dat", as_of))
-        .groupBy(*DAY_KEYS, "loaded_at")
+        .groupBy(*DAY_KEYS, "source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.count("price").alias("priced"))
         .withColumn("bucket", customer_bucket())
         .checkpoint(eager=True)
     )
-    buckets = [r[0] for r in loads.select("bucket").distinct().collect()]
+    buckets = [r[0] for r in added.select("bucket").distinct().collect()]
     if not buckets:
         return
-    if table_exists(spark, days_path):
-        old = spark.read.parquet(days_path).where(F.col("bucket").isin(buckets))
-    else:
-        old = spark.createDataFrame([], "customer_id string, article_id bigint, t_dat date, rows bigint, "
-                                        "priced bigint, last_load timestamp_ntz, bucket int")
-    fresh = (
-        loads.join(old.select(*DAY_KEYS, "last_load"), DAY_KEYS, "left")
-        .where(F.col("last_load").isNull() | (F.col("loaded_at") > F.col("last_load")))
-        .groupBy(*DAY_KEYS, "bucket")
-        .agg(F.sum("rows").alias("rows"), F.sum("priced").alias("priced"), F.max("loaded_at").alias("load"))
-    )
+    added.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(days_path)
     merged = (
-        old.join(fresh, DAY_KEYS + ["bucket"], "full_outer")
-        .select(*DAY_KEYS,
-                (F.coalesce(old["rows"], F.lit(0)) + F.coalesce(fresh["rows"], F.lit(0))).alias("rows"),
-                (F.coalesce(old["priced"], F.lit(0)) + F.coalesce(fresh["priced"], F.lit(0))).alias("priced"),
-                F.greatest(old["last_load"], fresh["load"]).alias("last_load"),
-                "bucket")
-        .checkpoint(eager=True)
+        spark.read.parquet(days_path).where(F.col("bucket").isin(buckets))
+        .groupBy(*DAY_KEYS, "bucket", "source_file").agg(F.max("rows").alias("rows"), F.max("priced").alias("priced"))
+        .groupBy(*DAY_KEYS, "bucket").agg(F.sum("rows").alias("rows"), F.sum("priced").alias("priced"))
     )
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(days_path)
     age = F.datediff(F.lit(as_of).cast("date"), F.col("t_dat")) + 1
     raw = merged.groupBy(*PAIR_KEYS, "bucket").agg(F.sum(F.col("rows") * F.col("priced") / age).alias("raw_score"))
     raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(raw_path)

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from basketwise.operators.purchases import daily_purchase_stats, recent_articles
 from basketwise.operators.ratings import decayed_scores, interaction_ratings
 from basketwise.sources import schemas
@@ -56,6 +60,10 @@ def _batch(spark, frames):
                                                  schema=schemas.PURCHASES))
 
 
+def _from_files(spark, files: dict[str, pd.DataFrame]):
+    return reduce(DataFrame.union, [_batch(spark, [pdf]).withColumn("source_file", F.lit(name)) for name, pdf in files.items()])
+
+
 def test_streams_survive_a_restart_and_equal_the_batch_result(spark, tmp_path):
     loads = _loads()
     landing, out = str(tmp_path / "landing"), str(tmp_path)
@@ -84,11 +92,22 @@ def test_streams_survive_a_restart_and_equal_the_batch_result(spark, tmp_path):
 def test_merging_a_load_twice_changes_nothing(spark, tmp_path):
     store = str(tmp_path / "store")
     loads = _loads()
-    for pdf in loads:
-        jobs.merge_rating_loads(_batch(spark, [pdf]), store)
+    files = {f"load-{i}": pdf for i, pdf in enumerate(loads)}
+    for name, pdf in files.items():
+        jobs.merge_rating_loads(_from_files(spark, {name: pdf}), store)
     once = jobs.read_ratings(spark, store).toPandas()
-    jobs.merge_rating_loads(_batch(spark, [loads[1]]), store)
-    jobs.merge_rating_loads(_batch(spark, loads[2:]), store)
+    jobs.merge_rating_loads(_from_files(spark, {"load-1": loads[1]}), store)
+    jobs.merge_rating_loads(_from_files(spark, {"load-2": loads[2], "load-3": loads[3]}), store)
     assert_same_rows(jobs.read_ratings(spark, store).toPandas(), once)
     ratings, _ = interaction_ratings(_batch(spark, loads))
     assert_same_rows(once, ratings.toPandas())
+
+
+def test_a_load_over_several_files_and_merges_counts_in_full(spark, tmp_path):
+    store, loads = str(tmp_path / "store"), _loads()
+    # The first two rows of this load are equal units of one purchase, in different files.
+    parts = {"late": loads[3], "first-a": loads[0][:1], "first-b": loads[0][1:], "second": loads[1], "third": loads[2]}
+    for name, pdf in parts.items():
+        jobs.merge_rating_loads(_from_files(spark, {name: pdf}), store)
+    ratings, _ = interaction_ratings(_batch(spark, loads))
+    assert_same_rows(jobs.read_ratings(spark, store).toPandas(), ratings.toPandas())
