@@ -50,31 +50,23 @@ def profile_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-SMALL_DISTINCT = 10_000
+def approx_distinct_counts(tables: dict[str, DataFrame], precision: int = 15) -> DataFrame:
+    """Estimated distinct non-null values of every column, in one pass per table.
 
-
-def approx_distinct_counts(tables: dict[str, DataFrame], rsd: float = 0.01,
-                           small: int = SMALL_DISTINCT) -> DataFrame:
-    """Distinct non-null values of every column: HyperLogLog++ estimates, exact where few.
-
-    One HyperLogLog++ pass per table estimates every column. A sketch can merge two of a
-    handful of values into one register (three distinct values estimated as two), which is
-    a large relative error, so columns estimated below ``small`` values are then counted
-    exactly in a second pass; their map-side partial aggregates hold at most that many
-    values each, so the exact pass stays cheap.
+    Each column has a HyperLogLog sketch of 2**``precision`` buckets (a standard error of about
+    0.5%), which counts few values exactly. Types that the sketch does not take are
+    compared as text.
     """
     out = None
     for name, df in tables.items():
-        cols = df.columns
-        estimates = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_d{i}")
-                             for i, c in enumerate(cols)]).first()
-        counts = {c: int(estimates[f"_d{i}"]) for i, c in enumerate(cols)}
-        few = [c for c in cols if counts[c] < small]
-        if few:
-            exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"_e{i}") for i, c in enumerate(few)]).first()
-            counts.update({c: int(exact[f"_e{i}"]) for i, c in enumerate(few)})
-        p = df.sparkSession.createDataFrame([(name, c, counts[c]) for c in cols],
-                                            "table_name string, column_name string, n_distinct bigint")
+        sketches = []
+        for field in df.schema.fields:
+            value = F.col(f"`{field.name}`")
+            if field.dataType.simpleString() not in ("int", "bigint", "string", "binary"):
+                value = value.cast("string")
+            estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)), F.lit(0))
+            sketches.append(F.struct(F.lit(field.name).alias("column_name"), estimate.cast("bigint").alias("n_distinct")))
+        p = df.agg(F.array(*sketches).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
         out = p if out is None else out.unionByName(p)
     return out
 

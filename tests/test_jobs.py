@@ -89,8 +89,7 @@ def test_approximate_neighbours_keep_recall(spark, mid_root):
 
 
 def test_approximate_distinct_counts_stay_within_five_percent(spark, mid_root):
-    # at this scale three club statuses hash into two sketch registers; the exact
-    # second pass for few-valued columns must still report three
+    # a coarse sketch would merge two of the three club statuses; few values must be exact
     exact = {(r["table_name"], r["column_name"]): r["n_distinct"] for r in queries.profile_raw_tables(spark, mid_root).collect()}
     approx = {(r["table_name"], r["column_name"]): r["n_distinct"] for r in queries.approx_distinct_counts(spark, mid_root).collect()}
     assert exact.keys() == approx.keys()
