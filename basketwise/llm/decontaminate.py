@@ -1,7 +1,8 @@
 """Find documents that contain benchmark items, reworded ones included.
 
 Benchmark items are cut into passages and described by TF-IDF over hashed words, with
-document frequencies counted over the whole corpus. A randomised singular value
+document frequencies counted over the whole corpus and over the benchmark. A word is as rare
+as the rarer of the two says, so an item that many documents contain keeps its words. A randomised singular value
 decomposition of the passages gives a small latent space, into which every window of every
 document is projected. Windows with a high cosine to a passage are compared with the whole
 item: the longest common subsequence of their content words, and the words of the item's
@@ -26,7 +27,8 @@ RANK, EXTRA = 128, 16
 BLOCK = 16  # words; a window has two blocks
 CANDIDATE = 0.6  # cosine in the latent space
 SHARED = 2  # content words of the benchmark that a window must have to be projected
-COMMON = 0.2  # words in more than this share of documents are no content words
+COMMON = 0.2  # words in more than this share of both documents and items are no content words
+OWN = 0.25  # share of content words that every item has at least; otherwise all its words are content words
 SURE, LIKELY, ANSWER = 0.75, 0.6, 0.5
 ITEM_BYTES = 16 << 20
 
@@ -73,6 +75,28 @@ def document_frequencies(docs: DataFrame, text_col: str) -> tuple[np.ndarray, in
     return out[:-1], int(out[-1])
 
 
+def words_of_bare_items(items: DataFrame, common: np.ndarray) -> np.ndarray:
+    """Features of the items that have hardly any word outside ``common``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(FEATURES, bool)
+        for batch in batches:
+            for _, part, bounds in slices(*text_bytes(batch["text"])):
+                words = Words(plain(part), bounds)
+                sizes, feature = np.diff(words.bounds), features(words.hashes)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                bare = np.bincount(row, ~common[feature], len(sizes)) < OWN * sizes
+                found[feature[bare[row]]] = True
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(found))], ["feature"])
+
+    return items.select("text").mapInArrow(find, "feature bigint").distinct().toPandas()["feature"].to_numpy(np.int64)
+
+
+def rarity(counts: np.ndarray, n: int) -> np.ndarray:
+    """From 1 for what one of n texts has to about 0 for what all have."""
+    return 1 - np.log(np.maximum(counts, 1)) / np.log(max(n, 1) + 1)
+
+
 def _passages(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Unit TF-IDF rows of all passages as (row, word number, value) triples, and the text of each row."""
     words = Words(plain(data), offsets)
@@ -120,7 +144,8 @@ def latent_space(items: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> n
         product = np.zeros_like(base)
         product[found["feature"]] = found.drop(columns="feature").to_numpy()
         left, values, _ = np.linalg.svd(product, full_matrices=False)
-        base = left * (values > 1e-9 * max(values.max(initial=0), 1e-300))
+        base = np.zeros_like(base)  # a small vocabulary has fewer directions
+        base[:, :len(values)] = left * (values > 1e-9 * max(values.max(initial=0), 1e-300))
     return base[:, :RANK]
 
 
@@ -229,11 +254,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     if not total:
         return spark.createDataFrame([], schema)
     df, n = document_frequencies(docs, text_col)
-    common = df > COMMON * max(n, 20)
-    content = np.flatnonzero((document_frequencies(items, "text")[0] > 0) & ~common)
+    in_items, n_items = document_frequencies(items.select("text").distinct(), "text")
+    common = (df > COMMON * max(n, 20)) & (in_items > COMMON * max(n_items, 20))
+    own = words_of_bare_items(items, common)
+    common[own] = False
+    idf = np.maximum(rarity(df, n), rarity(in_items, n_items)) + 1e-3
+    idf[own] = 1
+    content = np.flatnonzero((in_items > 0) & ~common)
     index = np.full(FEATURES, -1)
     index[content] = np.arange(len(content))
-    vocabulary = Vocabulary(index, np.log((n + 1) / (df[content] + 1)) + 1e-3, common)
+    vocabulary = Vocabulary(index, idf[content], common)
     space = latent_space(items, vocabulary)
     blocks = -(-total * 2 // ITEM_BYTES)
     found = []

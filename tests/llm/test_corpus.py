@@ -90,6 +90,26 @@ def test_leaks_verbatim_and_reworded(spark):
     assert benchmark_leaks(frame.limit(0), bench).collect() == []
 
 
+@pytest.mark.parametrize("n_items", [1, 60])
+def test_leaks_of_an_item_that_half_of_all_documents_contain(spark, n_items):
+    r = random.Random(6)
+    items = [" ".join(words(r, 18)) for _ in range(n_items)]
+    docs = [" ".join(words(r, 100) + (items[0].split() if i % 2 else []) + words(r, 50)) for i in range(100)]
+    frame = spark.createDataFrame(enumerate(docs), "doc_id long, text string")
+    found = benchmark_leaks(frame, spark.createDataFrame(enumerate(items), "item_id long, text string")).collect()
+    assert {(x.id, x.item_id) for x in found} == {(i, 0) for i in range(1, 100, 2)}
+
+
+def test_leaks_of_items_made_of_words_that_all_texts_have(spark):
+    r = random.Random(7)
+    usual = [f"u{i}" for i in range(12)]
+    items = [" ".join(usual)] + [" ".join(r.sample(usual, 12) + words(r, 20)) for _ in range(40)]
+    docs = [" ".join(words(r, 40) + (usual if i < 50 else usual[::-1]) + words(r, 40)) for i in range(100)]
+    frame = spark.createDataFrame(enumerate(docs), "doc_id long, text string")
+    found = benchmark_leaks(frame, spark.createDataFrame(enumerate(items), "item_id long, text string")).collect()
+    assert {(x.id, x.item_id) for x in found} == {(i, 0) for i in range(50)}
+
+
 def test_common_subsequence():
     r = random.Random(2)
     for _ in range(50):
