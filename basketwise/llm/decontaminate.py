@@ -6,7 +6,7 @@ as the rarer of the two says, so an item that many documents contain keeps its w
 decomposition of the passages gives a small latent space, into which every window of every
 document is projected. Windows with a high cosine to a passage are compared with the whole
 item: the longest common subsequence of their content words, and the words of the item's
-answer (its last sentence), decide.
+answer (its last sentence), decide. Items of a few words are looked up by their exact words.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from basketwise.llm.arrays import Words, lower_ascii, slices, text_bytes
 from basketwise.llm.columns import col
+from basketwise.llm.repeats import word_grams
 
 FEATURES = 1 << 17
 RANK, EXTRA = 128, 16
@@ -29,6 +30,7 @@ CANDIDATE = 0.6  # cosine in the latent space
 SHARED = 2  # content words of the benchmark that a window must have to be projected
 COMMON = 0.2  # words in more than this share of both documents and items are no content words
 OWN = 0.25  # share of content words that every item has at least; otherwise all its words are content words
+SHORT = 8  # items of fewer words have to match word by word
 SURE, LIKELY, ANSWER = 0.75, 0.6, 0.5
 ITEM_BYTES = 16 << 20
 
@@ -172,6 +174,7 @@ class Items:
     sizes: np.ndarray
     latent: np.ndarray
     owner: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes of whole items, and item numbers
 
 
 def prepare(ids: list[int], texts: list[str], vocabulary: Vocabulary, space: np.ndarray) -> Items:
@@ -190,12 +193,34 @@ def prepare(ids: list[int], texts: list[str], vocabulary: Vocabulary, space: np.
         answer = Words(plain(raw), ends).hashes
         answers.append(set(answer[~common[features(answer)]].tolist()))
     known = [np.unique(np.array(c, np.uint64)) for c in content]
-    return Items(np.array(ids), content, known, answers, np.diff(words.bounds), latent.astype(np.float32), owner)
-
-
-def _matches(data: np.ndarray, offsets: np.ndarray, items: Items, vocabulary: Vocabulary, weighted: np.ndarray) -> list[tuple[int, int, float]]:
-    """(text row, item number, coverage) of the items found in each text."""
-    words, common = Words(plain(data), offsets), vocabulary.common
+    sizes, short = np.diff(words.bounds), {}
+    for n in range(1, SHORT):
+        item = np.flatnonzero(sizes == n)
+        if len(item):
+            whole = word_grams(words.hashes, n)[words.bounds[item]]
+            order = np.argsort(whole)
+            short[n] = whole[order], item[order]
+    return Items(np.array(ids), content, known, answers, sizes, latent.astype(np.float32), owner, short)
+
+
+def _short_matches(words: Words, items: Items) -> list[tuple[int, int, float]]:
+    """(text row, item number, 1) of the short items whose words stand in a text, one after the other."""
+    out: set[tuple[int, int]] = set()
+    for n, (whole, item) in items.short.items():
+        grams = word_grams(words.hashes, n)
+        at = np.flatnonzero(whole[np.minimum(np.searchsorted(whole, grams), len(whole) - 1)] == grams)
+        text = np.searchsorted(words.bounds, at, side="right") - 1
+        inside = at + n <= words.bounds[text + 1]
+        at, text = at[inside], text[inside]
+        first, last = np.searchsorted(whole, grams[at]), np.searchsorted(whole, grams[at], side="right")
+        found = np.unique(np.stack([text, first, last]), axis=1)
+        out.update((t, i) for t, a, b in found.T.tolist() for i in item[a:b].tolist())
+    return [(t, i, 1.0) for t, i in sorted(out)]
+
+
+def _matches(words: Words, items: Items, vocabulary: Vocabulary, weighted: np.ndarray) -> list[tuple[int, int, float]]:
+    """(text row, item number, coverage) of the items of ``SHORT`` words and more found in each text."""
+    common = vocabulary.common
     number = vocabulary.index[features(words.hashes)]
     known = np.flatnonzero(number >= 0)
     blocks = -(-np.diff(words.bounds) // BLOCK)
@@ -216,7 +241,7 @@ def _matches(data: np.ndarray, offsets: np.ndarray, items: Items, vocabulary: Vo
     pair = np.unique(window * len(items.sizes) + items.owner[passage])
     window, item = pair // len(items.sizes), pair % len(items.sizes)
     size = items.sizes[item]
-    window, item, size = window[size >= 8], item[size >= 8], size[size >= 8]
+    window, item, size = window[size >= SHORT], item[size >= SHORT], size[size >= SHORT]
     lo = np.maximum(begin[window] - size, words.bounds[text[window]])
     hi = np.minimum(begin[window] + 2 * BLOCK + size, words.bounds[text[window] + 1])
     meaning = np.flatnonzero(~common[features(words.hashes)])
@@ -244,7 +269,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     ``coverage`` is the share of the item's content words found in order around the best
     window. At ``SURE`` or more the item counts as contained, at ``LIKELY`` or more only if
     the passage also has half the content words of its last sentence. Items of fewer than
-    eight words, null texts and empty tables match nothing. Items are compared in blocks of at
+    eight words count where a text has exactly these words in a row, apart from case and
+    punctuation. Null texts, items without words and empty tables match nothing. Items are compared in blocks of at
     most ``ITEM_BYTES``, so a large benchmark means more passes, not larger tasks.
     """
     spark = docs.sparkSession
@@ -277,7 +303,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             for batch in batches:
                 rows = []
                 for first, part, bounds in slices(*text_bytes(batch["text"])):
-                    rows += [(first + t, i, c) for t, i, c in _matches(part, bounds, items, vocabulary, weighted)]
+                    words = Words(plain(part), bounds)
+                    rows += [(first + t, i, c) for t, i, c in _matches(words, items, vocabulary, weighted) + _short_matches(words, items)]
                 at = np.array([r[0] for r in rows], np.int64)
                 yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(at)), pa.array(items.ids[np.array([r[1] for r in rows], np.int64)], pa.int64()),
                                                   pa.array([r[2] for r in rows], pa.float64())], ["id", "item_id", "coverage"])

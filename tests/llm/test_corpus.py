@@ -110,6 +110,13 @@ def test_leaks_of_items_made_of_words_that_all_texts_have(spark):
     assert {(x.id, x.item_id) for x in found} == {(i, 0) for i in range(50)}
 
 
+def test_leaks_of_short_items_word_by_word(spark):
+    docs = [(1, "He asked: Who wrote Emma? Nobody knew."), (2, "who wrote"), (3, "emma who wrote it"), (4, "Emma"), (5, "who wrote emma")]
+    items = [(1, "Who wrote Emma?"), (2, "who wrote emma"), (3, "Emma."), (4, "?!"), (5, "knew who")]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((x.id, x.item_id) for x in found) == [(1, 1), (1, 2), (1, 3), (3, 3), (4, 3), (5, 1), (5, 2), (5, 3)]
+
+
 def test_common_subsequence():
     r = random.Random(2)
     for _ in range(50):
