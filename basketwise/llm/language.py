@@ -91,14 +91,30 @@ def count_phrases(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray,
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, sample_bytes: int) -> dict[str, bytes]:
-    """At most ``sample_bytes`` bytes of labelled text per language, from texts in hash order."""
+    """``sample_bytes`` bytes of labelled text per language, or less if it has less, from distinct texts in hash order.
+
+    Of each text the first ``sample_bytes // 16`` characters count.
+    Texts are counted by ``step`` first, the logarithm of their hash. That tells how far in the order
+    the sample goes, so only its texts are collected, however many short texts or copies there are.
+    """
     text = F.substring(col(text_col), 1, sample_bytes // 16)
-    known = docs.where(col(lang_col).isNotNull() & (F.length(col(text_col)) > 0))
-    order = Window.partitionBy("lang").orderBy("h", "text")
-    rows = (known.select(col(lang_col).cast("string").alias("lang"), text.alias("text"), F.xxhash64(col(text_col)).alias("h"))
-            .withColumn("n", F.row_number().over(order)).where("n <= 64").groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("n", "text"))).alias("texts"))
-            .collect())
-    return {r.lang: "\n".join(t.text for t in r.texts).encode()[:sample_bytes] for r in sorted(rows, key=lambda r: r.lang)}
+    known = docs.where(col(lang_col).isNotNull() & (F.length(col(text_col)) > 0)).select(col(lang_col).cast("string").alias("lang"), text.alias("text"))
+    known = known.withColumn("h", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    step = F.floor(F.log2(F.col("h") + F.lit(1.0)) * 64)
+    sizes = known.select("lang", "h", (F.octet_length("text") + 1).alias("size")).groupBy("lang", "h").agg(F.min("size").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("step")) - F.col("size")
+    reach = (sizes.groupBy("lang", step.alias("step")).agg(F.sum("size").alias("size")).withColumn("before", before)
+             .where(F.col("before") <= sample_bytes).groupBy("lang").agg(F.max("step").alias("last")))
+    rows = known.join(F.broadcast(reach), "lang").where(step <= F.col("last")).groupBy("lang", "h").agg(F.min("text").alias("text")).collect()
+    texts: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (r.lang, r.h)):
+        texts.setdefault(r.lang, []).append(r.text)
+    return {lang: "\n".join(t).encode()[:sample_bytes] for lang, t in texts.items()}
+
+
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -132,8 +148,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(lang, pa.string()), pa.array(np.where(known, score, 0.0))],
                                              ["row", "text", "lang_pred", "score"])
 
-    letter: Column = F.coalesce(col(text_col).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(row_of(docs, [text_col, "lang_pred", "score"]).alias("row"), col(text_col).alias("text"), letter.alias("letters"))
+    rows = docs.select(row_of(docs, [text_col, "lang_pred", "score"]).alias("row"), col(text_col).alias("text"), has_letter(col(text_col)).alias("letters"))
     schema = StructType([rows.schema["row"], rows.schema["text"], *StructType.fromDDL("lang_pred string, score double")])
     out = rows.mapInArrow(predict, schema)
     return out.select("row.*", F.col("text").alias(text_col), "lang_pred", "score")

@@ -11,7 +11,7 @@ import corpus_pipeline
 from basketwise.llm import queries
 from basketwise.llm.decontaminate import benchmark_leaks, common_subsequence
 from basketwise.llm.graph import components
-from basketwise.llm.language import count_phrases, identify_language, suffix_automaton
+from basketwise.llm.language import count_phrases, identify_language, labelled_sample, suffix_automaton
 from basketwise.llm.mixing import mix_sources
 from basketwise.llm.near_dedup import keep_one, near_duplicates
 
@@ -159,6 +159,15 @@ def test_language_of_odd_texts(spark):
     assert identify_language(frame.limit(0), learn).collect() == []
 
 
+def test_language_sample_goes_on_after_copies_and_short_texts(spark):
+    texts = [f"text {i}" for i in range(500)]
+    rows = [(t, "a") for t in texts] + [(t, "b") for t in texts[:40] for _ in range(100)]
+    sample = labelled_sample(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 3000)
+    assert sorted(sample["b"].decode().split("\n")) == sorted(texts[:40])
+    known = sample["a"].decode().split("\n")
+    assert len(sample["a"]) == 3000 and len(set(known)) == len(known) and set(known[:-1]) <= set(texts)
+
+
 def test_mix_comes_near_its_targets(spark, mid_root):
     rows = queries.mixed_sources(spark, mid_root).collect()
     total = sum(r["size"] for r in rows)
