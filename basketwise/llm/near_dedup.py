@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-The shingles of a text (five consecutive words) carry weights that grow with the logarithm
-of their count. Every shingle fires a Poisson process at the rate of its weight; each event
-falls on a random register of the signature, which keeps the shingle of its first event.
-Two texts agree in a register with the probability Jaccard similarity of their shingles.
+Every distinct shingle of a text (five consecutive words) fires a Poisson process; each event
+falls on a random register of the signature, which keeps the shingle of its first event. All
+shingles fire at the same rate, however often the text repeats them, because links compare sets.
+So two texts agree in a register with the probability Jaccard similarity of these sets.
 A shingle stops firing once its next event is later than everything in the signature.
 
 Texts that agree in a whole band of registers are candidates. Equal texts are joined
@@ -37,8 +37,8 @@ COUNTERS = 1 << 18
 CENTRAL = 6
 
 
-def shingle_sets(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts: text row, hash and count; a shorter text is one shingle."""
+def shingle_sets(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of all texts: text row and hash; a shorter text is one shingle."""
     grams = np.append(word_grams(words, SHINGLE), np.zeros(min(SHINGLE - 1, len(words)), np.uint64))[:len(words)]
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     inside = np.arange(len(words)) + SHINGLE <= bounds[rows + 1]
@@ -51,12 +51,11 @@ def shingle_sets(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     rows, grams = rows[order], grams[order]
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]) | (grams[1:] != grams[:-1])
-    firsts = np.flatnonzero(new)
-    return rows[firsts], grams[firsts], np.diff(np.append(firsts, len(rows)))
+    return rows[new], grams[new]
 
 
-def signatures(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, n: int, registers: int) -> np.ndarray:
-    """ProbMinHash signature (n x registers) of n weighted sets given as parallel arrays.
+def signatures(rows: np.ndarray, items: np.ndarray, n: int, registers: int) -> np.ndarray:
+    """ProbMinHash signature (n x registers) of n sets given as parallel arrays.
 
     A register holds the arrival time in its upper and the item in its lower 32 bits.
     """
@@ -66,7 +65,7 @@ def signatures(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, n: int,
     while len(live):
         draw = (draw + ODD) % (1 << 64)
         h = mix(items[live] + np.uint64(draw))
-        time[live] -= np.log(((h >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)) / weights[live]
+        time[live] -= np.log(((h >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52))
         register = rows[live] * registers + (mix(h) % np.uint64(registers)).astype(np.int64)
         # Times are positive, so their bits order as they do.
         event = time[live].astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
@@ -83,8 +82,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part, bounds in slices(data, offsets):
             words = Words(part, bounds)
             n = len(bounds) - 1
-            rows, items, counts = shingle_sets(words.hashes, words.bounds)
-            items32 = signatures(rows, items, 1 + np.log(counts), n, BANDS * ROWS).astype(np.uint32).astype(np.uint64)
+            rows, items = shingle_sets(words.hashes, words.bounds)
+            items32 = signatures(rows, items, n, BANDS * ROWS).astype(np.uint32).astype(np.uint64)
             bands = np.zeros((n, BANDS), np.uint64)
             for r in range(ROWS):
                 bands = mix((bands ^ items32[:, r::ROWS]) * np.uint64(0x9FB21C651E98DF25) + np.arange(BANDS, dtype=np.uint64))
@@ -129,7 +128,7 @@ def shingles_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
             out: list[bytes] = []
             for _, part, bounds in slices(*text_bytes(batch["text"])):
                 words = Words(part, bounds)
-                rows, items, _ = shingle_sets(words.hashes, words.bounds)
+                rows, items = shingle_sets(words.hashes, words.bounds)
                 edges = np.searchsorted(rows, np.arange(len(bounds)))
                 out += [items[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.binary())], ["id", "shingles"])

@@ -60,6 +60,16 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert got == {i: root(i) for i in sets}
 
 
+def test_near_duplicates_with_a_line_repeated_100_times(spark):
+    r = random.Random(9)
+    rows = []
+    for i in range(60):
+        line, rest = words(r, 20, 10**6), words(r, 80, 10**6)
+        rows += [(2 * i, " ".join(line + rest)), (2 * i + 1, " ".join(line * 100 + rest))]
+    got = {x.id: x.class_id for x in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i // 2 * 2 for i in range(120)}
+
+
 def test_keep_one_keeps_rows_and_columns(spark):
     rows = [(1, "a b c d e f", "s", 1, 2), (2, "a b c d e f", "s", 1, 2), (None, "a b c d e f", "s", 1, 2), (3, None, None, None, None)]
     out = keep_one(spark.createDataFrame(rows, DOCS))
