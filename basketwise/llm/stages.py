@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.llm.decontaminate import benchmark_leaks
-from basketwise.llm.language import UNKNOWN, identify_language
+from basketwise.llm.language import UNKNOWN, has_letter, identify_language
 from basketwise.llm.mixing import mix_sources
 from basketwise.llm.near_dedup import keep_one
 from basketwise.llm.suffix_dedup import suffix_dedup
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a known language, and set ``lang`` where it is null."""
-    found = identify_language(docs, docs).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without any letter, and set ``lang`` where it is null.
+
+    If no document has a language to learn from, ``lang`` stays null.
+    """
+    found = identify_language(docs.where(has_letter(F.col("text"))), docs)
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

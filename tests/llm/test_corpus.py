@@ -14,6 +14,7 @@ from basketwise.llm.graph import components
 from basketwise.llm.language import count_phrases, identify_language, labelled_sample, suffix_automaton
 from basketwise.llm.mixing import mix_sources
 from basketwise.llm.near_dedup import keep_one, near_duplicates
+from basketwise.llm.stages import known_languages
 
 DOCS = "doc_id long, text string, source string, size int, `class.id` int"
 
@@ -178,6 +179,14 @@ def test_language_sample_goes_on_after_copies_and_short_texts(spark):
     assert len(sample["a"]) == 3000 and len(set(known)) == len(known) and set(known[:-1]) <= set(texts)
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "the dog", None), (2, "der hund", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in known_languages(spark, docs, "").collect()) == rows[:2]
+    learn = spark.createDataFrame([(6, "the dog and the cat", "en")], docs.schema)
+    assert {r.doc_id: r.lang for r in known_languages(spark, docs.union(learn), "").collect()} == {1: "en", 2: "en", 6: "en"}
+
+
 def test_mix_comes_near_its_targets(spark, mid_root):
     rows = queries.mixed_sources(spark, mid_root).collect()
     total = sum(r["size"] for r in rows)
