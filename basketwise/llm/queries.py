@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from basketwise.llm.context_tree import score_texts
 from basketwise.llm.decontaminate import benchmark_leaks
+from basketwise.llm.fill_in_middle import fill_in_middle, restore
+from basketwise.llm.filter_audit import audit_filters, failing_ids
 from basketwise.llm.language import identify_language
 from basketwise.llm.mixing import mix_sources
 from basketwise.llm.near_dedup import near_duplicates
 from basketwise.llm.quality import score_quality
+from basketwise.llm.sharding import assign_shards
 from basketwise.llm.substring_dedup import substring_dedup
 from basketwise.llm.suffix_dedup import suffix_dedup
 from basketwise.llm.toxicity import score_toxicity
@@ -94,3 +97,25 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     out = suffix_dedup(documents(spark, folder).select("doc_id", "text"), length=50)
     return out.select("doc_id", "n_bytes", _removed().alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with checksums of the result and of what it restores to."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    out = fill_in_middle(documents(spark, folder).select("doc_id", "text"), "character", seed=1, plain_percent=10, spm_percent=20)
+    return out.select("doc_id", F.col("units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                      digest(F.col("output")).alias("output_sha256"), digest(restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per source, at each step of every order in which they can run."""
+    docs, labels = documents(spark, folder).select("doc_id", "text", "source"), spark.read.parquet(f"{folder}/labels.parquet")
+    marked = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return audit_filters(docs, failing_ids(docs), {name: t.select(F.col("doc_id").alias("id")) for name, t in marked.items()},
+                         F.coalesce("source", F.lit("")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards of nearly equal bytes, with equal texts together, and each document's place in its shard."""
+    out = assign_shards(documents(spark, folder).select("doc_id", "text"), shards=40, overhead=16)
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
