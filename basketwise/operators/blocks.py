@@ -17,12 +17,14 @@ last-bit differences between summation orders.
 Two scorers exist: ``dense`` (dot product or cosine of array<double> vectors) and
 ``sparse_cosine`` (cosine of sparse columns given as long ``(item, owner, weight)`` rows,
 accumulated with ``numpy.bincount`` so that a large owner group costs at most
-``block_rows ** 2`` products per block pair).
+``block_rows ** 2`` products per block pair). Items that many owners hold get blocks of their
+own, whose groups are split by owner; their products are summed before the ranking.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,8 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketwise.functions.ranking import top_n
+from basketwise.session import materialize
 
 DEFAULT_BLOCK_ROWS = 2048
+GROUP_ENTRIES = 2_000_000
 _PAIR_CHUNK = 8_000_000
 
 
@@ -71,12 +75,9 @@ def _merge(partial: DataFrame, k: int) -> DataFrame:
     return ranked.select("qid", F.col("rank").cast("int"), "cid", "score")
 
 
-def _lookup(sizes: dict, block_rows: int):
-    """A map column from group to its number of blocks (1 for an unknown group)."""
-    if not sizes:
-        return lambda g: F.lit(1)
-    m = F.create_map(*[x for g, n in sizes.items() for x in (F.lit(g), F.lit(_blocks(n, block_rows)))])
-    return lambda g: F.coalesce(m[g], F.lit(1))
+def _group_blocks(rows: DataFrame, name: str, block_rows: int) -> DataFrame:
+    """(_g, ``name``): how many blocks the rows of each group fill."""
+    return rows.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias(name))
 
 
 def dense_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, metric: str = "cosine",
@@ -95,38 +96,35 @@ def dense_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, metric: st
         raise ValueError(f"unknown metric {metric}")
     qtype, ctype = _spark_type(queries, "qid"), _spark_type(candidates, "cid")
     if group is None:
-        queries, candidates = queries.withColumn("_g", F.lit(0)), candidates.withColumn("_g", F.lit(0))
-        if exclude is not None:
-            exclude = exclude.withColumn("_g", F.lit(0))
+        counts = {"_qn": F.lit(_blocks(queries.count(), block_rows)), "_cn": F.lit(_blocks(candidates.count(), block_rows)), "_g": F.lit(0)}
+        queries, candidates = queries.withColumns(counts), candidates.withColumns(counts)
+        exclude = exclude.withColumns(counts) if exclude is not None else None
     else:
         queries, candidates = queries.withColumnRenamed(group, "_g"), candidates.withColumnRenamed(group, "_g")
-        if exclude is not None:
-            exclude = exclude.withColumnRenamed(group, "_g")
-    qsizes = {r["_g"]: r["n"] for r in queries.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    csizes = {r["_g"]: r["n"] for r in candidates.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    qbn, cbn = _lookup(qsizes, block_rows), _lookup(csizes, block_rows)
-    g = F.col("_g")
+        counts = materialize(_group_blocks(queries, "_qn", block_rows).join(_group_blocks(candidates, "_cn", block_rows), "_g"), "group-blocks")
+        queries, candidates = queries.join(counts, "_g"), candidates.join(counts, "_g")
+        exclude = exclude.withColumnRenamed(group, "_g").join(counts, "_g") if exclude is not None else None
 
-    def own_block(col: str, counts) -> Column:
-        return F.pmod(F.xxhash64(F.col(col)), counts(g)).cast("int")
+    def own_block(col: str, count: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(col)), F.col(count)).cast("int")
 
-    def every_block(counts) -> Column:
-        return F.explode(F.sequence(F.lit(0), counts(g) - 1))
+    def every_block(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), (F.col(count) - 1).cast("int")))
 
     left = queries.select(
-        "_g", own_block("qid", qbn).alias("qb"), every_block(cbn).alias("cb"),
+        "_g", own_block("qid", "_qn").alias("qb"), every_block("_cn").alias("cb"),
         F.lit(0).cast("byte").alias("kind"), "qid", F.col("vector").cast("array<double>").alias("vector"),
         F.lit(None).cast(ctype).alias("ex"),
     )
     if exclude is not None:
         ex = exclude.select(
-            "_g", own_block("qid", qbn).alias("qb"), own_block("cid", cbn).alias("cb"),
+            "_g", own_block("qid", "_qn").alias("qb"), own_block("cid", "_cn").alias("cb"),
             F.lit(1).cast("byte").alias("kind"), "qid", F.lit(None).cast("array<double>").alias("vector"),
             F.col("cid").alias("ex"),
         )
         left = left.unionByName(ex)
     right = candidates.select(
-        "_g", every_block(qbn).alias("qb"), own_block("cid", cbn).alias("cb"),
+        "_g", every_block("_qn").alias("qb"), own_block("cid", "_cn").alias("cb"),
         "cid", F.col("vector").cast("array<double>").alias("vector"),
     )
     out_schema = T.StructType([
@@ -177,31 +175,62 @@ def unit_rows(m: np.ndarray) -> np.ndarray:
     return np.divide(m, n[:, None], out=np.zeros_like(m), where=n[:, None] > 0)
 
 
-def sparse_cosine_top_k(entries: DataFrame, k: int, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+@dataclass(frozen=True)
+class Tiling:
+    """How the entries of a sparse item-by-item product are dealt into groups of bounded size.
+
+    Common items share ``common`` blocks. Items with more than ``most`` entries share ``hot`` blocks of
+    their own; a product with one of these is dealt into ``tiles`` groups by owner.
+    """
+
+    common: int
+    hot: int
+    tiles: int
+    most: int
+
+    @classmethod
+    def of(cls, sizes: DataFrame, block_rows: int, group_entries: int) -> Tiling:
+        """For items with ``n`` entries each; a group gets about half of ``group_entries``, which leaves room for uneven hashing."""
+        most = max(1, group_entries // 32)
+        hot = F.col("n") > most
+        row = sizes.agg(F.count_if(~hot).alias("common"), F.sum(F.when(~hot, F.col("n"))).alias("common_entries"),
+                        F.count_if(hot).alias("hot"), F.sum(F.when(hot, F.col("n"))).alias("hot_entries")).first()
+        common = max(_blocks(row.common, block_rows), _blocks(4 * (row.common_entries or 0), group_entries))
+        # The products of hot items leave their groups as rows, so fewer of them share a block.
+        blocks = math.ceil(row.hot / max(1, block_rows // 8))
+        return cls(common, blocks, _blocks(4 * (row.hot_entries or 0), group_entries * max(1, blocks)), most)
+
+    def side(self, entries: DataFrame, query: bool) -> DataFrame:
+        """Entries (item, owner, w, n) once for every group (qb, cb, tile) in which their item is a query or a candidate."""
+        hot = F.col("n") > self.most
+        own = F.when(hot, self.common + _block_of("item", max(1, self.hot))).otherwise(_block_of("item", self.common))
+        dealt = entries.select("item", "owner", (F.col("w") + F.lit(0.0)).alias("w"), hot.alias("hot"), own.alias("own"),
+                               F.explode(F.sequence(F.lit(0), F.lit(self.common + self.hot - 1))).alias("other"))
+        tile = F.when(F.col("hot") | (F.col("other") >= self.common), _block_of("owner", self.tiles)).otherwise(0)
+        qb, cb = ("own", "other") if query else ("other", "own")
+        # Columns are named anew, so that both sides can meet in one cogroup.
+        return dealt.select(F.col(qb).alias("qb"), F.col(cb).alias("cb"), tile.alias("tile"), *(F.col(c).alias(c) for c in ("item", "owner", "w")))
+
+
+def sparse_cosine_top_k(entries: DataFrame, k: int, *, block_rows: int = DEFAULT_BLOCK_ROWS, group_entries: int = GROUP_ENTRIES) -> DataFrame:
     """Best ``k`` other items per item by cosine of sparse columns.
 
     ``entries``: (item, owner, weight), one row per non-zero cell of an owner-by-item
     matrix. Every item is a query and a candidate; items sharing no owner score 0 and still
-    fill short lists in ascending item order. Returns (qid, rank, cid, score).
+    fill short lists in ascending item order. No task gets more than ``group_entries`` entries of a
+    side, however many owners an item has. Returns (qid, rank, cid, score).
     """
     itype = _spark_type(entries, "item")
-    norms = entries.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    unit = entries.join(norms, "item").select("item", "owner", (F.col("weight") / F.col("norm")).alias("w"))
-    n_items = norms.count()
-    nb = _blocks(n_items, block_rows)
-    def side(query: bool) -> DataFrame:
-        own, other = _block_of("item", nb), F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
-        qb, cb = (own, other) if query else (other, own)
-        return unit.select(qb.alias("qb"), cb.alias("cb"), F.col("item").alias("item"),
-                           F.col("owner").alias("owner"), (F.col("w") + F.lit(0.0)).alias("w"))
-
-    left, right = side(True), side(False)
+    norms = entries.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"), F.count(F.lit(1)).alias("n"))
+    unit = entries.join(norms, "item").select("item", "owner", (F.col("weight") / F.col("norm")).alias("w"), "n")
+    tiling = Tiling.of(norms, block_rows, group_entries)
+    left, right = tiling.side(unit, True), tiling.side(unit, False)
     out_schema = T.StructType([
         T.StructField("qid", itype), T.StructField("cid", itype),
         T.StructField("score", T.DoubleType()), T.StructField("key", T.DoubleType()),
     ])
 
-    def score_block(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+    def score_block(group: tuple, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if len(lpdf) == 0 or len(rpdf) == 0:
             return pd.DataFrame({"qid": [], "cid": [], "score": [], "key": []})
         a_ids = np.unique(lpdf["item"].to_numpy())
@@ -239,8 +268,18 @@ def sparse_cosine_top_k(entries: DataFrame, k: int, *, block_rows: int = DEFAULT
         invalid = np.zeros(scores.shape, dtype=bool)
         invalid[rows, cols[rows]] = True
         key = np.round(scores, 9)
-        r, c = _row_top_k(key, k, invalid)
+        if max(group[:2]) >= tiling.common:
+            r, c = np.nonzero((scores != 0) & ~invalid)
+        else:
+            r, c = _row_top_k(key, k, invalid)
         return pd.DataFrame({"qid": a_ids[r], "cid": b_ids[c], "score": scores[r, c], "key": key[r, c]})
 
-    partial = left.groupBy("qb", "cb").cogroup(right.groupBy("qb", "cb")).applyInPandas(score_block, out_schema)
+    keys = ["qb", "cb", "tile"]
+    partial = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(score_block, out_schema)
+    if tiling.hot:
+        # Pairs without common owners leave no products; the first k + 1 items fill any list that is short of others.
+        first = [r["item"] for r in norms.select("item").orderBy("item").limit(k + 1).collect()]
+        fill = norms.select(F.col("item").alias("qid"), F.explode(F.lit(first)).alias("cid")).where("qid != cid")
+        partial = partial.select("qid", "cid", "score").unionByName(fill.withColumn("score", F.lit(0.0)))
+        partial = partial.groupBy("qid", "cid").agg(F.sum("score").alias("score")).withColumn("key", F.round("score", 9))
     return _merge(partial, k)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.histogram import histogram
 from basketwise.functions.quantiles import exact_quantiles
 from basketwise.functions.ranking import dense_index, number_rows
-from basketwise.operators.blocks import dense_top_k, sparse_cosine_top_k
+from basketwise.operators.blocks import Tiling, dense_top_k, sparse_cosine_top_k
 
 
 def _brute_top_k(scores: np.ndarray, qids, cids, k: int, invalid: np.ndarray) -> set:
@@ -106,3 +106,25 @@ def test_histogram_edges(spark):
     assert const.to_dict("records") == [{"bin": 1, "lo": 7.0, "hi": 7.0, "n": 2}]
     empty = histogram(spark.createDataFrame([(None,)], "v double"), "v").toPandas()
     assert len(empty) == 0
+
+
+def test_an_item_everyone_owns_is_split_by_owner(spark):
+    rng = np.random.default_rng(4)
+    n_items, n_owners, k, most = 40, 600, 7, 640
+    cells = {(i, o): float(rng.integers(1, 5)) for i in range(n_items) for o in rng.integers(0, n_owners, 3).tolist()}
+    cells |= {(i, o): 1.0 + o % 3 for i in (0, 17) for o in range(n_owners)}
+    cells |= {(i, 5): 2.0 for i in range(0, n_items, 2)}
+    df = spark.createDataFrame([(i, o, w) for (i, o), w in cells.items()], "item long, owner long, weight double")
+    got = sparse_cosine_top_k(df, k, block_rows=16, group_entries=most)
+    m = np.zeros((n_items, n_owners))
+    for (i, o), w in cells.items():
+        m[i, o] = w
+    items = list(range(n_items))
+    assert {(r["qid"], r["rank"], r["cid"]) for r in got.collect()} == _brute_top_k(_unit(m) @ _unit(m).T, items, items, k, np.eye(n_items, dtype=bool))
+
+    sizes = df.groupBy("item").agg(F.count("owner").alias("n"))
+    tiling = Tiling.of(sizes, 16, most)
+    assert tiling.hot and tiling.tiles > 1
+    for query in (True, False):
+        groups = tiling.side(df.join(sizes, "item").withColumnRenamed("weight", "w"), query).groupBy("qb", "cb", "tile").count()
+        assert groups.agg(F.max("count")).first()[0] <= most
