@@ -1,7 +1,8 @@
 """Exact 30-nearest-neighbour tables: articles by buyers, articles by text, customers by features.
 
 All three exclude the query itself and keep the best ``k`` others by cosine rounded to 9
-places, then by ascending neighbour id. Each is a blocked top-k search (see ``blocks``).
+places, then by ascending neighbour id. Each is a blocked top-k search (see ``blocks``); that of
+customers skips the cells that cannot hold a neighbour (see ``cells``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.ranking import dense_index
 from basketwise.operators.blocks import dense_top_k, sparse_cosine_top_k
+from basketwise.operators.cells import cell_top_k
 
 NEIGHBORS = 30
 
@@ -52,8 +54,12 @@ def item_neighbors_content(embeddings: DataFrame, k: int = NEIGHBORS) -> DataFra
 
 
 def customer_neighbors(cust_vectors: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """For each customer with a feature vector, the ``k`` most similar other customers."""
-    return vector_neighbors(cust_vectors, "customer_id", k)
+    """For each customer with a feature vector, the ``k`` most similar other customers.
+
+    Customers have few features, so cells of similar ones bound the search (see ``cells``).
+    """
+    found = cell_top_k(cust_vectors, "customer_id", k)
+    return found.select(F.col("qid").alias("customer_id"), "rank", F.col("cid").alias("neighbor_id"), F.col("score").alias("similarity"))
 
 
 def approx_vector_neighbors(vectors: DataFrame, id_col: str, k: int = NEIGHBORS, lists: int | None = None,
