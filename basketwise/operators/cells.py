@@ -148,7 +148,7 @@ def cell_top_k(vectors: DataFrame, id_col: str, k: int, cell_rows: int = CELL_RO
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col("vector").cast("array<double>").alias("vector"))
     n, zeros = rows.agg(F.count(F.lit(1)), F.count_if(F.forall("vector", lambda x: x == 0))).first()
-    if n <= 8 * cell_rows or zeros:
+    if n <= 32 * cell_rows or zeros:
         return dense_top_k(rows.withColumnRenamed("id", "qid"), rows.withColumnRenamed("id", "cid"), k, skip_self=True)
     index = CellIndex(rows, n, cell_rows)
     own = materialize(index.search_own(k), "own-cells")

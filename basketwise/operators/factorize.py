@@ -122,26 +122,22 @@ def loadings_from_factors(factors: DataFrame) -> DataFrame:
 def article_embeddings(weights: DataFrame, articles: DataFrame, k: int = TEXT_COMPONENTS) -> DataFrame:
     """Latent semantic vectors: each article's TF-IDF row times the top-k right singular vectors.
 
-    Vectors have ``k`` numbers whatever the rank of the weights; articles without terms get zeros.
+    Vectors have ``k`` numbers whatever the rank of the weights, or fewer where there are fewer articles or
+    terms; articles without terms get zeros.
     """
     spark = weights.sparkSession
     terms = dense_index(weights, "term").checkpoint(eager=True)
     n_terms = terms.count()
+    k = min(k, n_terms, articles.count())
     entries = weights.join(terms, "term").select(F.col("article_id").alias("row"), F.col("idx").alias("col"),
                                                  F.col("weight").alias("value"))
     s, v = truncated_svd(entries, n_terms, k)
     basis = _factor_table(spark, v, s)
-    parts = entries.join(basis, basis["idx"] == entries["col"]).select(
-        "row", F.posexplode("vector").alias("c", "b"), "value")
-    sums = parts.groupBy("row", "c").agg(F.sum(F.col("value") * F.col("b")).alias("x"))
-    packed = sums.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("c", "x"))).alias("m"))
-    zeros = F.array_repeat(F.lit(0.0), k)
-    vec = F.transform(zeros, lambda z, i: F.coalesce(F.col("m")[i], z))
-    return (
-        articles.select("article_id")
-        .join(packed.withColumnRenamed("row", "article_id"), "article_id", "left")
-        .select("article_id", F.when(F.col("m").isNull(), zeros).otherwise(vec).alias("vector"))
-    )
+    sums = [F.sum(F.col("value") * F.col("vector")[c]).alias(f"x{c}") for c in range(k)]
+    projected = entries.join(basis, basis["idx"] == entries["col"]).groupBy("row").agg(F.count(F.lit(1)), *sums)
+    numbers = [F.coalesce(f"x{c}", F.lit(0.0)) for c in range(k)]
+    return articles.select("article_id").join(projected, F.col("row") == F.col("article_id"), "left").select(
+        "article_id", F.array(*numbers).cast("array<double>").alias("vector"))
 
 
 def predicted_ratings(ratings: DataFrame, loadings: DataFrame) -> DataFrame:

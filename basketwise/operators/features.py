@@ -20,16 +20,8 @@ def customer_profiles(ratings: DataFrame, embeddings: DataFrame) -> DataFrame:
 
     Rated articles outside the catalog are skipped; a customer left with none gets zeros.
     """
-    dim = embeddings.select(F.size("vector").alias("d")).first()
-    dim = dim["d"] if dim else 0
-    parts = ratings.join(embeddings, "article_id").select(
-        "customer_id", F.posexplode("vector").alias("c", "v"), "score")
-    sums = parts.groupBy("customer_id", "c").agg(F.sum(F.col("score") * F.col("v")).alias("x"))
-    packed = sums.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("c", "x"))).alias("m"))
-    zeros = F.array_repeat(F.lit(0.0), dim) if dim else F.array().cast("array<double>")
-    vec = F.transform(zeros, lambda z, i: F.coalesce(F.col("m")[i], z)) if dim else zeros
-    return (
-        ratings.select("customer_id").distinct()
-        .join(packed, "customer_id", "left")
-        .select("customer_id", F.when(F.col("m").isNull(), zeros).otherwise(vec).alias("profile"))
-    )
+    first = embeddings.select(F.size("vector").alias("width")).first()
+    width = first["width"] if first else 0
+    sums = [F.coalesce(F.sum(F.col("score") * F.col("vector")[c]), F.lit(0.0)) for c in range(width)]
+    profile = F.array(*sums).cast("array<double>").alias("profile")
+    return ratings.join(embeddings, "article_id", "left").groupBy("customer_id").agg(F.count(F.lit(1)), profile).drop("count(1)")

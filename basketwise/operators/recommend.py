@@ -51,19 +51,9 @@ def customer_factors(ratings: DataFrame, loadings: DataFrame) -> DataFrame:
     """R V per customer: (customer_id, vector) from ratings and (article_id, vector) loadings."""
     k = loadings.select(F.size("vector").alias("k")).first()
     k = k["k"] if k else 0
-    parts = ratings.join(loadings, "article_id").select(
-        "customer_id", F.posexplode("vector").alias("c", "v"), "score"
-    )
-    sums = parts.groupBy("customer_id", "c").agg(F.sum(F.col("score") * F.col("v")).alias("x"))
-    return _assemble(sums, "customer_id", "c", "x", k)
-
-
-def _assemble(long: DataFrame, key: str, pos: str, val: str, size: int) -> DataFrame:
-    """(key, pos, val) rows to (key, vector) with ``size`` entries, missing ones 0."""
-    packed = long.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(pos, val))).alias("m"))
-    return packed.select(
-        key, F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("vector")
-    ) if size > 0 else packed.select(key, F.array().cast("array<double>").alias("vector"))
+    sums = [F.sum(F.col("score") * F.col("vector")[c]) for c in range(k)]
+    joined = ratings.join(loadings, "article_id").groupBy("customer_id")
+    return joined.agg(F.count(F.lit(1)), F.array(*sums).cast("array<double>").alias("vector")).drop("count(1)")
 
 
 def recommend_cfmf(ratings: DataFrame, loadings: DataFrame, n: int = DEFAULT_N,

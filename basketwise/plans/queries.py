@@ -17,9 +17,10 @@ from basketwise.operators import purchases as P
 from basketwise.operators import ratings as R
 from basketwise.operators import recommend as RC
 from basketwise.operators import text
-from basketwise.plans import exports, serving
+from basketwise.plans import exports, screening, serving
 from basketwise.plans.training import MODEL_TABLES, ModelBuilder, StoredModel, train_models as _train
 from basketwise.session import scratch_path
+from basketwise.sources import schemas
 from basketwise.sources.model_store import ModelStore
 from basketwise.sources.tables import (fill_shopper_defaults, load_raw_tables, read_requests, read_shoppers,
                                        read_purchases, table_path)
@@ -380,6 +381,27 @@ def request_history(spark: SparkSession, root: str) -> DataFrame:
     return serving.request_history(requests, b.recent_articles, b.clean_articles)
 
 
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """All purchases of the customers in the request table, with descriptions, to inspect single customers."""
+    raw = load_raw_tables(spark, root)
+    return serving.customer_history(read_requests(spark, table_path(root, "rec_requests")), raw.purchases, text.article_descriptions(raw.articles))
+
+
+def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that the serving job can't answer, and why."""
+    b = _builder(spark, root)
+    requests = read_requests(spark, table_path(root, "rec_requests"))
+    answers = serving.recommend_batch(spark, b, requests, b.clean_articles, scratch_path(spark, "answers"))
+    return serving.unanswered_requests(requests, answers, b.raw.purchases, b.raw.shoppers, b.customer_vectors)
+
+
+def rejected_purchases(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Purchase rows that training can't use, with their faults; they and the accepted rows are written as two tables."""
+    raw = spark.read.schema(schemas.PURCHASES).parquet(table_path(root, "purchases"))
+    rejected, _ = screening.screen_purchases(raw, scratch_path(spark, "screened-purchases"), as_of)
+    return rejected
+
+
 def holdout_hit_rate(spark: SparkSession, root: str, cutoff: str = evaluation.CUTOFF) -> DataFrame:
     """Precision at 5 of each approach when trained before ``cutoff`` and scored on later purchases."""
     raw = load_raw_tables(spark, root)

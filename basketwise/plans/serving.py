@@ -96,3 +96,37 @@ def request_history(requests: DataFrame, recent: DataFrame, descriptions: DataFr
         .join(descriptions, "article_id", "left")
         .select("request_id", "customer_id", "rank", "article_id", "t_dat", "description")
     )
+
+
+def customer_history(requests: DataFrame, purchases_table: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Every valid purchase of the customers that ``requests`` names, with descriptions.
+
+    Repeated requests change nothing, repeated purchases all count, and an article outside the catalog has a
+    null description.
+    """
+    asked = requests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return (
+        purchases.valid_purchases(purchases_table).join(asked, "customer_id", "left_semi")
+        .join(descriptions, "article_id", "left")
+        .select("customer_id", "t_dat", "article_id", "price", "sales_channel_id", "description")
+    )
+
+
+def unanswered_requests(requests: DataFrame, answers: DataFrame, purchases_table: DataFrame, shoppers: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Requests without any answer, each with the first reason that applies."""
+    check_approaches(requests)
+    buyers = purchases.valid_purchases(purchases_table).select("customer_id", F.lit(True).alias("bought")).distinct()
+    known = shoppers.select("customer_id", F.lit(True).alias("registered")).distinct()
+    featured = vectors.select("customer_id", F.lit(True).alias("featured"))
+    open_requests = requests.select("request_id", "customer_id", "approach").join(answers.select("request_id").distinct(), "request_id", "left_anti")
+    reason = (
+        F.when(F.col("customer_id").isNull(), "no_customer")
+        .when(F.col("registered").isNull() & F.col("bought").isNull(), "unknown_customer")
+        .when(F.col("bought").isNull(), "no_purchases")
+        .when((F.col("approach") == "cbu") & F.col("featured").isNull(), "no_features")
+        .otherwise("nothing_to_recommend")
+    )
+    return (
+        open_requests.join(buyers, "customer_id", "left").join(known, "customer_id", "left").join(featured, "customer_id", "left")
+        .select("request_id", "customer_id", "approach", reason.alias("reason"))
+    )
