@@ -146,11 +146,13 @@ def suffix_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def finish(shard: Shard, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> dict:
         rows, begins, ends = merged(rows, firsts, firsts + counts + length - 1)
         n = len(shard.offsets) - 1
-        gone = np.zeros(len(shard.data), bool)
-        gone[ranges(shard.offsets[rows] + begins, ends - begins)] = True
-        left = np.concatenate([[0], np.cumsum(~gone, dtype=np.int64)])[shard.offsets]
+        # The spans of a text do not touch, so their begins and ends sum up to 1 inside and 0 outside.
+        edge = np.zeros(len(shard.data) + 1, np.int8)
+        np.add.at(edge, shard.offsets[rows] + begins, 1)
+        np.add.at(edge, shard.offsets[rows] + ends, -1)
+        left = np.diff(shard.offsets) - np.bincount(rows, ends - begins, n).astype(np.int64)
         kept = pa.Array.from_buffers(pa.large_binary(), n, [
-            None, pa.py_buffer(left.tobytes()), pa.py_buffer(shard.data[~gone].tobytes())])
+            None, pa.py_buffer(np.append(0, np.cumsum(left))), pa.py_buffer(shard.data[np.cumsum(edge[:-1], dtype=np.int8) == 0])])
         spans = pa.StructArray.from_arrays([pa.array(begins), pa.array(ends)], ["begin", "end"])
         edges = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)
         return {"kept": kept.cast(pa.binary()), "n_bytes": pa.array(np.diff(shard.offsets)),

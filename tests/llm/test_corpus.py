@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from basketwise.llm import queries
+from basketwise.llm import queries, stages
 from basketwise.llm.decontaminate import benchmark_leaks, common_subsequence
 from basketwise.llm.graph import components
 from basketwise.llm.language import count_phrases, identify_language, labelled_sample, suffix_automaton
@@ -220,3 +220,27 @@ def test_cuts_inside_characters_leave_valid_text(spark):
     rows = [(1, "Ã" + "x" * 60, "s"), (2, "ă" + "ã" + "x" * 60 + "é end", "s"), (3, "x" * 60, "s"), (4, None, "s")]
     out = without_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
     assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "ăãé end", 4: ""}
+
+
+@pytest.mark.parametrize("stage", ["known_languages", "without_near_copies", "without_repeated_strings", "without_benchmarks", "mixed"])
+def test_stages_keep_columns_that_look_like_results(spark, small_root, stage):
+    docs = queries.documents(spark, small_root)
+    extra = [(F.col("doc_id") * n).alias(name) for n, name in enumerate(["score", "size", "kept", "taken", "document", "a.b"], 2)]
+    docs = docs.select("*", *extra)
+    out = getattr(stages, stage)(spark, docs, small_root)
+    assert out.columns == docs.columns
+    rows = out.collect()
+    assert rows
+    for r in rows:
+        assert [r[name] for name in ("score", "size", "kept", "taken", "document", "a.b")] == [r.doc_id * n for n in range(2, 8)]
+        assert r.n_chars == len(r.text)
+
+
+def test_stages_on_passages_and_sources(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"some {item} text", "a"), (2, "clean text of its own", "a"), (3, None, None), (4, "b " * 50, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.doc_id for r in stages.without_benchmarks(spark, docs, str(tmp_path)).collect()) == [2, 3, 4]
+    taken = stages.mixed(spark, docs, str(tmp_path)).groupBy("doc_id").count().collect()
+    assert all(r["count"] <= 3 for r in taken) and {r.doc_id for r in taken} <= {1, 2, 3, 4}
