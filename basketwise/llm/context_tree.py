@@ -25,56 +25,96 @@ from basketwise.session import materialize
 
 DEPTH = 5
 TOP = 2
+SHARD_BYTES = 8 << 20
 ANSWERS = (np.float32, np.int64)  # log probabilities of strings, counts of words
 RESULTS = {"n_bytes": "bigint", "n_tokens": "bigint", "n_known": "bigint", "train_tokens": "bigint", "base_score": "double", "score": "double"}
 
 
 def byte_strings(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
     """Each byte with the ``depth`` bytes before it as one number, the byte itself lowest; zeros before a text."""
-    out = data.astype(np.int64)
-    start = np.repeat(offsets[:-1], np.diff(offsets))
-    at = np.arange(len(data))
-    for back in range(1, depth + 1):
-        before = np.zeros(len(data), np.int64)
-        before[back:] = data[:-back] if back < len(data) else 0
-        before[at - back < start] = 0
-        out |= before << (8 * back)
+    padded = np.concatenate([np.zeros(7, np.uint8), data])
+    out = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.int64) & ((1 << (8 * depth + 8)) - 1)
+    # The first bytes of a text must not see the text before it.
+    for seen in range(1, depth + 1):
+        at = offsets[:-1][np.diff(offsets) >= seen] + seen - 1
+        out[at] &= (1 << (8 * seen)) - 1
+    return out
+
+
+def counted(values: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs where ``learn`` is set."""
+    distinct, counts = [], []
+    for part, weight in (values[learn], 1), (values[~learn], 0):
+        part.sort()
+        firsts = group_firsts(part)
+        distinct.append(part[firsts])
+        counts.append(weight * np.diff(np.append(firsts, len(part))))
+    return added(distinct, counts)
+
+
+def added(distinct: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The union of several lists of distinct values in order, with the sums of their counts."""
+    values, n = np.concatenate(distinct), np.concatenate(counts)
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    firsts = group_firsts(values)
+    return values[firsts], np.add.reduceat(n[order], firsts) if len(firsts) else n
+
+
+def dealt(distinct: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of distinct values by bucket, and the bucket of each in that order."""
+    bucket = (mix(distinct.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
+def contents(table: pa.Table, depth: int, buckets: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For the strings and for the words of a shard, the distinct values by bucket, their buckets and training counts."""
+    data, offsets = text_bytes(table["text"])
+    learn = table["learn"].to_numpy()
+    found = [([np.zeros(0, np.int64)], [np.zeros(0, np.int64)]) for _ in range(2)]
+    for first, part, bounds in slices(data, offsets):
+        words = Words(lower_ascii(part), bounds)
+        for kind, values, ends in (0, byte_strings(part, bounds, depth), bounds), (1, words.hashes.view(np.int64), words.bounds):
+            distinct, counts = counted(values, np.repeat(learn[first:first + len(bounds) - 1], np.diff(ends)))
+            found[kind][0].append(distinct)
+            found[kind][1].append(counts)
+    out = []
+    for parts in found:
+        distinct, counts = added(*parts)
+        order, bucket = dealt(distinct, buckets)
+        out.append((distinct[order], bucket, counts[order]))
     return out
 
 
 class Content:
     """Distinct byte strings and words of a shard, and where each occurs.
 
-    ``kinds`` has, for strings and for words, the distinct values by bucket, their buckets and
-    training counts. Texts are worked off in slices, so only distinct values and the numbers
+    ``kinds`` has, for strings and for words, the distinct values by bucket and their buckets, as in
+    ``contents``. Texts are worked off in slices, so only distinct values and the numbers
     of their occurrences are held for the whole shard.
     """
 
     def __init__(self, table: pa.Table, depth: int, buckets: int):
         data, self.offsets = text_bytes(table["text"])
-        learn = table["learn"].to_numpy()
         found = [], []
-        for first, part, bounds in slices(data, self.offsets):
+        for _, part, bounds in slices(data, self.offsets):
             words = Words(lower_ascii(part), bounds)
             for kind, values, ends in (0, byte_strings(part, bounds, depth), bounds), (1, words.hashes.view(np.int64), words.bounds):
-                sizes = np.diff(ends)
                 distinct, number = np.unique(values, return_inverse=True)
-                counts = np.bincount(number, np.repeat(learn[first:first + len(sizes)], sizes), len(distinct))
-                found[kind].append((distinct, counts, number.astype(np.int32), sizes))
+                found[kind].append((distinct, number.astype(np.int32), np.diff(ends)))
         self.kinds, self.places = [], []
         for parts in found:
             self._merge(parts, buckets)
 
     def _merge(self, parts: list[tuple[np.ndarray, ...]], buckets: int) -> None:
         distinct, number = np.unique(np.concatenate([np.zeros(0, np.int64), *(p[0] for p in parts)]), return_inverse=True)
-        counts = np.bincount(number, np.concatenate([np.zeros(0), *(p[1] for p in parts)]), len(distinct)).astype(np.int64)
-        bucket = (mix(distinct.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        order, bucket = dealt(distinct, buckets)
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        self.kinds.append((distinct[order], bucket[order], counts[order]))
+        self.kinds.append((distinct[order], bucket))
         ends = np.cumsum([len(p[0]) for p in parts])
-        self.places.append([(place[number[end - len(p[0]):end]][p[2]], p[3]) for p, end in zip(parts, ends, strict=True)])
+        self.places.append([(place[number[end - len(p[0]):end]][p[1]], p[2]) for p, end in zip(parts, ends, strict=True)])
 
     def sizes(self, kind: int) -> np.ndarray:
         """How many strings or words each text has."""
@@ -201,22 +241,26 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """Add model and word-count scores to ``docs``, without the text.
 
     ``learn`` says which rows train the model. ``score`` is the log10 probability of the text's
-    bytes, ``n_bytes`` their number (code length per byte: -score / n_bytes / log10(2)).
+    bytes and of its end after them, ``n_bytes`` their number (code length per byte: -score / n_bytes / log10(2)).
     ``base_score`` is that of its words under add-one word frequencies: words are runs
     without white space with A-Z in lower case, then one end token, which count in
     ``n_tokens``; ``n_known`` of them occur in the ``train_tokens`` training tokens. A null text is
-    empty, with score 0. Input columns named like the results are replaced.
+    empty. Input columns named like the results are replaced.
     """
     spark = docs.sparkSession
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards, buckets = 2 * parallel, parallel
-    rows = docs.select(row_of(docs, [text_col, *RESULTS]).alias("row"), F.coalesce(learn, F.lit(False)).alias("learn"), col(text_col).alias("text"),
+    learn = F.coalesce(learn, F.lit(False))
+    length = F.octet_length(col(text_col))
+    size, learned, ends = docs.agg(F.sum(length), F.sum(F.when(learn, length)), F.count_if(learn)).first()
+    # A task holds one shard at a time, so its size is the same however the input is partitioned.
+    shards, buckets = max(parallel, -(-(size or 0) // SHARD_BYTES)), parallel
+    rows = docs.select(row_of(docs, [text_col, *RESULTS]).alias("row"), learn.alias("learn"), col(text_col).alias("text"),
                        F.pmod(F.xxhash64(col(id_col), col(text_col)), F.lit(shards)).cast("int").alias("shard"))
     by_shard = rows.repartition(parallel, "shard").groupBy("shard")
 
     def ask(group: tuple, table: pa.Table) -> pa.Table:
         out = []
-        for kind, (values, bucket, counts) in enumerate(Content(table, depth, buckets).kinds):
+        for kind, (values, bucket, counts) in enumerate(contents(table, depth, buckets)):
             firsts = group_firsts(bucket)
             for a, b in zip(firsts, np.append(firsts, len(bucket))[1:], strict=True):
                 out.append((kind, int(bucket[a]), group[0].as_py(), packed(values[a:b]), packed(counts[a:b].astype(np.int32))))
@@ -264,14 +308,16 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     model = model.mapInArrow(bucket_of, "bucket int, string bigint, logp double").repartition(parallel, "bucket").groupBy("bucket")
     found = strings.cogroup(model).applyInArrow(look_up, "kind int, bucket int, shard int, values binary")
-    ends = rows.where("learn").count()
     size = words.groupBy("bucket").agg(F.first("tokens").alias("tokens"), F.first("distinct").alias("distinct")).agg(F.sum("tokens"), F.sum("distinct")).first()
     n, v = (size[0] or 0) + ends, (size[1] or 0) + bool(ends)
 
+    # Before every byte and after the last one, a text ends or goes on: one more decision, with one estimate for all places.
+    stop = (ends + 0.5) / ((learned or 0) + ends + 1)
+
     def score(group: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         content = Content(table, depth, buckets)
         values = []
-        for kind, (distinct, bucket, _) in enumerate(content.kinds):
+        for kind, (distinct, bucket) in enumerate(content.kinds):
             value = np.zeros(len(distinct))
             own = answers.filter(pa.array(answers["kind"].to_numpy() == kind, pa.bool_()))
             for b, blob in zip(own["bucket"].to_pylist(), own["values"].to_pylist(), strict=True):
@@ -282,9 +328,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         strings, count = values
         base = content.sums(1, np.log10((count + 1) / (n + v + 1))) + np.log10((ends + 1) / (n + v + 1))
         tokens = content.sizes(1) + 1
-        return pa.table({"row": table["row"], "n_bytes": np.diff(content.offsets), "n_tokens": tokens,
+        n_bytes = np.diff(content.offsets)
+        return pa.table({"row": table["row"], "n_bytes": n_bytes, "n_tokens": tokens,
                          "n_known": content.sums(1, count > 0).astype(np.int64) + bool(ends), "train_tokens": np.full(len(tokens), n),
-                         "base_score": base, "score": content.sums(0, strings)})
+                         "base_score": base, "score": content.sums(0, strings) + n_bytes * np.log10(1 - stop) + np.log10(stop)})
 
     answers = found.union(words.select("kind", "bucket", "shard", "values")).repartition(parallel, "shard").groupBy("shard")
     schema = StructType([rows.schema["row"], *StructType.fromDDL(", ".join(f"{k} {t}" for k, t in RESULTS.items()))])

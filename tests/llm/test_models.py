@@ -77,8 +77,12 @@ def test_context_tree_equals_recursion(spark, depth):
         here = math.exp(own - math.log(2) - total)
         return here * estimate + (1 - here) * one(context, node, d + 1)
 
+    # Each text also ends once, and goes on before each of its bytes.
+    known = [len((t or "").encode()) for t, k in zip(texts, learn, strict=True) if k]
+    end = (len(known) + 0.5) / (sum(known) + len(known) + 1)
+
     def logp(t):
-        return sum(math.log10(one(s[:depth], node) if bit else 1 - one(s[:depth], node)) for s in split(t) for node, bit in nodes(s[depth]))
+        return math.log10(end) + len(split(t)) * math.log10(1 - end) + sum(math.log10(one(s[:depth], node) if bit else 1 - one(s[:depth], node)) for s in split(t) for node, bit in nodes(s[depth]))
 
     frame = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(zip(texts, learn, strict=True))], "doc_id long, text string, known boolean")
     got = {g.doc_id: g.score for g in score_texts(frame, F.col("known"), depth=depth).collect()}
