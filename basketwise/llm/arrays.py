@@ -6,7 +6,9 @@ splitting into words and comparing run over whole slices instead of per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import inspect
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +111,19 @@ def group_firsts(*keys: np.ndarray) -> np.ndarray:
     for k in keys:
         new[1:] |= k[1:] != k[:-1]
     return np.flatnonzero(new)
+
+
+def tidy(work: Callable) -> Callable:
+    """The group function ``work``, after which the worker gives the memory of freed arrays back to the system.
+
+    Otherwise it keeps the most it ever used, also while it is idle.
+    """
+    def run(*args):
+        try:
+            return work(*args)
+        finally:
+            pa.default_memory_pool().release_unused()
+            getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
+
+    # Spark passes the key only to functions that have room for it.
+    return {1: lambda a: run(a), 2: lambda a, b: run(a, b), 3: lambda a, b, c: run(a, b, c)}[len(inspect.signature(work).parameters)]

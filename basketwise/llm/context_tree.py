@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketwise.llm.arrays import Words, group_firsts, lower_ascii, mix, slices, text_bytes
+from basketwise.llm.arrays import Words, group_firsts, lower_ascii, mix, slices, text_bytes, tidy
 from basketwise.llm.columns import col, row_of
 from basketwise.session import materialize
 
@@ -128,6 +128,8 @@ class Content:
 
 def packed(values: np.ndarray) -> bytes:
     """The steps between sorted or repetitive numbers, first bytes first, which compress far better than the numbers."""
+    if not len(values):
+        return b""
     return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
@@ -209,7 +211,7 @@ def tree(strings: DataFrame, depth: int) -> DataFrame:
         key, zeros, ones, weighted, here = Subtree(table["string"].to_numpy(), table["n"].to_numpy(), depth, top).levels[-1]
         return pa.table({"context": key >> 8, "node": key & 255, "a": zeros, "b": ones, "weighted": weighted, "here": here})
 
-    levels = [materialize(together.applyInArrow(build, "context bigint, node bigint, a double, b double, weighted double, here double"), "tree")]
+    levels = [materialize(together.applyInArrow(tidy(build), "context bigint, node bigint, a double, b double, weighted double, here double"), "tree")]
     for d in range(top - 1, -1, -1):
         shorter = F.col("context").bitwiseAND((1 << (8 * d)) - 1)
         level = levels[-1].groupBy(shorter.alias("context"), "node").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("weighted").alias("deeper"))
@@ -234,7 +236,7 @@ def tree(strings: DataFrame, depth: int) -> DataFrame:
         mix = (above[c].to_numpy()[order] for c in ("p", "rest", "last"))
         return pa.table({"string": table["string"], "logp": subtree.log10_probabilities(*mix)})
 
-    return together.cogroup(found.repartition(parallel, "context").groupBy("context")).applyInArrow(read, "string bigint, logp double")
+    return together.cogroup(found.repartition(parallel, "context").groupBy("context")).applyInArrow(tidy(read), "string bigint, logp double")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -258,17 +260,22 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                        F.pmod(F.xxhash64(col(id_col), col(text_col)), F.lit(shards)).cast("int").alias("shard"))
     by_shard = rows.repartition(parallel, "shard").groupBy("shard")
 
+    blobs = ["strings", "string_counts", "words", "word_counts"]
+
     def ask(group: tuple, table: pa.Table) -> pa.Table:
         out = []
-        for kind, (values, bucket, counts) in enumerate(contents(table, depth, buckets)):
-            firsts = group_firsts(bucket)
-            for a, b in zip(firsts, np.append(firsts, len(bucket))[1:], strict=True):
-                out.append((kind, int(bucket[a]), group[0].as_py(), packed(values[a:b]), packed(counts[a:b].astype(np.int32))))
-        names = ["kind", "bucket", "shard", "keys", "counts"]
-        types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names)
+        for values, bucket, counts in contents(table, depth, buckets):
+            edges = np.searchsorted(bucket, np.arange(buckets + 1))
+            out += [pa.array([packed(x[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()) for x in (values, counts.astype(np.int32))]
+        return pa.table([np.arange(buckets, dtype=np.int32), np.full(buckets, group[0].as_py(), np.int32), *out], ["bucket", "shard", *blobs])
+
+    asked = materialize(by_shard.applyInArrow(tidy(ask), "bucket int, shard int, " + ", ".join(f"{b} binary" for b in blobs)), "strings")
 
-    asked = materialize(by_shard.applyInArrow(ask, "kind int, bucket int, shard int, keys binary, counts binary"), "strings")
+    def in_buckets(kind: int) -> GroupedData:
+        """The strings (0) or words (1) of all shards, of which only these are read back."""
+        keys, counts = blobs[2 * kind:2 * kind + 2]
+        rows = asked.where(F.octet_length(keys) > 0).select(F.lit(kind).alias("kind"), "bucket", "shard", F.col(keys).alias("keys"), F.col(counts).alias("counts"))
+        return rows.repartition(parallel, "bucket").groupBy("bucket")
 
     def totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         keys, edges = unpacked(table["keys"], np.int64)
@@ -296,10 +303,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         return pa.table({"kind": table["kind"], "bucket": table["bucket"], "shard": table["shard"],
                          "values": pa.array([answers[a:b].astype(ANSWERS[0]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
-    strings = asked.where("kind = 0").repartition(parallel, "bucket").groupBy("bucket")
-    words = materialize(asked.where("kind = 1").repartition(parallel, "bucket").groupBy("bucket").applyInArrow(
-        count_words, "kind int, bucket int, shard int, values binary, tokens bigint, distinct bigint"), "words")
-    model = tree(materialize(strings.applyInArrow(add_up, "string bigint, n bigint"), "string-counts"), depth)
+    strings = in_buckets(0)
+    words = materialize(in_buckets(1).applyInArrow(
+        tidy(count_words), "kind int, bucket int, shard int, values binary, tokens bigint, distinct bigint"), "words")
+    model = tree(materialize(strings.applyInArrow(tidy(add_up), "string bigint, n bigint"), "string-counts"), depth)
 
     def bucket_of(batches):
         for batch in batches:
@@ -307,7 +314,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int32)), batch["string"], batch["logp"]], ["bucket", "string", "logp"])
 
     model = model.mapInArrow(bucket_of, "bucket int, string bigint, logp double").repartition(parallel, "bucket").groupBy("bucket")
-    found = strings.cogroup(model).applyInArrow(look_up, "kind int, bucket int, shard int, values binary")
+    found = strings.cogroup(model).applyInArrow(tidy(look_up), "kind int, bucket int, shard int, values binary")
     size = words.groupBy("bucket").agg(F.first("tokens").alias("tokens"), F.first("distinct").alias("distinct")).agg(F.sum("tokens"), F.sum("distinct")).first()
     n, v = (size[0] or 0) + ends, (size[1] or 0) + bool(ends)
 
@@ -335,4 +342,4 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     answers = found.union(words.select("kind", "bucket", "shard", "values")).repartition(parallel, "shard").groupBy("shard")
     schema = StructType([rows.schema["row"], *StructType.fromDDL(", ".join(f"{k} {t}" for k, t in RESULTS.items()))])
-    return by_shard.cogroup(answers).applyInArrow(score, schema).select("row.*", *RESULTS)
+    return by_shard.cogroup(answers).applyInArrow(tidy(score), schema).select("row.*", *RESULTS)
