@@ -3,8 +3,7 @@
 * ``daily_stats_stream``   -- priced units and spend per customer, article and day. A
   native streaming aggregation without a watermark, so a row counts however late it comes
   and a purchase dated ahead cannot push others out; the price is one small state entry per
-  group. The output table is partitioned by purchase month, so a late row rewrites only
-  its own month.
+  group.
 * ``decayed_scores_stream`` -- recency-weighted raw score per customer and article. The
   square of same-day repeats makes the score non-additive across batches, so each pair
   keeps its per-day (rows, priced rows) in ``applyInPandasWithState`` state and re-emits
@@ -17,7 +16,8 @@
 * ``merge_rating_loads``   -- the ratings table merged load by load (see its docstring).
 
 Each streaming job checkpoints its progress and state, so a stopped query resumes where
-it stopped, and upserts full current rows, so replaying an uncommitted batch is harmless.
+it stopped, and only adds full current rows (see ``sink``), so a stop during a write loses nothing
+and replaying an uncommitted batch is harmless.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from basketwise import DEFAULT_AS_OF
-from basketwise.functions.columns import month_start, not_after
+from basketwise.functions.columns import not_after
 from basketwise.operators.purchases import DAY_KEYS, valid_purchases
 from basketwise.operators.ratings import ScoreFence, rate, score_fence
-from basketwise.streaming.sink import customer_bucket, upsert
+from basketwise.streaming.sink import add_rows, current_rows, customer_bucket
 
 PAIR_KEYS = ["customer_id", "article_id"]
 WEEK_KEYS = ["week_start", "sales_channel_id", "customer_id"]
@@ -69,15 +69,13 @@ def daily_stats_stream(arrivals: DataFrame, table_path: str, checkpoint: str,
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*DAY_KEYS, "day_count", F.coalesce("day_spend", F.lit(0.0)).alias("day_spend"),
-                            month_start("t_dat").alias("t_month"))
-        upsert(rows, table_path, DAY_KEYS, "t_month")
+        add_rows(batch.select(*DAY_KEYS, "day_count", F.coalesce("day_spend", F.lit(0.0)).alias("day_spend")), batch_id, table_path)
 
     return _start(groups, write, checkpoint, available_now=available_now)
 
 
 def read_daily_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*DAY_KEYS, "day_count", "day_spend")
+    return current_rows(spark, table_path, DAY_KEYS)
 
 
 # ---- recency scores -----------------------------------------------------------------------
@@ -117,13 +115,13 @@ def decayed_scores_stream(arrivals: DataFrame, table_path: str, checkpoint: str,
         _pair_scores, _SCORE_OUT, _SCORE_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("bucket", customer_bucket()), table_path, PAIR_KEYS, "bucket")
+        add_rows(batch, batch_id, table_path)
 
     return _start(scores, write, checkpoint, available_now=available_now)
 
 
 def read_decayed_scores(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*PAIR_KEYS, "raw_score")
+    return current_rows(spark, table_path, PAIR_KEYS)
 
 
 # ---- latest purchases ---------------------------------------------------------------------
@@ -163,13 +161,14 @@ def recent_articles_stream(arrivals: DataFrame, table_path: str, checkpoint: str
         _latest_rows(n_recent), _RECENT_OUT, _RECENT_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("bucket", customer_bucket()), table_path, ["customer_id"], "bucket")
+        add_rows(batch, batch_id, table_path)
 
     return _start(latest, write, checkpoint, available_now=available_now)
 
 
 def read_recent_articles(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("customer_id", "rank", "article_id", "t_dat")
+    # A buyer's list never gets shorter, so the last row of each rank belongs to the last list.
+    return current_rows(spark, table_path, ["customer_id", "rank"])
 
 
 # ---- weekly channel sales -----------------------------------------------------------------
@@ -186,16 +185,14 @@ def weekly_sales_stream(arrivals: DataFrame, table_path: str, checkpoint: str,
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*WEEK_KEYS, "units", "priced_units",
-                            F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
-        upsert(rows, table_path, WEEK_KEYS, "week_start")
+        add_rows(batch.select(*WEEK_KEYS, "units", "priced_units", F.coalesce("revenue", F.lit(0.0)).alias("revenue")), batch_id, table_path)
 
     return _start(groups, write, checkpoint, available_now=available_now)
 
 
 def read_weekly_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """Roll the (week, channel, customer) groups up to one row per week and channel."""
-    return spark.read.parquet(table_path).groupBy("week_start", "sales_channel_id").agg(
+    return current_rows(spark, table_path, WEEK_KEYS).groupBy("week_start", "sales_channel_id").agg(
         F.sum("units").alias("units"), F.sum("priced_units").alias("priced_units"),
         F.sum("revenue").alias("revenue"), F.count("customer_id").alias("buyers"),
     )

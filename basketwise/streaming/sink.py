@@ -1,20 +1,15 @@
-"""Keyed upserts into a partitioned Parquet table.
+"""Keyed tables that streams keep current by adding rows only.
 
-Every micro-batch carries complete current rows for the keys it changed. ``upsert`` reads
-only the table partitions those rows fall into, drops the old rows of the changed keys
-(null-safe key match), adds the new ones, and overwrites just those partitions
-(dynamic partition overwrite). Partition columns are chosen so a batch touches few
-partitions: purchase month or week for time-keyed tables, a hash bucket of the customer
-for customer-keyed ones. Re-applying a batch with the same rows leaves the table as it was.
+Every micro-batch carries complete current rows for the keys it changed. ``add_rows`` appends them with
+the number of their batch, and ``current_rows`` reads the table as it stands: of each key, the row
+of its last batch. Nothing is ever rewritten, so a stop in the middle of a write loses no row; the
+restarted stream repeats the batch under its number, and rows that were added twice count once.
 
-The merged partitions are checkpointed before the overwrite, which cuts their lineage from
-the files being replaced.
+A batch adds at most one row per purchase in it, so the table never outgrows the purchases.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,28 +21,16 @@ def customer_bucket(col: str = "customer_id", buckets: int = CUSTOMER_BUCKETS) -
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path`` (any Hadoop file system)."""
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def upsert(batch: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
-    """Replace the rows of ``batch``'s keys in the table at ``path`` (created if absent)."""
-    spark = batch.sparkSession
-    batch = batch.checkpoint(eager=True)
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    if table_exists(spark, path):
-        old = spark.read.parquet(path)
-        in_touched = reduce(lambda a, b: a | b, [F.col(partition_col).eqNullSafe(F.lit(v)) for v in touched])
-        old = old.where(in_touched).select(*batch.columns)
-        match = reduce(lambda a, b: a & b, [old[k].eqNullSafe(batch[k]) for k in keys])
-        kept = old.join(batch.select(*keys), match, "left_anti")
-        merged = kept.unionByName(batch).checkpoint(eager=True)
-    else:
-        merged = batch
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+def add_rows(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append the current rows of the keys that micro-batch ``batch_id`` changed.
+
+    Batch numbers must rise for as long as the table is kept, as those of one stream checkpoint do.
+    """
+    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The last row added for each of the ``keys`` (null is a key too)."""
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("last")).select(*keys, "last.*")

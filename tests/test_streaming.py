@@ -13,7 +13,8 @@ from functools import reduce
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,27 @@ def test_streams_survive_a_restart_and_equal_the_batch_result(spark, tmp_path):
     assert (first_week["units"], first_week["buyers"]) == (4, 2)  # c1 three units, c3 one
 
 
+def test_a_stop_in_the_middle_of_a_write_loses_no_row(spark, tmp_path, monkeypatch):
+    landing, loads, add = str(tmp_path / "landing"), _loads(), jobs.add_rows
+    _land(landing, loads, 0)
+    runs = {jobs.daily_stats_stream: (jobs.read_daily_stats, daily_purchase_stats), jobs.decayed_scores_stream: (jobs.read_decayed_scores, decayed_scores),
+            jobs.recent_articles_stream: (jobs.read_recent_articles, recent_articles)}
+
+    def stop_halfway(batch, batch_id, path):
+        add(batch.where("crc32(customer_id) % 2 = 0") if batch_id == 2 else batch, batch_id, path)
+        if batch_id == 2:
+            raise InterruptedError("stopped for the test")
+
+    for start, (read, expected) in runs.items():
+        table, checkpoint = str(tmp_path / start.__name__), str(tmp_path / f"{start.__name__}-progress")
+        monkeypatch.setattr(jobs, "add_rows", stop_halfway)
+        with pytest.raises(StreamingQueryException):
+            jobs.await_caught_up(start(purchase_arrivals(spark, landing, files_per_batch=1), table, checkpoint))
+        monkeypatch.setattr(jobs, "add_rows", add)
+        jobs.await_caught_up(start(purchase_arrivals(spark, landing, files_per_batch=1), table, checkpoint))
+        assert_same_rows(read(spark, table).toPandas(), expected(_batch(spark, loads)).toPandas())
+
+
 def test_merging_a_load_twice_changes_nothing(spark, tmp_path):
     store = str(tmp_path / "store")
     loads = _loads()
