@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from basketwise.functions.ranking import top_n
 from basketwise.operators.blocks import dense_top_k
 from basketwise.operators.indexing import article_index
+from basketwise.operators.layers import layered
 from basketwise.session import materialize
 
 DEFAULT_N = 10
 POOL = 31
+LAYERS_FROM = 20_000
+MOST_OWNED = 100
 
 
 def _from_seed(seeds: DataFrame, neighbors: DataFrame, n: int) -> DataFrame:
@@ -57,19 +60,31 @@ def customer_factors(ratings: DataFrame, loadings: DataFrame) -> DataFrame:
 
 
 def recommend_cfmf(ratings: DataFrame, loadings: DataFrame, n: int = DEFAULT_N,
-                   customers: DataFrame | None = None) -> DataFrame:
+                   customers: DataFrame | None = None, layers_from: int = LAYERS_FROM) -> DataFrame:
     """Unbought rated articles with the highest rank-k reconstructed rating.
 
     ``loadings``: (article_id, vector) of the k right singular vectors. The score of (u, i)
-    is (R V)_u . V_i; purchases are excluded before the cut.
+    is (R V)_u . V_i; purchases are excluded before the cut. With two factors and ``layers_from``
+    articles or more, customers are only scored against the articles that can be among the best ``n`` that they lack
+    (see ``layers``): those of the first ``n`` convex layers, and of one more for each article they own. Customers
+    with more than ``MOST_OWNED`` articles, or with hardly any factors, where all scores tie, meet all articles.
     """
-    factors = customer_factors(ratings, loadings)
     if customers is not None:
-        factors = factors.join(customers, "customer_id", "left_semi")
-    q = factors.select(F.col("customer_id").alias("qid"), "vector")
+        ratings = ratings.join(customers, "customer_id", "left_semi")
+    q = customer_factors(ratings, loadings).select(F.col("customer_id").alias("qid"), "vector")
     c = loadings.select(F.col("article_id").alias("cid"), "vector")
     ex = ratings.select(F.col("customer_id").alias("qid"), F.col("article_id").alias("cid"))
-    found = dense_top_k(q, c, n, metric="dot", exclude=ex)
+    size, width = c.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    if size < layers_from or width != 2:
+        found = dense_top_k(q, c, n, metric="dot", exclude=ex)
+    else:
+        owned = ex.groupBy("qid").agg(F.count(F.lit(1)).alias("owned"))
+        few = (F.col("owned") <= MOST_OWNED) & F.exists("vector", lambda x: F.abs(x) > 1e-3)
+        q = materialize(q.join(owned, "qid").withColumn("few", few), "customer-factors")
+        near, rest = (q.where(F.col("few") == side).select("qid", "vector") for side in (True, False))
+        outer = materialize(layered(c, n + MOST_OWNED), "outer-articles")
+        found = (dense_top_k(near, outer, n, metric="dot", exclude=ex.join(near, "qid", "left_semi"))
+                 .unionByName(dense_top_k(rest, c, n, metric="dot", exclude=ex.join(rest, "qid", "left_semi"))))
     return found.select(F.col("qid").alias("customer_id"), "rank", F.col("cid").alias("article_id"), "score")
 
 
