@@ -58,6 +58,11 @@ def _row_top_k(key: np.ndarray, k: int, invalid: np.ndarray | None):
     return np.nonzero(keep)
 
 
+def _no_rows() -> pd.DataFrame:
+    # Arrow takes empty columns of objects for any type, but not empty numbers for text.
+    return pd.DataFrame({c: np.empty(0, object) for c in ("qid", "cid", "score", "key")})
+
+
 def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
@@ -136,7 +141,7 @@ def dense_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, metric: st
     def score_block(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         q = lpdf[lpdf["kind"] == 0]
         if len(q) == 0 or len(rpdf) == 0:
-            return pd.DataFrame({"qid": [], "cid": [], "score": [], "key": []})
+            return _no_rows()
         rpdf = rpdf.sort_values("cid", kind="stable").reset_index(drop=True)
         qids = q["qid"].to_numpy()
         cids = rpdf["cid"].to_numpy()
@@ -232,7 +237,7 @@ def sparse_cosine_top_k(entries: DataFrame, k: int, *, block_rows: int = DEFAULT
 
     def score_block(group: tuple, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if len(lpdf) == 0 or len(rpdf) == 0:
-            return pd.DataFrame({"qid": [], "cid": [], "score": [], "key": []})
+            return _no_rows()
         a_ids = np.unique(lpdf["item"].to_numpy())
         b_ids = np.unique(rpdf["item"].to_numpy())
         na, nb_ = len(a_ids), len(b_ids)

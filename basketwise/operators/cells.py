@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.ranking import top_n
-from basketwise.operators.blocks import dense_top_k
+from basketwise.operators.blocks import dense_top_k, unit_rows
 from basketwise.session import materialize
 
 CELL_ROWS = 1024
 SAMPLES_PER_CELL = 32
-LARGEST_SAMPLE = 2_000_000
-TIE = 1e-9
+LARGEST_SAMPLE = 16_000_000  # numbers
+LARGEST_TREE = 4_000_000  # cells times width
+TIE = 2e-9
 
 
 @dataclass(frozen=True)
@@ -92,66 +94,108 @@ def _unit(vector: str) -> Column:
     return F.transform(vector, lambda x: x / F.sqrt(F.aggregate(vector, F.lit(0.0), lambda a, y: a + y * y)))
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.vstack(vectors.to_numpy()).astype(np.float64)
+def _units(vectors: pd.Series) -> np.ndarray:
+    return unit_rows(np.vstack(vectors.to_numpy()).astype(np.float64))
 
 
 class CellIndex:
-    """Rows (id, vector) with their unit vectors and cells, and the boxes of the cells."""
+    """Candidates (cid, vector), none of them zero, with their cells, and the boxes of the cells."""
+
+    def __init__(self, candidates: DataFrame, n: int, cell_rows: int):
+        width = len(candidates.select("vector").first()["vector"])
+        depth = int(np.clip(np.ceil(np.log2(n / cell_rows)), 1, np.log2(LARGEST_TREE / width)))
+        share = min(1.0, min(SAMPLES_PER_CELL << depth, LARGEST_SAMPLE // width) / n)
+        self.splits = Splits.fit(_units(candidates.sample(share, seed=7).select("vector").toPandas()["vector"]), depth)
+        self.candidates = self.place(candidates)
+        units = self.candidates.select("cell", _unit("vector").alias("unit"))
+        sides = [f(F.col("unit")[i]).alias(f"{name}{i}") for name, f in (("low", F.min), ("high", F.max)) for i in range(width)]
+        found = units.groupBy("cell").agg(*sides).toPandas()
+        sides = found.drop(columns="cell").to_numpy()
+        self.boxes = Boxes.over(self.splits.cells, found["cell"].to_numpy(), sides[:, :width], sides[:, width:])
 
-    def __init__(self, rows: DataFrame, n: int, cell_rows: int):
-        depth = max(1, int(np.ceil(np.log2(n / cell_rows))))
-        rows = materialize(rows.withColumn("unit", _unit("vector")), "unit-vectors")
-        share = min(1.0, min(SAMPLES_PER_CELL << depth, LARGEST_SAMPLE) / n)
-        splits = Splits.fit(_matrix(rows.sample(share, seed=7).select("unit").toPandas()["unit"]), depth)
+    def place(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``cell`` of their vectors, written once."""
+        splits = self.splits
 
         @F.pandas_udf("int")
-        def cell_of(units: pd.Series) -> pd.Series:
-            return pd.Series(splits.cell(_matrix(units)).astype(np.int32))
+        def cell_of(vectors: pd.Series) -> pd.Series:
+            return pd.Series(splits.cell(_units(vectors)).astype(np.int32))
 
-        self.rows = materialize(rows.withColumn("cell", cell_of("unit")), "cells")
-        width = len(self.rows.select("unit").first()["unit"])
-        sides = [f(F.col("unit")[i]).alias(f"{name}{i}") for name, f in (("low", F.min), ("high", F.max)) for i in range(width)]
-        found = self.rows.groupBy("cell").agg(*sides).toPandas()
-        sides = found.drop(columns="cell").to_numpy()
-        self.boxes = Boxes.over(splits.cells, found["cell"].to_numpy(), sides[:, :width], sides[:, width:])
+        return materialize(rows.withColumn("cell", cell_of("vector")), "cells")
 
-    def search_own(self, k: int) -> DataFrame:
-        """The best ``k`` others of each row within its own cell."""
-        rows = self.rows.select("id", "vector", "cell")
-        return dense_top_k(rows.withColumnRenamed("id", "qid"), rows.withColumnRenamed("id", "cid"), k, skip_self=True, group="cell")
+    def search(self, queries: DataFrame, k: int, exclude: DataFrame | None = None, skip_self: bool = False) -> DataFrame:
+        """The best ``k`` candidates of each query (qid, vector, cell) within that cell; a query may come with several cells."""
+        if exclude is not None:
+            exclude = exclude.join(self.candidates.select("cid", "cell"), "cid").join(queries.select("qid", "cell"), ["qid", "cell"], "left_semi")
+        return dense_top_k(queries, self.candidates, k, exclude=exclude, skip_self=skip_self, group="cell")
 
-    def other_cells(self, own: DataFrame, k: int) -> DataFrame:
-        """(qid, vector, cell): the other cells that may hold one of the best ``k`` of a row, given those of its own cell."""
+    def other_cells(self, queries: DataFrame, own: DataFrame, k: int) -> DataFrame:
+        """(qid, vector, cell): the other cells that may hold one of the best ``k`` of a query, given those of its own cell."""
         boxes = self.boxes
         worst = own.where(F.col("rank") == k).select("qid", F.col("score").alias("worst"))
-        rows = self.rows.join(worst, F.col("id") == F.col("qid"), "left").select("id", "vector", "unit", "cell", F.coalesce("worst", F.lit(-1.0)).alias("worst"))
+        rows = queries.join(worst, "qid", "left").select("qid", "vector", "cell", F.coalesce("worst", F.lit(-1.0)).alias("worst"))
 
         def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for at in range(0, len(batch), 1024):
                     part = batch.iloc[at:at + 1024]
                     # Of unit vectors, the squared distance is 2 - 2 * cosine. Equal scores count too: the smaller id wins.
-                    row, cell = boxes.within(_matrix(part["unit"]), 2 - 2 * (part["worst"].to_numpy() - TIE))
+                    row, cell = boxes.within(_units(part["vector"]), 2 - 2 * (part["worst"].to_numpy() - TIE))
                     other = cell != part["cell"].to_numpy()[row]
                     row, cell = row[other], cell[other]
-                    yield pd.DataFrame({"qid": part["id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "cell": cell.astype(np.int32)})
+                    yield pd.DataFrame({"qid": part["qid"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "cell": cell.astype(np.int32)})
 
-        kind = self.rows.schema["id"].dataType.simpleString()
+        kind = queries.schema["qid"].dataType.simpleString()
         return materialize(rows.mapInPandas(visit, f"qid {kind}, vector array<double>, cell int"), "visits")
 
+    def top_k(self, queries: DataFrame, k: int, exclude: DataFrame | None = None, skip_self: bool = False) -> DataFrame:
+        """The best ``k`` candidates of each query (qid, vector) over all cells."""
+        queries = self.place(queries)
+        own = materialize(self.search(queries, k, exclude, skip_self), "own-cells")
+        return _best([own, self.search(self.other_cells(queries, own, k), k, exclude)], k)
 
-def cell_top_k(vectors: DataFrame, id_col: str, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """For each row of (id_col, vector), the ``k`` other rows of highest cosine: (qid, rank, cid, score).
 
-    Small tables, and tables with a zero vector (whose cosine says nothing of distance), are scored pair by pair.
-    """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col("vector").cast("array<double>").alias("vector"))
-    n, zeros = rows.agg(F.count(F.lit(1)), F.count_if(F.forall("vector", lambda x: x == 0))).first()
-    if n <= 32 * cell_rows or zeros:
-        return dense_top_k(rows.withColumnRenamed("id", "qid"), rows.withColumnRenamed("id", "cid"), k, skip_self=True)
-    index = CellIndex(rows, n, cell_rows)
-    own = materialize(index.search_own(k), "own-cells")
-    others = dense_top_k(index.other_cells(own, k), index.rows.select(F.col("id").alias("cid"), "vector", "cell"), k, group="cell")
-    best = top_n(own.unionByName(others).drop("rank"), ["qid"], [F.round("score", 9).desc(), F.col("cid").asc()], k)
+def _best(parts: list[DataFrame], k: int) -> DataFrame:
+    found = reduce(DataFrame.unionByName, parts).drop("rank")
+    best = top_n(found, ["qid"], [F.round("score", 9).desc(), F.col("cid").asc()], k)
     return best.select("qid", F.col("rank").cast("int"), "cid", "score")
+
+
+def _lowest_ids(queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None, skip_self: bool) -> DataFrame:
+    """The best ``k`` candidates where every pair scores 0: the lowest ids that a query may have."""
+    most = k + 1
+    if exclude is not None:
+        exclude = exclude.join(queries.select("qid"), "qid", "left_semi")
+        most += exclude.groupBy("qid").count().agg(F.max("count")).first()[0] or 0
+    return dense_top_k(queries, candidates.orderBy("cid").limit(most), k, exclude=exclude, skip_self=skip_self)
+
+
+def cell_search(queries: DataFrame, candidates: DataFrame, k: int, *, exclude: DataFrame | None = None, skip_self: bool = False,
+                cell_rows: int = CELL_ROWS) -> DataFrame:
+    """For each query (qid, vector), the ``k`` candidates (cid, vector) of highest cosine: (qid, rank, cid, score).
+
+    The result is that of ``blocks.dense_top_k``, which scores all pairs and does so here for up to ``32 * cell_rows``
+    candidates. A zero vector scores 0 with everything; such rows stay out of the cells and only
+    enter the lists that end at 0.
+    """
+    queries, candidates = (rows.withColumn("vector", F.col("vector").cast("array<double>")) for rows in (queries, candidates))
+    zero = F.forall("vector", lambda x: x == 0)
+    n, zeros = candidates.agg(F.count_if(~zero), F.count_if(zero)).first()
+    if n <= 32 * cell_rows:
+        return dense_top_k(queries, candidates, k, exclude=exclude, skip_self=skip_self)
+    some, none = queries.where(~zero), queries.where(zero)
+    found = CellIndex(candidates.where(~zero), n, cell_rows).top_k(some, k, exclude, skip_self)
+    parts = [found]
+    if zeros:
+        parts = [materialize(found, "nearest")]
+        full = parts[0].where((F.col("rank") == k) & (F.round("score", 9) > 0)).select("qid")
+        parts.append(_lowest_ids(some.join(full, "qid", "left_anti"), candidates.where(zero), k, exclude, skip_self))
+    if not none.isEmpty():
+        parts.append(_lowest_ids(none, candidates, k, exclude, skip_self))
+    return found if len(parts) == 1 else _best(parts, k)
+
+
+def cell_top_k(vectors: DataFrame, id_col: str, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """For each row of (id_col, vector), the ``k`` other rows of highest cosine: (qid, rank, cid, score)."""
+    queries, candidates = (vectors.select(F.col(id_col).alias(name), "vector") for name in ("qid", "cid"))
+    return cell_search(queries, candidates, k, skip_self=True, cell_rows=cell_rows)

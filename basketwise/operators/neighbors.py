@@ -1,8 +1,8 @@
 """Exact 30-nearest-neighbour tables: articles by buyers, articles by text, customers by features.
 
 All three exclude the query itself and keep the best ``k`` others by cosine rounded to 9
-places, then by ascending neighbour id. Each is a blocked top-k search (see ``blocks``); that of
-customers skips the cells that cannot hold a neighbour (see ``cells``).
+places, then by ascending neighbour id. Each is a blocked top-k search (see ``blocks``); those by
+vectors skip the cells that cannot hold a neighbour (see ``cells``).
 """
 
 from __future__ import annotations
@@ -41,9 +41,7 @@ def item_neighbors_cf(ratings: DataFrame, k: int = NEIGHBORS) -> DataFrame:
 
 def vector_neighbors(vectors: DataFrame, id_col: str, k: int = NEIGHBORS) -> DataFrame:
     """For each row of (id_col, vector), the ``k`` other rows of highest cosine."""
-    q = vectors.select(F.col(id_col).alias("qid"), "vector")
-    c = vectors.select(F.col(id_col).alias("cid"), "vector")
-    found = dense_top_k(q, c, k, metric="cosine", skip_self=True)
+    found = cell_top_k(vectors, id_col, k)
     return found.select(F.col("qid").alias(id_col), "rank", F.col("cid").alias("neighbor_id"),
                         F.col("score").alias("similarity"))
 
@@ -54,12 +52,8 @@ def item_neighbors_content(embeddings: DataFrame, k: int = NEIGHBORS) -> DataFra
 
 
 def customer_neighbors(cust_vectors: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """For each customer with a feature vector, the ``k`` most similar other customers.
-
-    Customers have few features, so cells of similar ones bound the search (see ``cells``).
-    """
-    found = cell_top_k(cust_vectors, "customer_id", k)
-    return found.select(F.col("qid").alias("customer_id"), "rank", F.col("cid").alias("neighbor_id"), F.col("score").alias("similarity"))
+    """For each customer with a feature vector, the ``k`` most similar other customers."""
+    return vector_neighbors(cust_vectors, "customer_id", k)
 
 
 def approx_vector_neighbors(vectors: DataFrame, id_col: str, k: int = NEIGHBORS, lists: int | None = None,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.ranking import top_n
 from basketwise.operators.blocks import dense_top_k
+from basketwise.operators.cells import cell_search
 from basketwise.operators.indexing import article_index
 from basketwise.operators.layers import layered
 from basketwise.session import materialize
@@ -91,7 +92,7 @@ def recommend_cfmf(ratings: DataFrame, loadings: DataFrame, n: int = DEFAULT_N,
 def _profile_search(profiles: DataFrame, embeddings: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
     q = profiles.select(F.col("customer_id").alias("qid"), F.col("profile").alias("vector"))
     c = embeddings.select(F.col("article_id").alias("cid"), "vector")
-    found = dense_top_k(q, c, k, metric="cosine", exclude=exclude)
+    found = cell_search(q, c, k, exclude=exclude)
     return found.select(F.col("qid").alias("customer_id"), "rank", F.col("cid").alias("article_id"), "score")
 
 
@@ -118,7 +119,7 @@ def similar_articles_full(seeds: DataFrame, embeddings: DataFrame, n: int = DEFA
     seed_vectors = embeddings.join(seeds.select(F.col("seed_id").alias("article_id")).distinct(), "article_id")
     q = seed_vectors.select(F.col("article_id").alias("qid"), "vector")
     c = embeddings.select(F.col("article_id").alias("cid"), "vector")
-    found = dense_top_k(q, c, n, metric="cosine", skip_self=True)
+    found = cell_search(q, c, n, skip_self=True)
     return seeds.join(found, seeds["seed_id"] == found["qid"]).select(
         "customer_id", "rank", F.col("cid").alias("article_id"), "score"
     )

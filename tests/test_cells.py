@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basketwise.operators.blocks import dense_top_k
-from basketwise.operators.cells import Boxes, CellIndex, Splits, cell_top_k
+from basketwise.operators.cells import Boxes, CellIndex, Splits, cell_search, cell_top_k
 
 
 def _rows(spark, n: int, seed: int = 1):
@@ -25,20 +25,28 @@ def test_cells_give_the_rows_of_scoring_every_pair(spark):
     assert got == {(r.qid, r["rank"], r.cid) for r in every.collect()}
 
 
-def test_a_zero_vector_is_scored_pair_by_pair(spark):
-    rows = _rows(spark, 200).unionByName(spark.createDataFrame([("zero", [0.0] * 3)], "customer_id string, vector array<double>"))
-    found = cell_top_k(rows, "customer_id", 2, cell_rows=8).where("qid = 'zero'").collect()
-    assert [(r.cid, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [("c000000", 0.0), ("c000001", 0.0)]
+def test_zero_vectors_and_exclusions_give_the_rows_of_scoring_every_pair(spark):
+    rng = np.random.default_rng(4)
+    catalog = rng.normal(size=(900, 6)) * [5, 3, 1, 1, 0.2, 0.2]
+    catalog[rng.permutation(900)[:40]] = 0
+    shoppers = np.concatenate([rng.normal(size=(60, 6)), np.zeros((3, 6)), -10 * catalog[:5]])
+    candidates = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(catalog)], "cid long, vector array<double>")
+    queries = spark.createDataFrame([(f"c{i}", v.tolist()) for i, v in enumerate(shoppers)], "qid string, vector array<double>")
+    owned = spark.createDataFrame([(f"c{i}", int(a)) for i in range(len(shoppers)) for a in rng.integers(0, 900, 1 + 20 * (i % 7))], "qid string, cid long").distinct()
+    # A list of 880 reaches the articles that score 0 and less.
+    for k, exclude in ((7, None), (7, owned), (880, owned)):
+        got, every = (f(queries, candidates, k, exclude=exclude, **kind) for f, kind in ((cell_search, {"cell_rows": 16}), (dense_top_k, {})))
+        assert {(r.qid, r["rank"], r.cid) for r in got.collect()} == {(r.qid, r["rank"], r.cid) for r in every.collect()}
 
 
 def test_the_scored_share_falls_as_the_table_grows(spark):
     shares = []
     for n in (2000, 8000, 32000):
-        rows = _rows(spark, n, seed=n).where("vector[0] != 1.0 or vector[1] != 2.0").withColumnRenamed("customer_id", "id")
-        index = CellIndex(rows, n, 64)
-        sizes = index.rows.groupBy("cell").count()
-        visits = index.other_cells(index.search_own(10), 10).select("cell").unionByName(index.rows.select("cell"))
-        shares.append(visits.join(sizes, "cell").agg(F.sum("count")).first()[0] / n**2)
+        rows = _rows(spark, n, seed=n).where("vector[0] != 1.0 or vector[1] != 2.0")
+        index = CellIndex(rows.withColumnRenamed("customer_id", "cid"), n, 64)
+        queries = index.place(rows.withColumnRenamed("customer_id", "qid"))
+        visits = index.other_cells(queries, index.search(queries, 10, skip_self=True), 10).select("cell").unionByName(queries.select("cell"))
+        shares.append(visits.join(index.candidates.groupBy("cell").count(), "cell").agg(F.sum("count")).first()[0] / n**2)
     assert shares[2] < shares[1] / 2 < shares[0] / 4
 
 
