@@ -4,7 +4,8 @@ Benchmark items are cut into passages and described by TF-IDF over hashed words,
 document frequencies counted over the whole corpus and over the benchmark. A word is as rare
 as the rarer of the two says, so an item that many documents contain keeps its words. A randomised singular value
 decomposition of the passages gives a small latent space, into which every window of every
-document is projected. Windows with a high cosine to a passage are compared with the whole
+document is projected. Items that this space hardly holds, since they share little with the rest of a
+large benchmark, get further spaces, each spanned by a few of them. Windows with a high cosine to a passage are compared with the whole
 item: the longest common subsequence of their content words, and the words of the item's
 answer (its last sentence), decide. Items of a few words are looked up by their exact words.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ OWN = 0.25  # share of content words that every item has at least; otherwise all
 SHORT = 8  # items of fewer words have to match word by word
 SURE, LIKELY, ANSWER = 0.75, 0.6, 0.5
 ITEM_BYTES = 16 << 20
+HELD = 1 / 3  # length that a passage of length 1 keeps in the latent space; below, its item gets a further space
+SPACES = 4  # further spaces that one pass over the documents searches
 
 
 def plain(data: np.ndarray) -> np.ndarray:
@@ -151,6 +155,25 @@ def latent_space(items: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> n
     return base[:, :RANK]
 
 
+def further_spaces(ids: list[int], texts: list[str], vocabulary: Vocabulary, space: np.ndarray) -> Iterator[tuple[list[int], list[str], np.ndarray]]:
+    """Items with a passage that ``space`` hardly holds, in groups with a space of their own.
+
+    A group has at most ``RANK`` such passages, so its space holds them whole.
+    """
+    row, feature, value, owner = _passages(*text_bytes(pa.array(texts, pa.string())), vocabulary)
+    latent = np.zeros((len(owner), space.shape[1]))
+    np.add.at(latent, row, value[:, None] * space[feature])
+    lost = np.flatnonzero((np.linalg.norm(latent, axis=1) < HELD) & (np.bincount(row, minlength=len(owner)) > 0))
+    for first in range(0, len(lost), RANK):
+        group = lost[first:first + RANK]
+        mine = np.isin(row, group)
+        passages = np.zeros((len(vocabulary.idf), len(group)))
+        passages[feature[mine], np.searchsorted(group, row[mine])] = value[mine]
+        left, values, _ = np.linalg.svd(passages, full_matrices=False)
+        items = np.unique(owner[group]).tolist()
+        yield [ids[i] for i in items], [texts[i] for i in items], left * (values > 1e-9 * values.max())
+
+
 def common_subsequence(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence, with one big-integer step for each element of ``b``."""
     places: dict[int, int] = {}
@@ -295,21 +318,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     found = []
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).orderBy("item_id", "text").collect()
-        ready = prepare([r.item_id for r in rows], [r.text for r in rows], vocabulary, space)
-        shared = spark.sparkContext.broadcast((ready, vocabulary, np.ascontiguousarray((space * vocabulary.idf[:, None]).T, np.float32)))
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items, vocabulary, weighted = shared.value
-            for batch in batches:
-                rows = []
-                for first, part, bounds in slices(*text_bytes(batch["text"])):
-                    words = Words(plain(part), bounds)
-                    rows += [(first + t, i, c) for t, i, c in _matches(words, items, vocabulary, weighted) + _short_matches(words, items)]
-                at = np.array([r[0] for r in rows], np.int64)
-                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(at)), pa.array(items.ids[np.array([r[1] for r in rows], np.int64)], pa.int64()),
-                                                  pa.array([r[2] for r in rows], pa.float64())], ["id", "item_id", "coverage"])
-
-        found.append(docs.select(col(id_col).cast("bigint").alias("id"), col(text_col).alias("text")).mapInArrow(search, schema))
+        ids, texts = [r.item_id for r in rows], [r.text for r in rows]
+        sets = chain([(ids, texts, space)], further_spaces(ids, texts, vocabulary, space))
+        while some := list(islice(sets, SPACES)):
+            ready = [(prepare(i, t, vocabulary, s), np.ascontiguousarray((s * vocabulary.idf[:, None]).T, np.float32)) for i, t, s in some]
+            shared = spark.sparkContext.broadcast((ready, vocabulary))
+
+            def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                ready, vocabulary = shared.value
+                for batch in batches:
+                    rows = []
+                    for first, part, bounds in slices(*text_bytes(batch["text"])):
+                        words = Words(plain(part), bounds)
+                        for items, weighted in ready:
+                            rows += [(first + t, items.ids[i], c) for t, i, c in _matches(words, items, vocabulary, weighted) + _short_matches(words, items)]
+                    at = np.array([r[0] for r in rows], np.int64)
+                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(at)), pa.array([r[1] for r in rows], pa.int64()),
+                                                      pa.array([r[2] for r in rows], pa.float64())], ["id", "item_id", "coverage"])
+
+            found.append(docs.select(col(id_col).cast("bigint").alias("id"), col(text_col).alias("text")).mapInArrow(search, schema))
     out = found[0]
     for more in found[1:]:
         out = out.union(more)

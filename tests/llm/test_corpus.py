@@ -121,6 +121,19 @@ def test_leaks_of_items_made_of_words_that_all_texts_have(spark):
     assert {(x.id, x.item_id) for x in found} == {(i, 0) for i in range(50)}
 
 
+def test_leaks_of_single_items_beside_many_alike(spark):
+    """A made-up benchmark of 200 question forms with 12 variants each, and 100 items that share nothing with them."""
+    r = random.Random(5)
+    forms = [words(r, 24, 3000) for _ in range(200)]
+    items = [" ".join(f[:20] + words(r, 4, 3000)) for f in forms for _ in range(12)]
+    singles = [" ".join(f"s{r.randrange(3000)}" for _ in range(24)) for _ in range(100)]
+    around = lambda: " ".join(words(r, 60, 3000))
+    docs = spark.createDataFrame([(i, f"{around()} {t} {around()}") for i, t in enumerate(singles)], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(singles + items)), "item_id long, text string")
+    found = {(f.id, f.item_id) for f in benchmark_leaks(docs, bench).collect()}
+    assert found == {(i, i) for i in range(100)}
+
+
 def test_leaks_of_short_items_word_by_word(spark):
     docs = [(1, "He asked: Who wrote Emma? Nobody knew."), (2, "who wrote"), (3, "emma who wrote it"), (4, "Emma"), (5, "who wrote emma")]
     items = [(1, "Who wrote Emma?"), (2, "who wrote emma"), (3, "Emma."), (4, "?!"), (5, "knew who")]
