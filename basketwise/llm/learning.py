@@ -12,15 +12,16 @@ SAMPLE_DOCS = 4000
 LONGEST = 20_000
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str, most: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels of at most ``most`` documents in hash order, none longer than ``LONGEST`` characters.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str, most: int = SAMPLE_DOCS,
+                   longest: int = LONGEST) -> tuple[list[str], np.ndarray]:
+    """Texts and 0/1 labels of the first ``most`` labelled documents in hash order, of those of at most ``longest`` characters.
 
     Rows without label are skipped; of rows that repeat an id, the largest label counts.
     """
     known = labels.where(col(label).isNotNull()).groupBy(col(id_col).alias("id")).agg(F.max(col(label)).alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(most)
-    rows = (docs.where(F.length(col(text_col)) <= LONGEST).select(col(id_col).alias("id"), col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id").orderBy("id", "text").collect())
+    texts = docs.where(F.length(col(text_col)) <= longest).select(col(id_col).alias("id"), col(text_col).alias("text"))
+    chosen = known.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(most)
+    rows = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").collect()
     return [r.text for r in rows], np.array([r.label for r in rows], float)
 
 

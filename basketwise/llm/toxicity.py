@@ -6,8 +6,9 @@ tokens, by word and by word beginning, together with how toxic tokens follow eac
 Forward-backward marginals give each token's probability; their sum and maximum over a
 document, calibrated on the document labels, give its score.
 
-With two states, the forward and backward messages are plain odds. Texts are cut into
-chains of ``CHAIN`` tokens that run side by side.
+With two states, the forward and backward messages are plain odds. Texts are dealt into
+pieces of ``PIECE`` tokens that run side by side; those whose neighbours then hand over another
+message run again, until every text has the messages of one whole chain.
 """
 
 from __future__ import annotations
@@ -27,18 +28,33 @@ from basketwise.llm.decontaminate import plain
 from basketwise.llm.learning import labelled_texts, logistic_regression, sigmoid
 
 FEATURES = 1 << 16
-CHAIN = 128
+PIECE = 128
 BEGINNING = 6  # bytes
 
 
-def chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first and last token of every chain, from long to short."""
-    pieces = -(-np.diff(bounds) // CHAIN)
-    text = np.repeat(np.arange(len(pieces)), pieces)
-    starts = bounds[text] + CHAIN * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    ends = np.minimum(starts + CHAIN, bounds[text + 1])
-    order = np.argsort(starts - ends, kind="stable")
-    return text[order], starts[order], ends[order]
+@dataclass
+class Pieces:
+    """First and last token of every piece, from long to short, and whether it goes on from, or into, another one."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    goes_on: np.ndarray
+    has_next: np.ndarray
+
+    @classmethod
+    def of(cls, bounds: np.ndarray) -> Pieces:
+        pieces = -(-np.diff(bounds) // PIECE)
+        text = np.repeat(np.arange(len(pieces)), pieces)
+        starts = bounds[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        ends = np.minimum(starts + PIECE, bounds[text + 1])
+        order = np.argsort(starts - ends, kind="stable")
+        return cls(starts[order], ends[order], (starts > bounds[text])[order], (ends < bounds[text + 1])[order])
+
+    def steps(self, some: np.ndarray) -> list[np.ndarray]:
+        """The tokens at place 1, 2 and so on of the pieces ``some``."""
+        starts, sizes = self.starts[some], (self.ends - self.starts)[some]
+        live = np.searchsorted(-sizes, -np.arange(PIECE), side="left")
+        return [starts[:n] + at for at, n in enumerate(live.tolist()) if at and n]
 
 
 def token_features(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -56,40 +72,50 @@ class Field:
     weights: np.ndarray
     steps: np.ndarray
 
-    def messages(self, emission: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def messages(self, emission: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
         """Forward and backward odds of the toxic state at every token; both exclude nothing but their own side."""
         (a, b), (c, d) = np.exp(self.steps)
         odds = np.exp(np.clip(emission, -30, 30))
         forward, backward = odds.copy(), np.ones(len(emission))
-        sizes = ends - starts
-        live = np.searchsorted(-sizes, -np.arange(CHAIN), side="left")
-        for at in range(1, CHAIN):
-            now = starts[:live[at]] + at
+
+        def onward(now: np.ndarray) -> None:
             before = forward[now - 1]
             forward[now] = odds[now] * (b + d * before) / (a + c * before)
-        for at in range(CHAIN - 1, 0, -1):
-            now = starts[:live[at]] + at
+
+        def back(now: np.ndarray) -> None:
             after = odds[now] * backward[now]
             backward[now - 1] = (c + d * after) / (a + b * after)
+
+        every = np.arange(len(pieces.starts))
+        for linked, edge, given, step, turn in ((pieces.goes_on, pieces.starts, forward, onward, 1), (pieces.has_next, pieces.ends, backward, back, -1)):
+            # What a piece is given stands right before its first token, or at the first token after it.
+            place = np.where(linked, edge - (turn == 1), 0)
+            used, todo = np.full(len(every), np.nan), every
+            while len(todo):
+                used[todo] = given[place[todo]]
+                step(edge[todo][linked[todo]])
+                for now in pieces.steps(todo)[::turn]:
+                    step(now)
+                todo = np.flatnonzero(linked & (np.abs(given[place] - used) > 1e-12 * used)) if linked.any() else every[:0]
         return forward, backward
 
-    def marginals(self, word: np.ndarray, beginning: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        forward, backward = self.messages(self.weights[word] + self.weights[beginning] + self.weights[-1], starts, ends)
+    def marginals(self, word: np.ndarray, beginning: np.ndarray, pieces: Pieces) -> np.ndarray:
+        forward, backward = self.messages(self.weights[word] + self.weights[beginning] + self.weights[-1], pieces)
         odds = forward * backward
         return odds / (1 + odds)
 
 
-def train_field(word: np.ndarray, beginning: np.ndarray, toxic: np.ndarray, starts: np.ndarray, ends: np.ndarray, rounds: int = 60) -> Field:
+def train_field(word: np.ndarray, beginning: np.ndarray, toxic: np.ndarray, pieces: Pieces, rounds: int = 60) -> Field:
     """Maximum likelihood with a small penalty, by gradient steps scaled per weight."""
     field = Field(np.zeros(2 * FEATURES + 1), np.zeros((2, 2)))
     field.weights[-1] = -4.0
     inner = np.ones(len(word), bool)
-    inner[starts] = False
+    inner[pieces.starts[~pieces.goes_on]] = False
     inner = np.flatnonzero(inner)
     seen, seen_steps = np.full(len(field.weights), 1e-6), np.full((2, 2), 1e-6)
     for _ in range(rounds):
         emission = field.weights[word] + field.weights[beginning] + field.weights[-1]
-        forward, backward = field.messages(emission, starts, ends)
+        forward, backward = field.messages(emission, pieces)
         odds = forward * backward
         miss = toxic - odds / (1 + odds)
         slope = np.bincount(word, miss, len(field.weights)) + np.bincount(beginning, miss, len(field.weights)) - 0.05 * field.weights
@@ -138,11 +164,11 @@ def score_toxicity(docs: DataFrame, learn: DataFrame, labels: DataFrame, label:
     data = plain(data)
     words = Words(data, offsets)
     word, beginning = token_features(data, words)
-    _, starts, ends = chains(words.bounds)
+    pieces = Pieces.of(words.bounds)
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     toxic = toxic_tokens(word, text, truth) | toxic_tokens(beginning, text, truth) if len(text) else np.zeros(0, bool)
-    field = train_field(word, beginning, toxic.astype(float), starts, ends) if toxic.any() else Field(np.zeros(2 * FEATURES + 1) - 10.0, np.zeros((2, 2)))
-    level = logistic_regression(document_features(field.marginals(word, beginning, starts, ends), words.bounds), truth, 0.01) if len(texts) else np.zeros(3)
+    field = train_field(word, beginning, toxic.astype(float), pieces) if toxic.any() else Field(np.zeros(2 * FEATURES + 1) - 10.0, np.zeros((2, 2)))
+    level = logistic_regression(document_features(field.marginals(word, beginning, pieces), words.bounds), truth, 0.01) if len(texts) else np.zeros(3)
     shared = docs.sparkSession.sparkContext.broadcast((field, level))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +178,7 @@ def score_toxicity(docs: DataFrame, learn: DataFrame, labels: DataFrame, label:
             for _, part, bounds in slices(*text_bytes(batch["text"]), 1 << 21):
                 part = plain(part)
                 words = Words(part, bounds)
-                _, starts, ends = chains(words.bounds)
-                marginals = field.marginals(*token_features(part, words), starts, ends)
+                marginals = field.marginals(*token_features(part, words), Pieces.of(words.bounds))
                 scores.append(sigmoid(document_features(marginals, words.bounds) @ level[:-1] + level[-1]))
                 found, owner = toxic_spans(marginals, words, bounds)
                 spans.append(found)
