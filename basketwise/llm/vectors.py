@@ -125,20 +125,27 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     parts = F.coalesce(F.get(F.array(*(F.lit(crowded.get(c, 1)) for c in range(k * k))), F.col("cell")), F.lit(1)) if crowded else F.lit(1)
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     items = placed.select("cell", own.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("turn"), "id", "copies", "v")
-    queries = placed.select(F.explode("visits").alias("cell"), "id", "v").select(
-        "cell", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), own.alias("turn"), "id", "v")
+    queries = placed.select(F.explode("visits").alias("cell"), "id", "copies", "v", F.col("cell").alias("home")).select(
+        "cell", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), own.alias("turn"), "id", "copies", "v", "home")
 
     def compare(query: pa.Table, item: pa.Table) -> pa.Table:
         q, i = query["id"].to_numpy(), item["id"].to_numpy()
         out = [(np.zeros(0, np.int64),) * 3]
         if len(q) and len(i):
             x, y, copies = matrix(query["v"], width), matrix(item["v"], width), item["copies"].to_numpy()
+            home, same = query["home"].to_numpy(), query["copies"].to_numpy()
             for a in range(0, len(q), BLOCK):
                 part = q[a:a + BLOCK]
                 near = (x[a:a + BLOCK] @ y.T >= similarity) & (part[:, None] != i[None, :])
                 left, right = linked_groups(near, part, i)
+                if not near.any():
+                    continue
                 some, hit = near.any(axis=1), near.any(axis=0)
-                out += [(part[some], left[some], (near @ copies)[some]), (i[hit], right[hit], np.zeros(hit.sum(), np.int64))]
+                # A link counts for the item too, unless the item finds the query itself.
+                finds = np.zeros((hit.sum(), k * k), bool)
+                np.put_along_axis(finds, index.traverse(y[hit], index.visits), True, axis=1)
+                back = near[:, hit] & ~finds[:, home[a:a + BLOCK]].T
+                out += [(part[some], left[some], (near @ copies)[some]), (i[hit], right[hit], same[a:a + BLOCK] @ back)]
         return pa.table({n: np.concatenate([o[j] for o in out]) for j, n in enumerate(("id", "other", "n"))})
 
     keys = ["cell", "part", "turn"]

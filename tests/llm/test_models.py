@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from basketwise.llm import queries
 from basketwise.llm.context_tree import score_texts
+from basketwise.llm.learning import labelled_texts
 from basketwise.llm.quality import score_quality
-from basketwise.llm.toxicity import score_toxicity
+from basketwise.llm.toxicity import Field, Pieces, score_toxicity
 from basketwise.llm.vectors import near_vectors
 
 
@@ -40,6 +41,46 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i] == (0, i) for i, _ in odd)
 
 
+def test_links_count_at_both_ends(spark):
+    """Made-up pairs just above the limit, whose members often lie in cells that only one of them searches."""
+    r = np.random.default_rng(6)
+    x, noise = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in r.standard_normal((2, 2500, 32)))
+    noise -= (noise * x).sum(axis=1, keepdims=True) * x
+    y = 0.951 * x + math.sqrt(1 - 0.951 ** 2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([x, y]))], "vec_id long, embedding array<double>")
+    got = {g.id: (g.n_links, g.component) for g in near_vectors(rows).collect()}
+    assert all(got[i][0] == got[i + 2500][0] == (got[i + 2500][1] == i) for i in range(2500))
+    assert sum(n for n, _ in got.values()) > 0.98 * 5000
+
+
+def test_the_sample_is_full_while_documents_have_labels(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = spark.range(20000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    assert [len(labelled_texts(docs, labels, "toxic", "doc_id", "text", most)[0]) for most in (4000, 100)] == [300, 100]
+
+
+def test_marginals_of_long_texts_equal_one_whole_chain():
+    r = np.random.default_rng(1)
+    sizes = [1000, 0, 3, 128, 129, 700]
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    emission = 2 * r.standard_normal(bounds[-1])
+    field = Field(np.zeros(1), np.array([[1.5, -1.0], [-2.0, 1.2]]))
+    forward, backward = field.messages(emission, Pieces.of(bounds))
+    got = forward * backward / (1 + forward * backward)
+    step = np.exp(field.steps)
+    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        own = np.column_stack([np.ones(last - first), np.exp(emission[first:last])])
+        ahead, behind = own.copy(), np.ones_like(own)
+        for t in range(1, last - first):
+            ahead[t] *= ahead[t - 1] @ step
+            ahead[t] /= ahead[t].sum()
+        for t in range(last - first - 1, 0, -1):
+            behind[t - 1] = step @ (own[t] * behind[t])
+            behind[t - 1] /= behind[t - 1].sum()
+        both = ahead * behind
+        assert np.allclose(got[first:last], both[:, 1] / both.sum(axis=1), atol=1e-9)
+
+
 def krichevsky_trofimov(a, b):
     return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
