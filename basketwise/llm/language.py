@@ -4,7 +4,8 @@ For each language, a suffix automaton of labelled text recognises every string t
 in it. A document is parsed greedily into the longest phrases that the automaton knows:
 the fewer phrases a text needs, the closer it is to the language. Texts are cut into short
 segments that run through the automata side by side, so a batch costs a few array
-operations per byte position, however long its longest text is.
+operations per byte position, however long its longest text is. Phrases that cross from one segment to the
+next are then joined, so the result is that of parsing each text in one piece.
 """
 
 from __future__ import annotations
@@ -70,24 +71,62 @@ def suffix_automaton(codes: np.ndarray, letters: int) -> np.ndarray:
     return out
 
 
-def count_phrases(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Phrases of the greedy parse of each segment; segments are ordered from long to short."""
-    letters = automaton.shape[1]
-    flat = automaton.ravel()
-    end = len(automaton) - 1
+def parse_segments(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of the greedy parse of each segment on its own, and the state in which it ends."""
+    flat, letters, end = automaton.ravel(), automaton.shape[1], len(automaton) - 1
+    order = np.argsort(starts - ends, kind="stable")  # from long to short
+    first, sizes = starts[order], (ends - starts)[order]
     state = np.full(len(starts), end)
     phrases = np.zeros(len(starts), np.int64)
-    sizes = ends - starts
     live = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
     for at, n in enumerate(live.tolist()):
-        code = codes[starts[:n] + at]
+        code = codes[first[:n] + at]
         following = flat[state[:n] * letters + code]
         broken = np.flatnonzero(following < 0)
         phrases[broken] += 1
-        first = flat[code[broken]]
-        following[broken] = np.where(first < 0, end, first)
+        again = flat[code[broken]]
+        following[broken] = np.where(again < 0, end, again)
         state[:n] = following
-    return phrases
+    back = np.argsort(order)
+    return phrases[back], state[back]
+
+
+def join_segments(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, continues: np.ndarray,
+                  phrases: np.ndarray, state: np.ndarray) -> None:
+    """Correct the phrases and end states of segments that continue the text of the one before them.
+
+    Such a segment is parsed again from the state in which the one before it ends, beside its earlier
+    parse. Once both are in the same state, they stay equal, mostly after a few phrases. Where they differ up to the
+    end, the next segment is corrected again. So the sum over a text is that of one parse of the whole.
+    """
+    flat, letters, end = automaton.ravel(), automaton.shape[1], len(automaton) - 1
+
+    def step(at_state: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        following = flat[at_state * letters + code]
+        broken = following < 0
+        again = flat[code]
+        return np.where(broken, np.where(again < 0, end, again), following), broken.astype(np.int64)
+
+    entered = np.full(len(starts), end)
+    todo = np.flatnonzero(continues)
+    while len(todo):
+        segment, place, old, new = todo, starts[todo], entered[todo], state[todo - 1]
+        entered[todo] = new
+        changed = []
+        while len(segment):
+            over = (place == ends[segment]) & (old != new)
+            state[segment[over]] = new[over]
+            changed.append(segment[over])
+            going = (old != new) & ~over
+            segment, place, old, new = segment[going], place[going], old[going], new[going]
+            code = codes[place]
+            old, before = step(old, code)
+            new, now = step(new, code)
+            phrases[segment] += now - before
+            place = place + 1
+        todo = np.sort(np.concatenate(changed)) + 1
+        todo = todo[todo < len(starts)]
+        todo = todo[continues[todo]]
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, sample_bytes: int) -> dict[str, bytes]:
@@ -138,7 +177,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
             data, offsets = text_bytes(batch["text"])
             counts = [np.zeros((0, len(names)))]
             for _, part, bounds in slices(data, offsets, 1 << 23):
-                counts.append(_phrases(automata.value, codes[lower_ascii(part)], bounds))
+                counts.append(count_phrases(automata.value, codes[lower_ascii(part)], bounds))
             phrases = np.concatenate(counts) + 1.0
             ranked = np.sort(phrases, axis=1)
             best = phrases.argmin(axis=1) if names else np.zeros(len(phrases), int)
@@ -154,15 +193,16 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
     return out.select("row.*", F.col("text").alias(text_col), "lang_pred", "score")
 
 
-def _phrases(automata: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Phrases per text and language."""
+def count_phrases(automata: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Phrases of the greedy parse of each whole text (row) by each automaton (column)."""
     pieces = -(-np.diff(bounds) // SEGMENT)
     text = np.repeat(np.arange(len(pieces)), pieces)
-    starts = bounds[text] + SEGMENT * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    place = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = bounds[text] + SEGMENT * place
     ends = np.minimum(starts + SEGMENT, bounds[text + 1])
-    order = np.argsort(starts - ends, kind="stable")
     out = np.zeros((len(pieces), len(automata)))
     for i, automaton in enumerate(automata):
-        phrases = count_phrases(automaton, codes, starts[order], ends[order])
-        out[:, i] = np.bincount(text[order], phrases, len(pieces))
+        phrases, state = parse_segments(automaton, codes, starts, ends)
+        join_segments(automaton, codes, starts, ends, place > 0, phrases, state)
+        out[:, i] = np.bincount(text, phrases, len(pieces))
     return out

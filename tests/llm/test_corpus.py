@@ -152,20 +152,28 @@ def test_common_subsequence():
         assert common_subsequence(a, b) == table[-1][-1]
 
 
-def test_phrases_equal_greedy_parse():
+@pytest.mark.parametrize("letters,run", [(3, 1), (4, 1), (3, 700)])
+def test_phrases_equal_greedy_parse(letters, run):
+    """Texts of all lengths around a segment's, one of them with phrases longer than a segment."""
     import numpy as np
 
     r = np.random.default_rng(4)
-    known, text = r.integers(0, 3, 200), r.integers(0, 4, 300)
-    automaton = suffix_automaton(known.astype(np.uint8), 4)
-    string, at, phrases = known.astype("uint8").tobytes(), 0, 0
-    while at < len(text):
-        end = at + 1
-        while end <= len(text) and text[at:end].astype("uint8").tobytes() in string:
-            end += 1
-        at = max(end - 1, at + 1)
-        phrases += 1
-    assert count_phrases(automaton, text, np.array([0]), np.array([300])).tolist() == [phrases]
+    known = np.concatenate([r.integers(0, 3, 200), np.zeros(run, int), r.integers(0, 3, 900)]).astype(np.uint8)
+    texts = [r.integers(0, letters, n).astype(np.uint8) for n in (0, 1, 255, 256, 257, 3000, 0)]
+    texts += [known[100:1000], np.zeros(2000, np.uint8), np.tile(known[150:900], 3)]
+    automaton, string = suffix_automaton(known, 4), known.tobytes()
+    expected = []
+    for text in (t.tobytes() for t in texts):
+        at = phrases = 0
+        while at < len(text):
+            end = at + 1
+            while end <= len(text) and text[at:end] in string:
+                end += 1
+            at = max(end - 1, at + 1)
+            phrases += 1
+        expected.append([phrases])
+    bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    assert count_phrases([automaton], np.concatenate(texts), bounds).tolist() == expected
 
 
 def test_languages_on_held_out_documents(spark, mid_root):
