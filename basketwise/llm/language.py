@@ -23,6 +23,7 @@ from basketwise.llm.columns import col, row_of
 
 UNKNOWN = "und"
 SEGMENT = 256
+FEW = 32
 SAMPLE_BYTES = 40_000
 
 
@@ -109,7 +110,7 @@ def join_segments(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray,
 
     entered = np.full(len(starts), end)
     todo = np.flatnonzero(continues)
-    while len(todo):
+    while len(todo) > FEW:
         segment, place, old, new = todo, starts[todo], entered[todo], state[todo - 1]
         entered[todo] = new
         changed = []
@@ -127,6 +128,24 @@ def join_segments(automaton: np.ndarray, codes: np.ndarray, starts: np.ndarray,
         todo = np.sort(np.concatenate(changed)) + 1
         todo = todo[todo < len(starts)]
         todo = todo[continues[todo]]
+    # Repetitive texts can stay different for long: a few segments are followed one by one, which array operations would slow down.
+    arrows = memoryview(flat)
+    for i in todo.tolist():
+        while i < len(starts) and continues[i] and entered[i] != state[i - 1]:
+            pair = [int(entered[i]), int(state[i - 1])]
+            entered[i] = pair[1]
+            for code in codes[starts[i]:ends[i]].tolist():
+                for side in (0, 1):
+                    following = arrows[pair[side] * letters + code]
+                    if following < 0:
+                        phrases[i] += 2 * side - 1
+                        following = arrows[code] if arrows[code] >= 0 else end
+                    pair[side] = following
+                if pair[0] == pair[1]:
+                    break
+            else:
+                state[i] = pair[1]
+            i += 1
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, sample_bytes: int) -> dict[str, bytes]:
