@@ -24,16 +24,18 @@ def bin_of(v: Column, lo: float, width: float, bins: int) -> Column:
 
 
 def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, groups: list[str] | None = None,
-              bounds: tuple[float, float] | None = None) -> DataFrame:
+              bounds: tuple[float, float] | None = None, weight: str | None = None) -> DataFrame:
     """(groups..., bin, lo, hi, n) over the non-null values of ``column``.
 
     ``bounds`` fixes (lo, hi) instead of taking the values' own minimum and maximum.
+    A row counts as often as its column ``weight`` says, once without it.
     """
     groups = groups or []
     if bins < 1:
         raise ValueError("bins must be positive")
     spark = df.sparkSession
-    values = df.select(*groups, F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    times = F.lit(1) if weight is None else F.col(weight)
+    values = df.select(*groups, F.col(column).cast("double").alias("v"), times.alias("times")).where(F.col("v").isNotNull())
     if bounds is None:
         stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
         bounds = None if stats["lo"] is None else (float(stats["lo"]), float(stats["hi"]))
@@ -45,7 +47,7 @@ def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, groups: list
     n_bins = 1 if lo == hi else bins
     width = 0.0 if lo == hi else (hi - lo) / bins
     bin_col = F.lit(1) if lo == hi else bin_of(F.col("v"), lo, width, bins)
-    counts = values.select(*groups, bin_col.alias("bin")).groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.select(*groups, "times", bin_col.alias("bin")).groupBy(*groups, "bin").agg(F.sum("times").alias("n"))
     keys = values.select(*groups).distinct() if groups else spark.range(1).select()
     frame = keys.select(*groups, F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))
     b = F.col("bin").cast("double")

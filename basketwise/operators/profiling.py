@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.columns import CODE_COLUMNS, matching_columns
 from basketwise.functions.histogram import histogram
-from basketwise.functions.quantiles import exact_quantiles
+from basketwise.functions.quantiles import exact_quantiles_of
 from basketwise.operators.purchases import active_customers, daily_purchase_stats
+from basketwise.session import materialize
 
 
 def article_codes(articles: DataFrame) -> DataFrame:
@@ -99,25 +100,27 @@ GROUPINGS = ("fashion_news_frequency", "club_member_status", "FN", "Active")
 
 
 def grouped_age_histogram(purchases: DataFrame, shoppers_filled: DataFrame, bins: int = 30) -> DataFrame:
-    """Buyers' age histograms per value of four attributes, on edges shared by all buyers."""
+    """Buyers' age histograms per value of four attributes, on edges shared by all buyers.
+
+    One aggregation with a grouping set per attribute counts the buyers of each value and age. That
+    small table gives the edges and the histograms, so the purchases are read once.
+    """
     buyers = shoppers_filled.join(active_customers(purchases, shoppers_filled).select("customer_id"),
                                   "customer_id", "left_semi").where(F.col("age").isNotNull())
-    long = None
-    for g in GROUPINGS:
-        p = buyers.where(F.col(g).isNotNull()).select(
-            F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value"), "age")
-        long = p if long is None else long.unionByName(p)
-    stats = buyers.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).first()
-    if stats["lo"] is None:
-        return buyers.sparkSession.createDataFrame(
-            [], "grouping string, group_value string, bin int, lo double, hi double, n bigint")
-    return histogram(long, "age", bins, ["grouping", "group_value"], (float(stats["lo"]), float(stats["hi"])))
+    grouping = F.coalesce(*[F.when(F.grouping(g) == 0, F.lit(g)) for g in GROUPINGS])
+    counted = buyers.groupingSets([[g, "age"] for g in GROUPINGS], *GROUPINGS, "age").agg(
+        grouping.alias("grouping"), F.count(F.lit(1)).alias("buyers"))
+    value = F.coalesce(*[F.col(g).cast("string") for g in GROUPINGS])
+    ages = materialize(counted.select("grouping", value.alias("group_value"), "age", "buyers"), "buyer-ages")
+    lo, hi = ages.agg(F.min("age").cast("double"), F.max("age").cast("double")).first()
+    return histogram(ages.where(F.col("group_value").isNotNull()), "age", bins, ["grouping", "group_value"],
+                     None if lo is None else (lo, hi), "buyers")
 
 
 def summarize(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per column.
 
-    The moments of all columns come from one aggregation; quartiles need their own passes.
+    The moments of all columns come from one aggregation, and their quartiles share a few more passes.
     """
     spark = df.sparkSession
     aggs = []
@@ -126,9 +129,10 @@ def summarize(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
                  F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     s = df.agg(*aggs).first()
+    quartiles = exact_quantiles_of(df, columns, [0.25, 0.5, 0.75])
     rows = []
     for i, c in enumerate(columns):
-        _, (q1, q2, q3) = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        _, (q1, q2, q3) = quartiles[c]
         sd = s[f"sd{i}"] if s[f"n{i}"] >= 2 else None
         rows.append((table_name, c, s[f"n{i}"], s[f"mean{i}"], sd, s[f"lo{i}"], q1, q2, q3, s[f"hi{i}"]))
     return spark.createDataFrame(rows, "table_name string, column_name string, n bigint, mean double, stddev double, "

@@ -106,9 +106,15 @@ def unpurchased_articles(purchases: DataFrame, articles: DataFrame, since: str |
     return articles.select("article_id", "detail_desc").join(sold, "article_id", "left_anti")
 
 
-def recent_articles(purchases: DataFrame, n_recent: int = 10) -> DataFrame:
-    """Each buyer's latest ``n_recent`` rows, newest first, ties by ascending article id."""
-    ranked = top_n(valid_purchases(purchases).select("customer_id", "article_id", "t_dat"),
+def recent_articles(purchases: DataFrame, n_recent: int = 10, as_of: str | None = None) -> DataFrame:
+    """Each buyer's latest ``n_recent`` rows, newest first, ties by ascending article id.
+
+    With ``as_of``, a purchase after that day fails the job, as in ``enriched_transactions``.
+    """
+    rows = valid_purchases(purchases)
+    if as_of is not None:
+        rows = rows.where(not_after("t_dat", as_of))
+    ranked = top_n(rows.select("customer_id", "article_id", "t_dat"),
                    ["customer_id"], [F.col("t_dat").desc(), F.col("article_id").asc()], n_recent)
     return ranked.select("customer_id", F.col("rank").cast("int"), "article_id", "t_dat")
 

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise import DEFAULT_AS_OF
-from basketwise.operators import evaluation, factorize, features, indexing, neighbors, profiling
+from basketwise.operators import evaluation, factorize, features, indexing, neighbors, newcomers, profiling
 from basketwise.operators import purchases as P
 from basketwise.operators import ratings as R
 from basketwise.operators import recommend as RC
 from basketwise.operators import text
 from basketwise.plans import exports, screening, serving
 from basketwise.plans.training import MODEL_TABLES, ModelBuilder, StoredModel, train_models as _train
-from basketwise.session import scratch_path
+from basketwise.session import job_path, scratch_path
 from basketwise.sources import schemas
 from basketwise.sources.model_store import ModelStore
 from basketwise.sources.tables import (fill_shopper_defaults, load_raw_tables, read_requests, read_shoppers,
@@ -84,7 +84,7 @@ def unpurchased_articles(spark: SparkSession, root: str, since: str | None = Non
 
 def recent_articles(spark: SparkSession, root: str, n_recent: int = 10) -> DataFrame:
     """Each buyer's ``n_recent`` latest purchase rows, newest first; rank 1 seeds item recommendations."""
-    return P.recent_articles(ingest_purchases(spark, root), n_recent)
+    return P.recent_articles(ingest_purchases(spark, root), n_recent, DEFAULT_AS_OF)
 
 
 def repeat_purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -366,12 +366,12 @@ def recommend_batch(spark: SparkSession, root: str) -> DataFrame:
     train_models(spark, root, store_root)
     model = StoredModel.load(ModelStore(spark, store_root))
     requests = read_requests(spark, table_path(root, "rec_requests"))
-    return serving.recommend_batch(spark, model, requests, model.clean_articles, scratch_path(spark, "answers"))
+    return serving.recommend_batch(spark, model, requests, model.clean_articles, job_path(spark, "answers", root))
 
 
 def recommend_everyone(spark: SparkSession, root: str) -> DataFrame:
     """Five recommendations from each of the five approaches for every customer, written as one table."""
-    return serving.recommend_everyone(spark, _builder(spark, root), scratch_path(spark, "everyone"))
+    return serving.recommend_everyone(spark, _builder(spark, root), job_path(spark, "everyone", root))
 
 
 def request_history(spark: SparkSession, root: str) -> DataFrame:
@@ -406,3 +406,16 @@ def holdout_hit_rate(spark: SparkSession, root: str, cutoff: str = evaluation.CU
     """Precision at 5 of each approach when trained before ``cutoff`` and scored on later purchases."""
     raw = load_raw_tables(spark, root)
     return evaluation.holdout_hit_rate(raw, cutoff)
+
+
+def recommend_newcomers(spark: SparkSession, root: str, n: int = RC.DEFAULT_N) -> DataFrame:
+    """For every registered shopper who never bought, the articles that buyers of their age rate highest."""
+    b = _builder(spark, root)
+    return newcomers.recommend_newcomers(b.raw.purchases, b.shoppers, b.interaction_ratings, b.clean_customers, n)
+
+
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Customers served, share of the catalog shown and share of owned articles, per approach."""
+    b = _builder(spark, root)
+    recs = serving.recommend_everyone(spark, b, job_path(spark, "everyone", root))
+    return evaluation.recommendation_coverage(recs, b.raw.articles, b.interaction_ratings)

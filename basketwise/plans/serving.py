@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketwise.operators import features, purchases, recommend
 from basketwise.operators.factorize import loadings_from_factors
+from basketwise.sources.model_store import ModelStore
 
 APPROACHES = ("cf", "cfmf", "cbi", "cbu", "cbup")
 DEFAULT_REQUEST_N = 5
@@ -67,10 +68,12 @@ def answer_requests(model, requests: DataFrame, descriptions: DataFrame) -> Data
         "request_id", "customer_id", "approach", "rank", "article_id", "score", "description")
 
 
-def recommend_batch(spark: SparkSession, model, requests: DataFrame, descriptions: DataFrame, out_path: str) -> DataFrame:
-    """Answer a request batch and write the answer table (a rerun replaces it whole)."""
-    answer_requests(model, requests, descriptions).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def recommend_batch(spark: SparkSession, model, requests: DataFrame, descriptions: DataFrame, out_root: str) -> DataFrame:
+    """Answer a request batch and publish the answers as table ``answers`` of the store at ``out_root``.
+
+    Until a run has written all its answers, readers of the store get those of the run before.
+    """
+    return ModelStore(spark, out_root).publish("answers", answer_requests(model, requests, descriptions))
 
 
 def everyone(model, n: int = DEFAULT_REQUEST_N) -> DataFrame:
@@ -83,9 +86,9 @@ def everyone(model, n: int = DEFAULT_REQUEST_N) -> DataFrame:
     return out
 
 
-def recommend_everyone(spark: SparkSession, model, out_path: str, n: int = DEFAULT_REQUEST_N) -> DataFrame:
-    everyone(model, n).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def recommend_everyone(spark: SparkSession, model, out_root: str, n: int = DEFAULT_REQUEST_N) -> DataFrame:
+    """Publish five recommendations from each approach for every customer as table ``everyone`` of the store at ``out_root``."""
+    return ModelStore(spark, out_root).publish("everyone", everyone(model, n))
 
 
 def request_history(requests: DataFrame, recent: DataFrame, descriptions: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ class ModelBuilder:
 
     @cached_property
     def recent_articles(self) -> DataFrame:
-        return purchases.recent_articles(self.raw.purchases)
+        return purchases.recent_articles(self.raw.purchases, as_of=self.as_of)
 
     @cached_property
     def customer_profiles(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,6 +58,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{parent}/basketwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job's results for one input folder: the same one for each run, under the shared checkpoint folder."""
+    parent = scratch_path(spark, name).rsplit("/", 1)[0]
+    return f"{parent}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def to_local(path: str) -> str:
     """The local filesystem path of a ``file:`` URI, for small marker files."""
     if path.startswith("file://"):
