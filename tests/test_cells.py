@@ -62,3 +62,15 @@ def test_boxes_reach_every_member():
     near = ((v[:50, None] - v[None]) ** 2).sum(axis=2) <= 1.5
     assert {(r, c) for r, m in zip(*np.nonzero(near)) for c in [cell[m]]} <= set(zip(row.tolist(), found.tolist()))
     assert len(row) < 50 * splits.cells
+
+
+def test_an_approximate_search_copies_a_row_to_few_cells(spark):
+    rows = _rows(spark, 4000).withColumnRenamed("customer_id", "cid")
+    centers = np.array([r.vector for r in rows.where("cid < 'c000100'").collect()])
+    index = CellIndex.around(rows, centers / np.linalg.norm(centers, axis=1)[:, None], 50)
+    queries = index.place(rows.withColumnRenamed("cid", "qid"))
+    visits = index.other_cells(queries, index.search(queries, 5, skip_self=True), 5)
+    assert visits.count() < 10 * 4000
+    got = {(r.qid, r.cid) for r in index.top_k(rows.withColumnRenamed("cid", "qid"), 5, skip_self=True).collect()}
+    every = {(r.qid, r.cid) for r in cell_top_k(rows, "cid", 5).collect()}
+    assert len(got & every) >= 0.99 * len(every)
