@@ -5,9 +5,8 @@
   and a purchase dated ahead cannot push others out; the price is one small state entry per
   group.
 * ``decayed_scores_stream`` -- recency-weighted raw score per customer and article. The
-  square of same-day repeats makes the score non-additive across batches, so each pair
-  keeps its per-day (rows, priced rows) in ``applyInPandasWithState`` state and re-emits
-  its score when a batch touches it.
+  square of same-day repeats makes the score non-additive across batches, so a native
+  aggregation keeps the rows and priced rows of each pair and day, and reading adds up the days.
 * ``recent_articles_stream`` -- each buyer's latest rows. The state per buyer is the
   current top ``n`` only, so it stays bounded however much a buyer purchases.
 * ``weekly_sales_stream``  -- units, revenue and buyers per purchase week and channel.
@@ -80,48 +79,25 @@ def read_daily_stats(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---- recency scores -----------------------------------------------------------------------
 
-_SCORE_STATE = "days array<int>, rows array<bigint>, priced array<bigint>"
-_SCORE_OUT = "customer_id string, article_id bigint, raw_score double"
-
-
-def _pair_scores(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    ages, rows, priced = [], [], []
-    if state.exists:
-        d, r, p = state.get
-        ages.append(np.asarray(d, dtype=np.int64))
-        rows.append(np.asarray(r, dtype=np.int64))
-        priced.append(np.asarray(p, dtype=np.int64))
-    for pdf in batches:
-        ages.append(pdf["age"].to_numpy(dtype=np.int64))
-        rows.append(np.ones(len(pdf), dtype=np.int64))
-        priced.append(pdf["priced"].to_numpy(dtype=np.int64))
-    days, inv = np.unique(np.concatenate(ages), return_inverse=True)
-    n_rows = np.bincount(inv, weights=np.concatenate(rows)).astype(np.int64)
-    n_priced = np.bincount(inv, weights=np.concatenate(priced)).astype(np.int64)
-    state.update((days.tolist(), n_rows.tolist(), n_priced.tolist()))
-    raw = float(np.sum(n_rows * n_priced / (days + 1.0)))
-    yield pd.DataFrame({"customer_id": [key[0]], "article_id": [key[1]], "raw_score": [raw]})
-
-
 def decayed_scores_stream(arrivals: DataFrame, table_path: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep (customer_id, article_id, raw_score) current in ``table_path``."""
-    rows = valid_purchases(arrivals).where(not_after("t_dat", as_of)).select(
-        *PAIR_KEYS,
-        F.datediff(F.lit(as_of).cast("date"), F.col("t_dat")).alias("age"),
-        F.col("price").isNotNull().cast("long").alias("priced"),
+    """Keep the rows and priced rows per customer, article and age in days at ``as_of`` current in ``table_path``."""
+    groups = (
+        valid_purchases(arrivals).where(not_after("t_dat", as_of))
+        .groupBy(*PAIR_KEYS, F.datediff(F.lit(as_of).cast("date"), F.col("t_dat")).alias("age"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("price").alias("priced"))
     )
-    scores = rows.groupBy(*PAIR_KEYS).applyInPandasWithState(
-        _pair_scores, _SCORE_OUT, _SCORE_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         add_rows(batch, batch_id, table_path)
 
-    return _start(scores, write, checkpoint, available_now=available_now)
+    return _start(groups, write, checkpoint, available_now=available_now)
 
 
 def read_decayed_scores(spark: SparkSession, table_path: str) -> DataFrame:
-    return current_rows(spark, table_path, PAIR_KEYS)
+    """(customer_id, article_id, raw_score), summed over the days of each pair."""
+    return current_rows(spark, table_path, [*PAIR_KEYS, "age"]).groupBy(*PAIR_KEYS).agg(
+        F.sum(F.col("rows") * F.col("priced") / (F.col("age") + 1)).alias("raw_score"))
 
 
 # ---- latest purchases ---------------------------------------------------------------------

@@ -33,4 +33,5 @@ def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The last row added for each of the ``keys`` (null is a key too)."""
     rows = spark.read.parquet(path)
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("last")).select(*keys, "last.*")
+    # One number per column, unlike a struct of them, is aggregated by hashing, without a sort of the table.
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])

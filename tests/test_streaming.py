@@ -133,3 +133,11 @@ def test_a_load_over_several_files_and_merges_counts_in_full(spark, tmp_path):
         jobs.merge_rating_loads(_from_files(spark, {name: pdf}), store)
     ratings, _ = interaction_ratings(_batch(spark, loads))
     assert_same_rows(jobs.read_ratings(spark, store).toPandas(), ratings.toPandas())
+
+
+def test_scores_are_kept_by_a_native_aggregation(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(landing, _loads(), 0)
+    scores = jobs.decayed_scores_stream(purchase_arrivals(spark, landing), str(tmp_path / "scores"), str(tmp_path / "progress"))
+    jobs.await_caught_up(scores)
+    assert scores.lastProgress["stateOperators"][0]["operatorName"] == "stateStoreSave"
