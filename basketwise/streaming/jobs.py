@@ -7,8 +7,8 @@
 * ``decayed_scores_stream`` -- recency-weighted raw score per customer and article. The
   square of same-day repeats makes the score non-additive across batches, so a native
   aggregation keeps the rows and priced rows of each pair and day, and reading adds up the days.
-* ``recent_articles_stream`` -- each buyer's latest rows. The state per buyer is the
-  current top ``n`` only, so it stays bounded however much a buyer purchases.
+* ``recent_articles_stream`` -- each buyer's latest rows. The state holds the
+  current top ``n`` of each buyer only, so it stays bounded however much a buyer purchases.
 * ``weekly_sales_stream``  -- units, revenue and buyers per purchase week and channel.
   Distinct buyers are not additive, so the stream keeps (week, channel, customer) groups
   and the report rolls them up, which is exact and reads a table far smaller than purchases.
@@ -102,38 +102,45 @@ def read_decayed_scores(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---- latest purchases ---------------------------------------------------------------------
 
-_RECENT_STATE = "days array<int>, articles array<bigint>"
+BUYER_GROUPS = 4096
+_RECENT_STATE = "customers array<string>, days array<int>, articles array<bigint>"
 _RECENT_OUT = "customer_id string, rank int, article_id bigint, t_dat date"
 
 
 def _latest_rows(n_recent: int):
+    def latest(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["customer_id", "day", "article_id"], ascending=[True, False, True], ignore_index=True)
+        rows["rank"] = rows.groupby("customer_id").cumcount() + 1
+        return rows[rows["rank"] <= n_recent]
+
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        days, arts = [], []
-        if state.exists:
-            days, arts = list(state.get[0]), list(state.get[1])
+        columns = ["customer_id", "day", "article_id"]
+        kept = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else None
+        touched: set[str] = set()
         for pdf in batches:
-            days.extend(int(d) for d in pdf["day"])
-            arts.extend(int(a) for a in pdf["article_id"])
-        d = np.array(days, dtype=np.int64)
-        a = np.array(arts, dtype=np.int64)
-        order = np.lexsort((a, -d))[:n_recent]
-        d, a = d[order], a[order]
-        state.update((d.tolist(), a.tolist()))
+            touched.update(pdf["customer_id"])
+            kept = latest(pdf[columns] if kept is None else pd.concat([kept[columns], pdf[columns]]))
+        state.update(tuple(kept[c].tolist() for c in columns))
+        out = kept[kept["customer_id"].isin(touched)]
         yield pd.DataFrame({
-            "customer_id": [key[0]] * len(d),
-            "rank": np.arange(1, len(d) + 1, dtype=np.int32),
-            "article_id": a,
-            "t_dat": pd.to_datetime(d, unit="D").date,
+            "customer_id": out["customer_id"].to_numpy(),
+            "rank": out["rank"].to_numpy(np.int32),
+            "article_id": out["article_id"].to_numpy(np.int64),
+            "t_dat": pd.to_datetime(out["day"].to_numpy(np.int64), unit="D").date,
         })
     return update
 
 
 def recent_articles_stream(arrivals: DataFrame, table_path: str, checkpoint: str, n_recent: int = 10,
                            available_now: bool = True) -> StreamingQuery:
-    """Keep each buyer's latest ``n_recent`` rows (t_dat desc, article_id asc) in ``table_path``."""
+    """Keep each buyer's latest ``n_recent`` rows (t_dat desc, article_id asc) in ``table_path``.
+
+    Buyers share ``BUYER_GROUPS`` states, each updated for all its buyers at once.
+    """
     rows = valid_purchases(arrivals).select(
+        customer_bucket(buckets=BUYER_GROUPS).alias("buyers"),
         "customer_id", "article_id", F.datediff(F.col("t_dat"), F.lit("1970-01-01").cast("date")).alias("day"))
-    latest = rows.groupBy("customer_id").applyInPandasWithState(
+    latest = rows.groupBy("buyers").applyInPandasWithState(
         _latest_rows(n_recent), _RECENT_OUT, _RECENT_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -141,3 +141,13 @@ def test_scores_are_kept_by_a_native_aggregation(spark, tmp_path):
     scores = jobs.decayed_scores_stream(purchase_arrivals(spark, landing), str(tmp_path / "scores"), str(tmp_path / "progress"))
     jobs.await_caught_up(scores)
     assert scores.lastProgress["stateOperators"][0]["operatorName"] == "stateStoreSave"
+
+
+def test_buyers_share_states(spark, tmp_path, monkeypatch):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "recent")
+    _land(landing, _loads(), 0)
+    monkeypatch.setattr(jobs, "BUYER_GROUPS", 1)
+    recent = jobs.recent_articles_stream(purchase_arrivals(spark, landing, files_per_batch=1), table, str(tmp_path / "progress"), 2)
+    jobs.await_caught_up(recent)
+    assert recent.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert_same_rows(jobs.read_recent_articles(spark, table).toPandas(), recent_articles(_batch(spark, _loads()), 2).toPandas())
