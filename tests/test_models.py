@@ -35,6 +35,11 @@ def _unit(m):
     return np.divide(m, n, out=np.zeros_like(m), where=n > 0)
 
 
+def test_ratings_are_read_from_the_written_scores(model):
+    files = model.interaction_ratings.inputFiles()
+    assert files and all("/decayed_scores-" in f for f in files)
+
+
 def test_rating_svd_matches_numpy(model):
     r, customers, articles = _matrix(model.interaction_ratings, "customer_id", "article_id", "score")
     s_np = np.linalg.svd(r, compute_uv=False)
