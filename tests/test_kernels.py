@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.histogram import histogram
 from basketwise.functions.quantiles import exact_quantiles
 from basketwise.functions.ranking import dense_index, number_rows
-from basketwise.operators.blocks import Tiling, dense_top_k, sparse_cosine_top_k
+from basketwise.operators.blocks import DEFAULT_BLOCK_ROWS, GROUP_ENTRIES, Entries, Tiling, dense_top_k, sparse_best, sparse_cosine_top_k
 
 
 def _brute_top_k(scores: np.ndarray, qids, cids, k: int, invalid: np.ndarray) -> set:
@@ -128,3 +128,26 @@ def test_an_item_everyone_owns_is_split_by_owner(spark):
     for query in (True, False):
         groups = tiling.side(df.join(sizes, "item").withColumnRenamed("weight", "w"), query).groupBy("qb", "cb", "tile").count()
         assert groups.agg(F.max("count")).first()[0] <= most
+
+
+def test_copies_of_an_entry_follow_the_entries_not_the_catalog(spark):
+    sizes = spark.range(60_000).select(F.col("id").alias("item"), F.lit(3).alias("n"))
+    tiling = Tiling.of(sizes, DEFAULT_BLOCK_ROWS, GROUP_ENTRIES)
+    entries = sizes.limit(200).select("item", F.lit(1).alias("owner"), F.lit(1.0).alias("w"), "n")
+    assert tiling.side(entries, True).count() + tiling.side(entries, False).count() <= 200 * 8
+
+
+def test_an_owner_of_most_items_does_not_change_the_best():
+    rng = np.random.default_rng(8)
+    n_items, k = 120, 6
+    m = np.zeros((n_items, 30))
+    m[rng.integers(0, n_items, 200), rng.integers(1, 30, 200)] = rng.integers(1, 5, 200)
+    m[:110, 0] = rng.integers(1, 5, 110)
+    m[100:, 1] = 2.0
+    items, owners = np.nonzero(m)
+    ids = np.arange(n_items)
+    side = Entries(ids, items, owners, _unit(m)[items, owners])
+    got = pd.concat(sparse_best(side, side, k, wide=40))
+    found = {(q, c) for q, c in zip(got["qid"], got["cid"])}
+    expected = _brute_top_k(_unit(m) @ _unit(m).T, ids, ids, k, np.eye(n_items, dtype=bool))
+    assert found == {(q, c) for q, _, c in expected} and len(got) == len(expected)
