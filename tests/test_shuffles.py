@@ -1,10 +1,26 @@
-"""Tables are compared in one pass."""
+"""Purchases are shuffled once for all that is grouped by buyer and article, and tables are compared in one pass."""
 
 from __future__ import annotations
 
+from basketwise.operators.purchases import enriched_transactions
+from basketwise.operators.ratings import decayed_scores
 from basketwise.plans.exports import same_rows
 
 
+def _exchanges(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange " in line for line in plan.splitlines())
+
+
+def test_scores_and_day_groups_need_one_shuffle(spark):
+    rows = [("a", 1, "2024-01-01", 0.5, 1), ("a", 1, "2024-01-01", None, 2), ("b", 2, "2024-12-31", 0.25, 1)]
+    purchases = spark.createDataFrame(rows, "customer_id string, article_id long, t_dat string, price double, sales_channel_id int")
+    purchases = purchases.withColumn("t_dat", purchases["t_dat"].cast("date"))
+    scores = decayed_scores(purchases)
+    assert _exchanges(scores) == 1 and _exchanges(enriched_transactions(purchases)) == 1
+    assert {(r["customer_id"], r["article_id"], r["raw_score"]) for r in scores.collect()} == {("a", 1, 2 / 367), ("b", 2, 0.5)}
+
+
 def test_same_rows_counts_repeats_and_nulls(spark):
     one = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     assert same_rows(one, one.orderBy("a"))
