@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.histogram import histogram
 from basketwise.functions.quantiles import exact_quantiles
 from basketwise.functions.ranking import dense_index, number_rows
+from basketwise.operators import blocks
 from basketwise.operators.blocks import DEFAULT_BLOCK_ROWS, GROUP_ENTRIES, Entries, Tiling, dense_top_k, sparse_best, sparse_cosine_top_k
 
 
@@ -151,3 +152,19 @@ def test_an_owner_of_most_items_does_not_change_the_best():
     found = {(q, c) for q, c in zip(got["qid"], got["cid"])}
     expected = _brute_top_k(_unit(m) @ _unit(m).T, ids, ids, k, np.eye(n_items, dtype=bool))
     assert found == {(q, c) for q, _, c in expected} and len(got) == len(expected)
+
+
+def test_best_pairs_over_many_tiles_are_those_of_all_scores(monkeypatch):
+    monkeypatch.setattr(blocks, "_TILE_QUERIES", 7)
+    monkeypatch.setattr(blocks, "_TILE_CANDIDATES", 11)
+    rng = np.random.default_rng(5)
+    q, c = rng.integers(-2, 3, (40, 3)).astype(float), rng.integers(-2, 3, (90, 3)).astype(float)  # many scores tie
+    barred = np.nonzero(rng.random((40, 90)) < 0.2)
+    barred = (np.append(barred[0], np.full(90, 3)), np.append(barred[1], np.arange(90)))  # query 3 may have none
+    scores = q @ c.T
+    scores[barred] = -np.inf
+    for k in (1, 5, 80):
+        expected = {(i, j) for i in range(40) for j in sorted(np.flatnonzero(scores[i] > -np.inf), key=lambda j: (-scores[i, j], j))[:k]}
+        row, column, score = blocks.best_pairs(q, c, k, barred)
+        assert set(zip(row.tolist(), column.tolist())) == expected and len(row) == len(expected)
+        assert np.allclose(score, scores[row, column])
