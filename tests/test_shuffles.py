@@ -5,6 +5,8 @@ from __future__ import annotations
 from basketwise.operators.purchases import enriched_transactions
 from basketwise.operators.ratings import decayed_scores
 from basketwise.plans.exports import same_rows
+from basketwise.plans.training import ModelBuilder
+from basketwise.sources.tables import load_raw_tables
 
 
 def _exchanges(df) -> int:
@@ -27,3 +29,10 @@ def test_same_rows_counts_repeats_and_nulls(spark):
     assert not same_rows(one, one.distinct())
     assert not same_rows(one.distinct(), one)
     assert not same_rows(one, one.fillna("", ["b"]))
+
+
+def test_seeds_of_recommendations_need_no_day_groups(spark, small_root):
+    model = ModelBuilder(load_raw_tables(spark, small_root))
+    assert _exchanges(model.purchase_days) == 0
+    days = model.clean_transactions.select("customer_id", "article_id", "t_dat")
+    assert same_rows(model.purchase_days, days)
