@@ -199,25 +199,27 @@ def merge_rating_loads(batch: DataFrame, store: str, as_of: str = DEFAULT_AS_OF)
     """
     spark = batch.sparkSession
     days_path, raw_path, fence_path = f"{store}/day_groups", f"{store}/raw_scores", f"{store}/fence"
+    rows = valid_purchases(batch).where(not_after("t_dat", as_of)).withColumn("bucket", customer_bucket())
+    buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    # Dealt out by bucket, rows need no further shuffle for any grouping within it, and written in the order of
+    # customers, their long ids take little room.
     added = (
-        valid_purchases(batch).where(not_after("t_dat", as_of))
-        .groupBy(*DAY_KEYS, "source_file")
+        rows.select("bucket", *DAY_KEYS, "source_file", "price").repartition("bucket")
+        .groupBy("bucket", *DAY_KEYS, "source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.count("price").alias("priced"))
-        .withColumn("bucket", customer_bucket())
-        .checkpoint(eager=True)
     )
-    buckets = [r[0] for r in added.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    added.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(days_path)
+    added.sortWithinPartitions("bucket", *DAY_KEYS).write.mode("append").partitionBy("bucket").parquet(days_path)
     merged = (
-        spark.read.parquet(days_path).where(F.col("bucket").isin(buckets))
-        .groupBy(*DAY_KEYS, "bucket", "source_file").agg(F.max("rows").alias("rows"), F.max("priced").alias("priced"))
-        .groupBy(*DAY_KEYS, "bucket").agg(F.sum("rows").alias("rows"), F.sum("priced").alias("priced"))
+        spark.read.parquet(days_path).where(F.col("bucket").isin(buckets)).repartition("bucket", "customer_id")
+        .groupBy("bucket", *DAY_KEYS, "source_file").agg(F.max("rows").alias("rows"), F.max("priced").alias("priced"))
+        .groupBy("bucket", *DAY_KEYS).agg(F.sum("rows").alias("rows"), F.sum("priced").alias("priced"))
     )
     age = F.datediff(F.lit(as_of).cast("date"), F.col("t_dat")) + 1
-    raw = merged.groupBy(*PAIR_KEYS, "bucket").agg(F.sum(F.col("rows") * F.col("priced") / age).alias("raw_score"))
-    raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(raw_path)
+    raw = merged.groupBy("bucket", *PAIR_KEYS).agg(F.sum(F.col("rows") * F.col("priced") / age).alias("raw_score"))
+    (raw.sortWithinPartitions("bucket", *PAIR_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(raw_path))
     fence = score_fence(spark.read.parquet(raw_path).select(*PAIR_KEYS, "raw_score"))
     fence.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(fence_path)
 

@@ -151,3 +151,13 @@ def test_buyers_share_states(spark, tmp_path, monkeypatch):
     jobs.await_caught_up(recent)
     assert recent.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     assert_same_rows(jobs.read_recent_articles(spark, table).toPandas(), recent_articles(_batch(spark, _loads()), 2).toPandas())
+
+
+def test_merged_loads_are_written_in_the_order_of_customers(spark, tmp_path):
+    store = str(tmp_path / "store")
+    # Made-up purchases of many customers who take turns.
+    pdf = pd.concat([_loads()[0][:1].assign(customer_id=f"c{i % 300:03d}", article_id=i) for i in range(1200)], ignore_index=True)
+    jobs.merge_rating_loads(_from_files(spark, {"load": pdf}), store)
+    for table in ("day_groups", "raw_scores"):
+        files = [pq.ParquetFile(f).read(["customer_id"])["customer_id"].to_pylist() for f in (tmp_path / "store" / table).rglob("*.parquet")]
+        assert sum(map(len, files)) == 1200 and all(ids == sorted(ids) for ids in files)
