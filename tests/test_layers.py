@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from basketwise.operators.layers import outer_layers
+from basketwise.operators.layers import layered, outer_layers
 from basketwise.operators.recommend import recommend_cfmf
 
 
@@ -29,3 +29,26 @@ def test_recommendations_from_layers_equal_scoring_all_articles(spark):
     assert len(some) == 60 * 8 and (some[["customer_id", "rank", "article_id"]] == every[["customer_id", "rank", "article_id"]]).all(axis=None)
     two = recommend_cfmf(ratings, loadings, 8, ratings.where("customer_id in ('c1', 'c7')").select("customer_id").distinct(), layers_from=0)
     assert two.count() == 16
+
+
+def test_few_articles_are_left_however_many_tasks_peel_them(spark):
+    rng = np.random.default_rng(6)
+    points = [(i, v) for i, v in enumerate(rng.normal(size=(12000, 2)).tolist())]
+    articles = spark.createDataFrame(points, "cid long, vector array<double>").repartition(24)
+    kept = {r.cid for r in layered(articles, 5, task_rows=500).collect()}
+    assert len(kept) < 200
+    vectors = np.array([v for _, v in points])
+    for angle in np.linspace(0, 2 * np.pi, 97):
+        assert set(np.argsort(-vectors @ [np.cos(angle), np.sin(angle)])[:5].tolist()) <= kept
+
+
+def test_customers_without_factors_get_the_lowest_articles_they_lack(spark):
+    """Made-up customers who only own articles that no factor holds; one owns the first 150 articles."""
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(900, 2))
+    vectors[:300] = 0
+    loadings = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "article_id long, vector array<double>")
+    owned = [("few", a, 2.0) for a in (0, 2, 5)] + [("many", a, 3.0) for a in range(150)] + [("other", a, 1.0) for a in (1, 400, 500)]
+    ratings = spark.createDataFrame(owned, "customer_id string, article_id long, score double")
+    every, some = ({(r.customer_id, r["rank"], r.article_id) for r in recommend_cfmf(ratings, loadings, 4, layers_from=at).collect()} for at in (10**9, 0))
+    assert some == every and {("few", 1, 1), ("few", 2, 3), ("many", 1, 150)} <= some and len(some) == 12
