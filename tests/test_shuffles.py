@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketwise.operators.purchases import enriched_transactions
 from basketwise.operators.ratings import decayed_scores
 from basketwise.plans.exports import same_rows
 from basketwise.plans.training import ModelBuilder
-from basketwise.sources.tables import load_raw_tables
+from basketwise.sources.tables import load_raw_tables, parse_day
 
 
 def _exchanges(df) -> int:
@@ -36,3 +38,14 @@ def test_seeds_of_recommendations_need_no_day_groups(spark, small_root):
     assert _exchanges(model.purchase_days) == 0
     days = model.clean_transactions.select("customer_id", "article_id", "t_dat")
     assert same_rows(model.purchase_days, days)
+
+
+def test_days_are_read_without_a_pattern_and_as_strictly(spark):
+    """Made-up days, most of which a plain cast would accept."""
+    good = spark.createDataFrame([("2024-02-29",), ("1999-12-31",), (None,)], "day string")
+    parsed = good.select(parse_day("day").alias("day"))
+    assert "RLIKE" not in parsed._jdf.queryExecution().executedPlan().toString()
+    assert [str(r.day) for r in parsed.collect()] == ["2024-02-29", "1999-12-31", "None"]
+    for day in ("2023-02-29", "2024-1-01", "2024-1-1 5", "2024-1-1T5", "2024-10-1T", "2024-10-1 ", " 2024-1-01", "12024-1-01", "2024-01-01 ", "2024-01", ""):
+        with pytest.raises(Exception, match="unparsable purchase day"):
+            spark.createDataFrame([(day,)], "day string").select(parse_day("day")).collect()
