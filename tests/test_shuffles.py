@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from basketwise.operators import cells
 from basketwise.operators.purchases import enriched_transactions
 from basketwise.operators.ratings import decayed_scores
 from basketwise.plans.exports import same_rows
@@ -49,3 +50,12 @@ def test_days_are_read_without_a_pattern_and_as_strictly(spark):
     for day in ("2023-02-29", "2024-1-01", "2024-1-1 5", "2024-1-1T5", "2024-10-1T", "2024-10-1 ", " 2024-1-01", "12024-1-01", "2024-01-01 ", "2024-01", ""):
         with pytest.raises(Exception, match="unparsable purchase day"):
             spark.createDataFrame([(day,)], "day string").select(parse_day("day")).collect()
+
+
+def test_similar_customers_are_sought_by_number(spark, monkeypatch):
+    kinds, search = [], cells.cell_search
+    monkeypatch.setattr(cells, "cell_search", lambda q, c, *a, **b: kinds.extend([q.schema["qid"], c.schema["cid"]]) or search(q, c, *a, **b))
+    rows = spark.createDataFrame([("b", [1.0, 0.0]), ("a", [1.0, 0.0]), ("c", [1.0, 0.0]), ("d", [0.0, 1.0])], "customer_id string, vector array<double>")
+    found = {(r.qid, r["rank"], r.cid) for r in cells.cell_top_k(rows, "customer_id", 2).collect()}
+    assert found == {("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("b", 2, "c"), ("c", 1, "a"), ("c", 2, "b"), ("d", 1, "a"), ("d", 2, "b")}
+    assert {k.dataType.simpleString() for k in kinds} == {"bigint"}
