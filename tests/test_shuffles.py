@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketwise.operators import cells
+from basketwise.operators.factorize import article_embeddings
 from basketwise.operators.purchases import enriched_transactions
 from basketwise.operators.ratings import decayed_scores
 from basketwise.plans.exports import same_rows
@@ -59,3 +60,11 @@ def test_similar_customers_are_sought_by_number(spark, monkeypatch):
     found = {(r.qid, r["rank"], r.cid) for r in cells.cell_top_k(rows, "customer_id", 2).collect()}
     assert found == {("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("b", 2, "c"), ("c", 1, "a"), ("c", 2, "b"), ("d", 1, "a"), ("d", 2, "b")}
     assert {k.dataType.simpleString() for k in kinds} == {"bigint"}
+
+
+def test_text_vectors_are_summed_where_the_weights_lie(spark):
+    rows = [(a, f"term{t}", 1.0 + (a * t) % 3) for a in range(12) for t in range(6)]
+    weights = spark.createDataFrame(rows, "article_id long, term string, weight double")
+    vectors = article_embeddings(weights, weights.select("article_id").distinct(), 3)
+    plan = vectors._jdf.queryExecution().sparkPlan().toString()
+    assert any("BroadcastHashJoin [term" in line for line in plan.splitlines())
